@@ -65,7 +65,7 @@ def forecast_hour(path) -> Column:
     """
     name = base_name(path)
     pos = F.instr(name, ".f")
-    digits = F.substring(name, pos + 3, 3)
+    digits = F.substring(name, pos + 2, 3)
     return F.when((pos > 0) & digits.rlike(r"^[0-9]{3}$"), digits.cast("int")).otherwise(
         F.lit(UNPARSABLE_HOUR))
 

@@ -32,8 +32,8 @@ def epoch_seconds(ts) -> Column:
 
 def seconds_between(start, end) -> Column:
     """Whole seconds from ``start`` to ``end`` (negative when end is earlier)."""
-    return F.timestampdiff("SECOND", _col(start), _col(end))
+    return F.timestamp_diff("SECOND", _col(start), _col(end))
 
 
 def micros_between(start, end) -> Column:
-    return F.timestampdiff("MICROSECOND", _col(start), _col(end))
+    return F.timestamp_diff("MICROSECOND", _col(start), _col(end))
