@@ -94,13 +94,13 @@ def _axis_summary(axis: DataFrame) -> DataFrame:
 
 
 def nearest_on_axis(points: DataFrame, axis: DataFrame, key_cols: list[str], coord: str,
-                    prefer_larger: bool = False) -> DataFrame:
+                    ties: str = "index") -> DataFrame:
     """Per point and its grid, the axis entry nearest to ``coord``.
 
     ``points`` carries ``grid_id`` and ``coord``; ``axis`` is (grid_id, idx, v).
     The clamped coordinate has an axis value within one largest gap, so the
     search looks in three buckets of that size only. Ties go to the smaller
-    index, or to the larger value when ``prefer_larger``.
+    index (``ties="index"``), the larger value (``"larger"``) or the smaller value (``"smaller"``).
     Returns key_cols + grid_id, idx, v, gap.
     """
     summary = _axis_summary(axis)
@@ -112,7 +112,7 @@ def nearest_on_axis(points: DataFrame, axis: DataFrame, key_cols: list[str], coo
          .select("grid_id", "idx", "v", F.floor(F.col("v") / F.col("g")).alias("_b")))
     pairs = p.join(a, ["grid_id", "_b"])
     gap = F.abs(F.col("v") - F.col("_q"))
-    tie = -F.col("v") if prefer_larger else F.col("idx")
+    tie = {"index": F.col("idx").cast("double"), "larger": -F.col("v"), "smaller": F.col("v")}[ties]
     best = F.min(F.struct(gap.alias("gap"), tie.alias("tie"), F.col("idx"), F.col("v"))).alias("best")
     return (pairs.groupBy(*key_cols, "grid_id").agg(best)
             .select(*key_cols, "grid_id", "best.idx", "best.v", "best.gap"))
@@ -134,8 +134,8 @@ def nearest_by_axis(points: DataFrame, grid: DataFrame, key: str = "site_id",
         grids = grid.select("grid_id").distinct()
         pts = pts.select(key, "lat", "lon").crossJoin(grids)
     lat_axis, lon_axis = _axes(grid)
-    ys = nearest_on_axis(pts, lat_axis, [key], "lat", prefer_larger=north_west_ties)
-    xs = nearest_on_axis(pts, lon_axis, [key], "lon", prefer_larger=False)
+    ys = nearest_on_axis(pts, lat_axis, [key], "lat", ties="larger" if north_west_ties else "index")
+    xs = nearest_on_axis(pts, lon_axis, [key], "lon", ties="smaller" if north_west_ties else "index")
     cells = grid.select("grid_id", F.col("y").alias("y"), F.col("x").alias("x"), "cell_id")
     return (ys.select(key, "grid_id", F.col("idx").alias("y"), F.col("gap").alias("lat_gap"))
             .join(xs.select(key, "grid_id", F.col("idx").alias("x"), F.col("gap").alias("lon_gap")),
@@ -163,3 +163,22 @@ def nearest_within_radius(probes: DataFrame, points: DataFrame, radius: float,
             .agg(F.min(F.struct("distance", point_key)).alias("b"))
             .select(probe_key, F.col(f"b.{point_key}").alias(point_key), F.col("b.distance").alias("distance")))
     return prb.select(probe_key).join(best, probe_key, "left")
+
+
+def nearest_time(requests: DataFrame, available: DataFrame, key: str = "probe_id",
+                 at: str = "requested_at") -> DataFrame:
+    """Per request and run, the available valid time closest to the requested time (earlier on ties).
+
+    ``available`` is (run_time, valid_time). A run's valid times are few (its
+    forecast steps), so they travel as one sorted array per run and the choice
+    is an array reduction on each request row, with no shuffle of the requests.
+    Returns key, run_time, valid_time, gap_seconds (requested minus valid, truncated).
+    """
+    runs = available.groupBy("run_time").agg(F.array_sort(F.collect_set("valid_time")).alias("_vts"))
+    req = requests.select(key, at)
+    j = req.crossJoin(runs)
+    gap = lambda t: F.abs(F.timestamp_diff("MICROSECOND", t, F.col(at)))
+    best = F.array_min(F.transform("_vts", lambda t: F.struct(gap(t).alias("g"), t.alias("t"))))
+    out = j.select(key, "run_time", best["t"].alias("valid_time"), F.col(at))
+    return out.select(key, "run_time", "valid_time",
+                      F.expr(f"timestampdiff(MICROSECOND, valid_time, {at}) div 1000000").alias("gap_seconds"))
