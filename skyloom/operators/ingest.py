@@ -85,9 +85,14 @@ def good_messages(files: DataFrame, messages: DataFrame) -> DataFrame:
             .withColumn("bundle", bundle_of_path("path")))
 
 
-def candidate_rows(files: DataFrame, messages: DataFrame, values: DataFrame) -> DataFrame:
-    """Decoded cells of good files, named and cleaned, with their provenance; not yet deduplicated."""
+def candidate_rows(files: DataFrame, messages: DataFrame, values: DataFrame,
+                   with_path: bool = False) -> DataFrame:
+    """Decoded cells of good files, named and cleaned, with their provenance; not yet deduplicated.
+
+    With ``with_path`` the source file's path is kept too (to split originals from reissues).
+    """
     msgs = good_messages(files, messages)
+    extra = ["path"] if with_path else []
     return (values.join(msgs, "message_id")
             .select(
                 "run_time", "bundle",
@@ -95,7 +100,7 @@ def candidate_rows(files: DataFrame, messages: DataFrame, values: DataFrame) ->
                 F.col("type_of_level").alias("level_type"), "level", "step_type", "step_hours",
                 "grid_id", "cell_id",
                 nan_to_null("value").alias("value"),
-                "source_modified", "message_id"))
+                "source_modified", "message_id", *extra))
 
 
 def resolve_latest(candidates: DataFrame, keep_provenance: bool = False) -> DataFrame:

@@ -34,7 +34,7 @@ good_files AS (
   SELECT l.path, l.modification_time FROM landed l JOIN extent e ON e.path = l.path
   WHERE e.max_end <= l.length),
 good_messages AS (
-  SELECT m.message_id, m.step_type, m.discipline, m.category, m.number,
+  SELECT m.message_id, m.path, m.step_type, m.discipline, m.category, m.number,
          g.modification_time AS source_modified,
          string_split(regexp_extract(m.path, '([^/]*)$', 1), '.')[5] AS bundle
   FROM grib_messages m JOIN good_files g ON g.path = m.path),
@@ -46,7 +46,7 @@ candidates AS (
               ELSE v.short_name END AS variable,
          v.type_of_level AS level_type, v.level, m.step_type, v.step_hours, v.grid_id, v.cell_id,
          CASE WHEN isnan(v.value) THEN NULL ELSE v.value END AS value,
-         m.source_modified, v.message_id
+         m.source_modified, v.message_id, m.path
   FROM field_values v JOIN good_messages m ON m.message_id = v.message_id),
 store AS (
   SELECT run_time, bundle, variable, level_type, level, step_type, step_hours, grid_id, cell_id, value

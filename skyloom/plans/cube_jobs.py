@@ -4,9 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..operators import cube as K
 from ..operators.ingest import STORE_COLUMNS
+from ..session import scratch_dir
+from ..sources import store as S
 from ..sources.tables import read_table
 from .common import STORE_CTES_SQL, store, with_ctes
 
@@ -94,13 +97,18 @@ def melt_wide(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def export_groups(spark: SparkSession, folder: str) -> DataFrame:
-    """Store rows tagged with their dataset (level type and step type)."""
-    return K.export_groups(store(spark, folder))
+    """Store rows written to one folder per dataset (level type and step type), read back."""
+    path = scratch_dir(spark, "groups")
+    S.write_split(K.export_groups(store(spark, folder)), path, ["dataset"])
+    schema = T.StructType(S.STORE_SCHEMA.fields + [T.StructField("dataset", T.StringType())])
+    return S.read_split(spark, path, schema)
 
 
 def export_variable(spark: SparkSession, folder: str, variable: str = "tp") -> DataFrame:
-    """The datasets holding a variable, sibling variables included, per step."""
-    return K.export_variable(store(spark, folder), variable)
+    """The datasets holding a variable, sibling variables included, written one folder per step and read back."""
+    path = scratch_dir(spark, f"export-{variable}")
+    S.write_split(K.export_variable(store(spark, folder), variable), path, ["step_hours"])
+    return S.read_split(spark, path, S.STORE_SCHEMA)
 
 
 def _store_sql(body: str) -> str:
