@@ -189,7 +189,9 @@ FROM t
 """)
 
 # DuckDB statement of the precipitation ramp (same stops as skyloom.functions.colour.RAMP_STOPS).
-_RAMP = """
+def ramp_ctes(source: str) -> str:
+    """CTEs colouring the rows of ``source`` (which must give ``x``, the clamped value) by the ramp."""
+    return """
 , stops AS (SELECT * FROM (VALUES
     (0, 0.0, 150, 150, 150, 0.0), (1, 0.01, 180, 180, 180, 0.8), (2, 0.8, 255, 255, 255, 1.0),
     (3, 2.0, 100, 150, 255, 0.7), (4, 25.0, 0, 200, 0, 0.7), (5, 50.8, 255, 255, 0, 0.7),
@@ -197,15 +199,19 @@ _RAMP = """
     (9, 203.2, 128, 0, 128, 0.7), (10, 254.0, 255, 255, 255, 0.5)) AS t(i, v, r, g, b, a)),
 segs AS (SELECT s0.v AS v0, s1.v AS v1, s0.r AS r0, s1.r AS r1, s0.g AS g0, s1.g AS g1, s0.b AS b0, s1.b AS b1,
                 s0.a AS a0, s1.a AS a1 FROM stops s0 JOIN stops s1 ON s1.i = s0.i + 1),
-tp AS (SELECT *, least(greatest(CAST(value AS DOUBLE), 0.0), 254.0) AS x FROM store
-       WHERE variable = 'tp' AND value IS NOT NULL),
+tp AS ({source}),
 ramp AS (
   SELECT tp.*, CASE WHEN x <= 0 THEN 150.0 ELSE r0 + (r1 - r0) * (x - v0) / (v1 - v0) END AS r,
          CASE WHEN x <= 0 THEN 150.0 ELSE g0 + (g1 - g0) * (x - v0) / (v1 - v0) END AS g,
          CASE WHEN x <= 0 THEN 150.0 ELSE b0 + (b1 - b0) * (x - v0) / (v1 - v0) END AS b,
          CASE WHEN x <= 0 THEN 0.0 ELSE a0 + (a1 - a0) * (x - v0) / (v1 - v0) END AS a
   FROM tp JOIN segs ON (x > v0 AND x <= v1) OR (x <= 0 AND v0 = 0))
-"""
+""".replace("{source}", source)
+
+
+_RAMP = ramp_ctes("SELECT *, least(greatest(CAST(value AS DOUBLE), 0.0), 254.0) AS x FROM store "
+                  "WHERE variable = 'tp' AND value IS NOT NULL")
+
 
 COLOR_RAMP_SQL = _store_sql(_RAMP + """
 SELECT run_time, bundle, variable, level_type, level, step_type, step_hours, grid_id, cell_id, r, g, b, a FROM ramp
