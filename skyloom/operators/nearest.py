@@ -1,24 +1,41 @@
 """Nearest-neighbour lookups between points (sites, probes) and grid cells or other points.
 
-None of these compares every point with every cell. Points and cells meet
-through equi-joins on spatial buckets (a point looks in its own bucket and the
-eight around it); a winner closer than the bucket size is provably exact. Points
-left without an exact winner try again with buckets eight times larger, so a
-far-away site still snaps to its true nearest cell without any distance cap.
+None of these compares every point with every cell.
+
+On a regular latitude/longitude grid every row has one latitude and every
+column one longitude, so the planar distance splits into a latitude part and
+a longitude part and the nearest cell is the nearest row crossed with the
+nearest column. The search therefore runs on each grid's axes (a few thousand
+values per grid) instead of its cells. Which grids to search comes from a
+bucket index of grid boxes: a point looks at the grids registered in its own
+bucket and the eight around it, and a winner closer than the bucket size is
+provably the global winner. Points left without a certified winner try again
+with buckets eight times larger, so a site far outside every grid still snaps
+to its true nearest cell, with no distance cap. The few such points are
+materialised between rounds, so each round plans only the points still open.
+
+Grids that are not regular (a curvilinear tile) are searched cell by cell
+through the same bucket scheme over their cells.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BUCKET_DEG = 0.25
-GROWTH = 8
+from ..session import scratch_dir
+
+DEFAULT_BUCKET_DEG = 1.0
+CELL_BUCKET_DEG = 0.25
+GROWTH = 32
 # Buckets of this size hold every coordinate in one 3 x 3 neighbourhood.
 LARGEST_BUCKET_DEG = 1024.0
 # Accept a winner only if it is below this fraction of the bucket size (guards float rounding).
 SAFETY = 1.0 - 1e-9
 
+
 def _neighbours():
     """The nine bucket offsets of a 3 x 3 neighbourhood."""
     return F.array(*[F.struct(F.lit(di).alias("di"), F.lit(dj).alias("dj"))
@@ -31,12 +48,6 @@ def _has_position():
             & ~F.isnan(F.col("lat")) & ~F.isnan(F.col("lon")))
 
 
-def _bucketed_cells(cells: DataFrame, size: float) -> DataFrame:
-    return cells.select(
-        "grid_id", "cell_id", F.col("lat").alias("c_lat"), F.col("lon").alias("c_lon"),
-        F.floor(F.col("lat") / size).alias("bi"), F.floor(F.col("lon") / size).alias("bj"))
-
-
 def _neighbour_keys(points: DataFrame, key: str, size: float) -> DataFrame:
     return (points
             .withColumn("_n", F.explode(_neighbours()))
@@ -45,12 +56,109 @@ def _neighbour_keys(points: DataFrame, key: str, size: float) -> DataFrame:
                     (F.floor(F.col("lon") / size) + F.col("_n.dj")).alias("bj")))
 
 
-def _best_in_neighbourhood(points: DataFrame, cells: DataFrame, key: str, size: float) -> DataFrame:
-    pairs = _neighbour_keys(points, key, size).join(_bucketed_cells(cells, size), ["bi", "bj"])
-    d2 = (F.pow(F.col("c_lat") - F.col("lat"), 2) + F.pow(F.col("c_lon") - F.col("lon"), 2))
-    return (pairs.groupBy(key)
-            .agg(F.min(F.struct(d2.alias("d2"), F.col("grid_id"), F.col("cell_id"))).alias("best"))
-            .select(key, "best.grid_id", "best.cell_id", "best.d2"))
+def _materialise(df: DataFrame) -> DataFrame:
+    """Write a small intermediate as a table in the shared scratch folder and read it back.
+
+    This cuts the lineage (a lost executor does not recompute earlier rounds)
+    and computes the intermediate exactly once.
+    """
+    path = scratch_dir(df.sparkSession, "nearest")
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def _escalate(points: DataFrame, key: str, first_size: float, best_at) -> DataFrame:
+    """Rounds of bucketed search with growing buckets until every point has a certified winner.
+
+    ``best_at(points, size)`` returns key, grid_id, cell_id, d2 for points with
+    any candidate. A winner with d2 < size^2 is exact; the rest go on.
+    """
+    found = []
+    remaining = points
+    size = first_size
+    while True:
+        last = size >= LARGEST_BUCKET_DEG
+        best = _materialise(best_at(remaining, size))
+        accepted = best if last else best.filter(F.col("d2") < (size * SAFETY) ** 2)
+        found.append(accepted)
+        if last:
+            break
+        remaining = _materialise(remaining.join(accepted.select(key), key, "left_anti"))
+        if remaining.isEmpty():
+            break
+        size *= GROWTH
+    return reduce(lambda a, b: a.unionByName(b), found)
+
+
+def _axis_tables(grid: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Materialised axes (grid_id, idx, v) of latitude rows and longitude columns, and the
+    grid_ids of irregular grids (a row with several latitudes or a column with several longitudes)."""
+    rows = _materialise(grid.groupBy("grid_id", F.col("y").alias("idx"))
+                        .agg(F.min("lat").alias("v"), F.max("lat").alias("v_hi")))
+    cols = _materialise(grid.groupBy("grid_id", F.col("x").alias("idx"))
+                        .agg(F.min("lon").alias("v"), F.max("lon").alias("v_hi")))
+    irregular = (rows.filter(F.col("v") != F.col("v_hi")).select("grid_id")
+                 .union(cols.filter(F.col("v") != F.col("v_hi")).select("grid_id")).distinct())
+    return rows.select("grid_id", "idx", "v"), cols.select("grid_id", "idx", "v"), irregular
+
+
+def _boxes(lat_axis: DataFrame, lon_axis: DataFrame) -> DataFrame:
+    """Per grid: its box grown by half the largest axis gap (every point inside is near a cell)."""
+    la = _axis_summary(lat_axis).select("grid_id", F.col("lo").alias("lat0"), F.col("hi").alias("lat1"),
+                                        F.col("g").alias("gy"))
+    lo = _axis_summary(lon_axis).select("grid_id", F.col("lo").alias("lon0"), F.col("hi").alias("lon1"),
+                                        F.col("g").alias("gx"))
+    return la.join(lo, "grid_id")
+
+
+def _box_buckets(boxes: DataFrame, size: float) -> DataFrame:
+    """(grid_id, bi, bj) for every bucket a grid's grown box overlaps."""
+    b = boxes.select(
+        "grid_id",
+        F.floor((F.col("lat0") - F.col("gy") / 2) / size).alias("i0"),
+        F.floor((F.col("lat1") + F.col("gy") / 2) / size).alias("i1"),
+        F.floor((F.col("lon0") - F.col("gx") / 2) / size).alias("j0"),
+        F.floor((F.col("lon1") + F.col("gx") / 2) / size).alias("j1"))
+    return (b.select("grid_id", "j0", "j1", F.explode(F.sequence("i0", "i1")).alias("bi"))
+            .select("grid_id", "bi", F.explode(F.sequence("j0", "j1")).alias("bj")))
+
+
+def _nearest_regular(points: DataFrame, grid: DataFrame, lat_axis: DataFrame, lon_axis: DataFrame,
+                     key: str, bucket: float) -> DataFrame:
+    boxes = _boxes(lat_axis, lon_axis)
+    cells = grid.select("grid_id", "y", "x", "cell_id")
+
+    def best_at(pts: DataFrame, size: float) -> DataFrame:
+        cand = (_neighbour_keys(pts, key, size).join(_box_buckets(boxes, size), ["bi", "bj"])
+                .select(key, "grid_id", "lat", "lon").distinct())
+        ys = nearest_on_axis(cand, lat_axis, [key], "lat")
+        xs = nearest_on_axis(cand, lon_axis, [key], "lon")
+        pair = (ys.select(key, "grid_id", F.col("idx").alias("y"), F.col("gap").alias("gy"))
+                .join(xs.select(key, "grid_id", F.col("idx").alias("x"), F.col("gap").alias("gx")),
+                      [key, "grid_id"]))
+        d2 = F.col("gy") * F.col("gy") + F.col("gx") * F.col("gx")
+        return (pair.groupBy(key)
+                .agg(F.min(F.struct(d2.alias("d2"), "grid_id", "y", "x")).alias("b"))
+                .select(key, "b.grid_id", "b.y", "b.x", "b.d2"))
+
+    won = _escalate(points, key, bucket, best_at)
+    return won.join(cells, ["grid_id", "y", "x"]).select(key, "grid_id", "cell_id", "d2")
+
+
+def _nearest_irregular(points: DataFrame, grid: DataFrame, key: str) -> DataFrame:
+    cells = grid.select("grid_id", "cell_id", F.col("lat").alias("c_lat"), F.col("lon").alias("c_lon"))
+
+    def best_at(pts: DataFrame, size: float) -> DataFrame:
+        bucketed = cells.select("*", F.floor(F.col("c_lat") / size).alias("bi"),
+                                F.floor(F.col("c_lon") / size).alias("bj"))
+        pairs = _neighbour_keys(pts, key, size).join(bucketed, ["bi", "bj"])
+        dy = F.col("c_lat") - F.col("lat")
+        dx = F.col("c_lon") - F.col("lon")
+        return (pairs.groupBy(key)
+                .agg(F.min(F.struct((dy * dy + dx * dx).alias("d2"), "grid_id", "cell_id")).alias("b"))
+                .select(key, "b.grid_id", "b.cell_id", "b.d2"))
+
+    return _escalate(points, key, CELL_BUCKET_DEG, best_at)
 
 
 def nearest_cell(points: DataFrame, grid: DataFrame, key: str = "site_id",
@@ -62,19 +170,16 @@ def nearest_cell(points: DataFrame, grid: DataFrame, key: str = "site_id",
     Returns ``key, grid_id, cell_id, d2``.
     """
     pts = points.filter(_has_position()).select(key, "lat", "lon")
-    cells = grid.select("grid_id", "cell_id", "lat", "lon")
-    found = None
-    remaining = pts
-    size = bucket
-    while True:
-        last = size >= LARGEST_BUCKET_DEG
-        best = _best_in_neighbourhood(remaining, cells, key, size)
-        accepted = best if last else best.filter(F.col("d2") < (size * SAFETY) ** 2)
-        found = accepted if found is None else found.unionByName(accepted)
-        if last:
-            return found
-        remaining = remaining.join(accepted.select(key), key, "left_anti")
-        size *= GROWTH
+    lat_axis, lon_axis, irregular = _axis_tables(grid)
+    if irregular.isEmpty():
+        return _nearest_regular(pts, grid, lat_axis, lon_axis, key, bucket)
+    regular = grid.join(irregular, "grid_id", "left_anti")
+    keep = lambda axis: axis.join(irregular, "grid_id", "left_anti")
+    parts = [_nearest_regular(pts, regular, keep(lat_axis), keep(lon_axis), key, bucket),
+             _nearest_irregular(pts, grid.join(irregular, "grid_id", "left_semi"), key)]
+    both = reduce(lambda a, b: a.unionByName(b), parts)
+    return (both.groupBy(key).agg(F.min(F.struct("d2", "grid_id", "cell_id")).alias("b"))
+            .select(key, "b.grid_id", "b.cell_id", "b.d2"))
 
 
 def _axes(grid: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -85,7 +190,6 @@ def _axes(grid: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def _axis_summary(axis: DataFrame) -> DataFrame:
     """Per grid: axis range and the largest gap between consecutive values (the bucket size)."""
-    from pyspark.sql import Window
     w = Window.partitionBy("grid_id").orderBy("v")
     gaps = axis.select("grid_id", "v", (F.lead("v").over(w) - F.col("v")).alias("gap"))
     return gaps.groupBy("grid_id").agg(

@@ -133,3 +133,32 @@ def head_tail(series: DataFrame, key: str = "site_id", order=("valid_time", "run
              .withColumn("end", F.lit("tail")))
     out = heads.unionByName(tails)
     return out.select(key, "run_time", "step_hours", F.col("position").cast("int"), "end", value)
+
+
+# Up to this many (grid, cell) pairs are pushed to the scan as literals; more are joined.
+MAX_LITERAL_CELLS = 10_000
+
+
+def point_series_pruned(store: DataFrame, site_cells: DataFrame, variable: str = "tp",
+                        level_type: str = "surface", level: float = 0.0) -> DataFrame:
+    """:func:`point_series` with the sites' cell ids pushed down to the store scan.
+
+    The site-to-cell table is small, but a join only pushes ``IsNotNull`` to
+    the scan. When the number of distinct cells is within
+    ``MAX_LITERAL_CELLS`` (checked first), the ids go to the scan as an ``In``
+    filter, so a cell-major store skips every row group outside the sites'
+    cells. Above the bound the plain join is used.
+    """
+    cells = site_cells.select("grid_id", "cell_id").distinct()
+    if cells.count() > MAX_LITERAL_CELLS:
+        return point_series(store, site_cells, variable, level_type, level)
+    ids = sorted({r["cell_id"] for r in cells.collect()})
+    rows = store.filter((F.col("variable") == variable) & (F.col("level_type") == level_type)
+                        & (F.col("level") == level))
+    present = rows.select("grid_id", "bundle", "run_time", "step_hours").distinct()
+    sc = site_cells.select("site_id", "grid_id", "cell_id")
+    vals = rows.filter(F.col("cell_id").isin(ids)).select("grid_id", "cell_id", "bundle", "run_time",
+                                                          "step_hours", "value")
+    return (present.join(sc, "grid_id")
+            .join(vals, ["grid_id", "cell_id", "bundle", "run_time", "step_hours"], "left")
+            .select("site_id", "bundle", "run_time", "step_hours", valid_time().alias("valid_time"), "value"))
