@@ -101,17 +101,22 @@ def level_presence(store: DataFrame, variables=("u", "v"), level_type: str = "he
 
 
 def wind_pairs(store: DataFrame) -> DataFrame:
-    """u and v rows paired on everything but the variable; u10/v10 reported at level 10."""
+    """u and v rows paired on everything but the variable; u10/v10 reported at level 10.
+
+    A store key holds one row, so per pair key each component has at most one
+    value; ``bool_or`` tells a missing component from a NULL value, and the
+    whole pairing is one hash aggregate with a map-side partial step.
+    """
     keys = ["run_time", "bundle", "level_type", "level", "step_type", "step_hours", "grid_id", "cell_id"]
     comps = store.filter(F.col("variable").isin(*WIND_PAIRS.keys(), *WIND_PAIRS.values()))
     is_u = F.col("variable").isin(*WIND_PAIRS.keys())
     pair = F.when(F.col("variable").isin("u", "v"), F.lit("uv")).otherwise(F.lit("uv10"))
     return (comps.withColumn("_pair", pair)
             .groupBy(*keys, "_pair")
-            .agg(F.max(F.when(is_u, F.struct("value"))).alias("u"),
-                 F.max(F.when(~is_u, F.struct("value"))).alias("v"))
-            .filter(F.col("u").isNotNull() & F.col("v").isNotNull())
-            .select(*keys, "_pair", F.col("u.value").alias("u"), F.col("v.value").alias("v")))
+            .agg(F.max(F.when(is_u, F.col("value"))).alias("u"), F.bool_or(is_u).alias("_has_u"),
+                 F.max(F.when(~is_u, F.col("value"))).alias("v"), F.bool_or(~is_u).alias("_has_v"))
+            .filter(F.col("_has_u") & F.col("_has_v"))
+            .select(*keys, "_pair", "u", "v"))
 
 
 def wind_speed(store: DataFrame) -> DataFrame:

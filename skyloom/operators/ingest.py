@@ -103,19 +103,51 @@ def candidate_rows(files: DataFrame, messages: DataFrame, values: DataFrame,
                 "source_modified", "message_id", *extra))
 
 
+_VERSION_TYPE = "decimal(38,0)"
+
+
+def _epoch() -> Column:
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
+
+def _two_to(n: int) -> Column:
+    return F.lit(str(2 ** n)).cast(_VERSION_TYPE)
+
+
+def version(modified="source_modified", message_id="message_id") -> Column:
+    """One exact, totally ordered number per candidate: file modification time, then message_id.
+
+    version = micros(modified) * 2^64 + (message_id + 2^63), so comparing
+    versions compares (modified, message_id) lexicographically. A fixed-width
+    decimal keeps ``max`` and ``max_by`` on it in a hash aggregate with a
+    map-side partial step, where a struct would force a sort of every row.
+    """
+    mod = F.col(modified) if isinstance(modified, str) else modified
+    msg = F.col(message_id) if isinstance(message_id, str) else message_id
+    micros = F.timestamp_diff("MICROSECOND", _epoch(), mod).cast(_VERSION_TYPE)
+    return micros * _two_to(64) + msg.cast(_VERSION_TYPE) + _two_to(63)
+
+
+def version_parts(v) -> tuple[Column, Column]:
+    """(source_modified, message_id) back from a version."""
+    c = F.col(v) if isinstance(v, str) else v
+    high = F.floor(c / _two_to(64))
+    msg = (c - high * _two_to(64) - _two_to(63)).cast("long")
+    return F.timestamp_add("MICROSECOND", high.cast("long"), _epoch()), msg
+
+
 def resolve_latest(candidates: DataFrame, keep_provenance: bool = False) -> DataFrame:
     """One row per store key: the row of the latest-modified file, then the larger message_id.
 
-    ``max(struct(time, message_id, value))`` is a plain hash aggregate with a
-    map-side partial step, so exact repeats and superseded messages collapse
-    before the shuffle.
+    A hash aggregate on the store key with ``max_by(value, version)``: exact
+    repeats and superseded messages collapse map-side before the shuffle.
     """
-    best = F.max(F.struct("source_modified", "message_id", "value")).alias("best")
-    out = candidates.groupBy(*STORE_KEY).agg(best)
-    cols = [F.col(k) for k in STORE_KEY] + [F.col("best.value").alias("value")]
+    ver = version()
+    out = candidates.groupBy(*STORE_KEY).agg(F.max_by("value", ver).alias("value"), F.max(ver).alias("_ver"))
+    cols = [F.col(k) for k in STORE_KEY] + [F.col("value")]
     if keep_provenance:
-        cols += [F.col("best.source_modified").alias("source_modified"),
-                 F.col("best.message_id").alias("message_id")]
+        mod, msg = version_parts("_ver")
+        cols += [mod.alias("source_modified"), msg.alias("message_id")]
     return out.select(*cols)
 
 

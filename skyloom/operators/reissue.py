@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.store import PARTITION_COLUMNS, read_store, write_store
-from .ingest import FIELD_KEY, PROVENANCE, STORE_COLUMNS, STORE_KEY
+from .ingest import FIELD_KEY, PROVENANCE, STORE_COLUMNS, STORE_KEY, version, version_parts
 
 REISSUE_FOLDER = "hrmf.fix"
 FIELD = FIELD_KEY + ["grid_id"]
@@ -30,9 +30,10 @@ def in_folder(path, folder: str = REISSUE_FOLDER) -> Column:
     return (F.instr(p, f"/{folder}/") > 0) | p.startswith(f"{folder}/")
 
 
-def _best(cond: Column | None = None) -> Column:
-    s = F.struct("source_modified", "message_id", "value")
-    return F.max(s if cond is None else F.when(cond, s))
+def _side(cond: Column | None, name: str) -> list[Column]:
+    """The winning value of the rows meeting ``cond`` and the winner's version (NULL when none)."""
+    ver = version() if cond is None else F.when(cond, version())
+    return [F.max_by("value", ver).alias(f"{name}_value"), F.max(ver).alias(f"{name}_ver")]
 
 
 def _semi_on(df: DataFrame, keys: DataFrame, cols: list[str]) -> DataFrame:
@@ -51,10 +52,9 @@ def compare_sides(candidates: DataFrame, rtol: float = RTOL, atol: float = ATOL)
     """
     b_fields = candidates.filter(F.col("reissue")).select(*FIELD).distinct()
     scoped = _semi_on(candidates, b_fields, FIELD)
-    sides = scoped.groupBy(*STORE_KEY).agg(_best(~F.col("reissue")).alias("a"),
-                                           _best(F.col("reissue")).alias("b"))
-    a = F.col("a.value")
-    b = F.col("b.value")
+    sides = scoped.groupBy(*STORE_KEY).agg(*_side(~F.col("reissue"), "a"), *_side(F.col("reissue"), "b"))
+    a = F.col("a_value")
+    b = F.col("b_value")
     diff = b.cast("double") - a.cast("double")
     within = F.abs(diff) <= F.lit(atol) + F.lit(rtol) * F.abs(b.cast("double"))
     close = (F.when(a.isNull() & b.isNull(), F.lit(True))
@@ -91,13 +91,14 @@ def merge_into_store(spark: SparkSession, store_path: str, updates: DataFrame, w
     cols = STORE_COLUMNS + PROVENANCE
     both = (existing.select(*cols, F.lit(True).alias("_old"))
             .unionByName(updates.select(*cols, F.lit(False).alias("_old"))))
-    merged = both.groupBy(*STORE_KEY).agg(_best(F.col("_old")).alias("old"), _best().alias("new"))
+    merged = both.groupBy(*STORE_KEY).agg(*_side(F.col("_old"), "old"), *_side(None, "new"))
+    mod, msg = version_parts("new_ver")
     (merged.select(*STORE_KEY,
-                   F.col("old").isNotNull().alias("had_old"),
-                   F.col("old.value").alias("old_value"),
-                   F.col("new.value").alias("value"),
-                   F.col("new.source_modified").alias("source_modified"),
-                   F.col("new.message_id").alias("message_id"))
+                   F.col("old_ver").isNotNull().alias("had_old"),
+                   F.col("old_value"),
+                   F.col("new_value").alias("value"),
+                   mod.alias("source_modified"),
+                   msg.alias("message_id"))
      .write.mode("overwrite").parquet(work_path))
     done = spark.read.parquet(work_path)
     write_store(done, store_path)

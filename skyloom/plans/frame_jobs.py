@@ -28,7 +28,8 @@ WIND_LATTICE_DEG = 0.2
 def _single_level(s: DataFrame, variable: str) -> DataFrame:
     """Store rows of ``variable`` at its one level (the lowest level type and level if it has several)."""
     rows = s.filter(F.col("variable") == variable)
-    first = rows.groupBy("variable").agg(F.min(F.struct("level_type", "level")).alias("_l"))
+    levels = rows.select("variable", "level_type", "level").distinct()
+    first = levels.groupBy("variable").agg(F.min(F.struct("level_type", "level")).alias("_l"))
     return (rows.join(first, "variable")
             .filter((F.col("level_type") == F.col("_l.level_type")) & (F.col("level") == F.col("_l.level")))
             .drop("_l"))
