@@ -22,4 +22,7 @@ def sf001() -> str:
 
 @pytest.fixture(scope="session")
 def odd() -> str:
-    return os.path.join(data_root(), "odd")
+    path = os.path.join(data_root(), "odd")
+    if not os.path.isdir(path):
+        pytest.skip("no odd tables next to the scale factors")
+    return path
