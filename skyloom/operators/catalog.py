@@ -65,7 +65,8 @@ def storage_footprint(files: DataFrame) -> DataFrame:
     f = (files.groupBy("path").agg(F.max("length").alias("length"))
          .withColumn("store", folder_of("path")))
     per = f.groupBy("store").agg(F.count(F.lit(1)).alias("files"), F.sum("length").alias("bytes"))
-    total = f.agg(F.sum("length")).scalar()
+    # one row per folder: the share's total is a window over these few rows
+    total = F.sum("bytes").over(Window.partitionBy())
     return per.select("store", "files", "bytes", (F.col("bytes") / total).alias("share"))
 
 

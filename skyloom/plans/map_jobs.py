@@ -108,9 +108,10 @@ def nearest_step(spark: SparkSession, folder: str) -> DataFrame:
 
 def probe_forecast_lookup(spark: SparkSession, folder: str, tol: float = DEFAULT_TOL) -> DataFrame:
     """Wind and precipitation for each map probe at the nearest hour of the latest run."""
-    s = store(spark, folder)
-    latest = s.agg(F.max("run_time")).scalar()
-    times = _available_times(s.filter(F.col("run_time") == latest))
+    # the latest run, kept as a one-row table so the whole job stays one lazy plan
+    s_all = store(spark, folder)
+    s = s_all.join(s_all.agg(F.max("run_time").alias("run_time")), "run_time", "left_semi")
+    times = _available_times(s)
     probes = _t(spark, folder, "map_probes").filter(F.col("grid_id").isNotNull())
     grid = _t(spark, folder, "grid_cells")
     snap = N.nearest_time(probes, times).select(
@@ -118,13 +119,13 @@ def probe_forecast_lookup(spark: SparkSession, folder: str, tol: float = DEFAULT
         F.timestamp_diff("HOUR", F.col("run_time"), F.col("valid_time")).cast("int").alias("step_hours"))
     pts = probes.join(snap, "probe_id").select("probe_id", "grid_id", "lat", "lon", "run_time", "step_hours")
     corners = I.bilinear_corners(pts, grid, ["probe_id", "run_time", "step_hours"])
-    wind = _wind_values(s.filter(F.col("run_time") == latest), ["run_time", "step_hours"])
+    wind = _wind_values(s, ["run_time", "step_hours"])
     uv = I.bilinear(corners, wind, ["probe_id"], ["run_time", "step_hours"], ["u", "v"])
     # precipitation: nearest axis cell within tolerance, at each probe's own step
     nb = N.nearest_by_axis(probes, grid, key="probe_id", per_point_grid=True, north_west_ties=True)
     ok = (F.col("lat_gap") < tol) & (F.col("lon_gap") < tol)
     cell = nb.select("probe_id", F.when(ok, F.col("cell_id")).alias("tp_cell"))
-    tp = (s.filter((F.col("run_time") == latest) & (F.col("variable") == "tp")
+    tp = (s.filter((F.col("variable") == "tp")
                    & (F.col("level_type") == "surface") & (F.col("level") == 0.0))
           .select("grid_id", F.col("cell_id").alias("tp_cell"), "step_hours", F.col("value").alias("tp_value")))
     out = (pts.join(snap.select("probe_id", "valid_time"), "probe_id")
