@@ -186,3 +186,30 @@ def export_variable(store: DataFrame, variable: str = "tp") -> DataFrame:
     holding = store.filter(F.col("variable") == variable).select(*group).distinct()
     cond = reduce(lambda a, b: a & b, [store[c].eqNullSafe(holding[c]) for c in group])
     return store.join(holding, cond, "left_semi")
+
+
+ACCUM_SERIES = ["run_time", "bundle", "level_type", "level", "step_type", "grid_id", "cell_id"]
+
+
+def hourly_increments(store: DataFrame, variable: str = "tp") -> DataFrame:
+    """Per cell and step, the amount an accumulated field added since the previous step of its run.
+
+    Accumulations run from the start of the run, so the first step's increment
+    is its value and covers ``step_hours`` hours. A missing step widens the
+    interval (``hours``); ``rate`` is the increment per hour. A negative
+    increment means the accumulation decreased, which is flagged. Each window
+    partition is one cell's series in one run, a few dozen rows.
+    """
+    rows = store.filter(F.col("variable") == variable)
+    w = Window.partitionBy(*ACCUM_SERIES).orderBy("step_hours")
+    prev_step = F.lag("step_hours").over(w)
+    prev_value = F.lag("value").over(w)
+    out = rows.select(*ACCUM_SERIES, "step_hours", prev_step.alias("prev_step"), "value",
+                      prev_value.alias("prev_value"))
+    first = F.col("prev_step").isNull()
+    inc = F.when(first, F.col("value").cast("double")).otherwise(
+        F.col("value").cast("double") - F.col("prev_value").cast("double"))
+    hours = F.col("step_hours") - F.coalesce(F.col("prev_step"), F.lit(0))
+    return out.select("run_time", "bundle", "grid_id", "cell_id", "step_hours", "prev_step",
+                      hours.cast("int").alias("hours"), inc.alias("increment"),
+                      F.when(hours > 0, inc / hours).alias("rate"), (inc < 0).alias("decreasing"))

@@ -162,3 +162,35 @@ def point_series_pruned(store: DataFrame, site_cells: DataFrame, variable: str =
     return (present.join(sc, "grid_id")
             .join(vals, ["grid_id", "cell_id", "bundle", "run_time", "step_hours"], "left")
             .select("site_id", "bundle", "run_time", "step_hours", valid_time().alias("valid_time"), "value"))
+
+
+def site_daily_summary(store: DataFrame, site_cells: DataFrame) -> DataFrame:
+    """Per site, run and calendar day of valid time: temperature range, precipitation and strongest wind.
+
+    The store is cut to the sites' cells first (a join with the small
+    site-to-cell table), so everything after it works on site series only.
+    Precipitation is the sum of the hourly increments of the accumulated tp
+    whose interval ends that day; wind is the largest 10 m speed.
+    """
+    wanted = (((F.col("variable") == "t2m") & (F.col("level_type") == "heightAboveGround") & (F.col("level") == 2.0))
+              | (F.col("variable") == "tp") | F.col("variable").isin("u10", "v10"))
+    at_sites = (store.filter(wanted)
+                .join(site_cells.select("site_id", "grid_id", "cell_id"), ["grid_id", "cell_id"]))
+    steps = (at_sites.groupBy("site_id", "run_time", "step_hours")
+             .agg(F.max(F.when(F.col("variable") == "t2m", F.col("value"))).cast("double").alias("t2m"),
+                  F.max(F.when(F.col("variable") == "tp", F.col("value"))).cast("double").alias("tp"),
+                  F.bool_or(F.col("variable") == "tp").alias("has_tp"),
+                  F.max(F.when(F.col("variable") == "u10", F.col("value"))).cast("double").alias("u"),
+                  F.max(F.when(F.col("variable") == "v10", F.col("value"))).cast("double").alias("v")))
+    w = Window.partitionBy("site_id", "run_time", "has_tp").orderBy("step_hours")
+    inc = F.when(F.col("has_tp"), F.coalesce(F.col("tp") - F.lag("tp").over(w),
+                                             F.when(F.lag("step_hours").over(w).isNull(), F.col("tp"))))
+    day = F.to_date(valid_time())
+    per = steps.select("site_id", "run_time", "step_hours", day.alias("day"), "t2m", inc.alias("precip"),
+                       wind_speed("u", "v").alias("wind"))
+    return per.groupBy("site_id", "run_time", "day").agg(
+        F.min(kelvin_to_celsius("t2m")).alias("t2m_min_c"),
+        F.max(kelvin_to_celsius("t2m")).alias("t2m_max_c"),
+        F.sum("precip").alias("precip_mm"),
+        F.max("wind").alias("wind_max"),
+        F.count(F.lit(1)).alias("steps"))
