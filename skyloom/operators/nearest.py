@@ -25,7 +25,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..session import scratch_dir
+from .staging import materialise
 
 DEFAULT_BUCKET_DEG = 1.0
 CELL_BUCKET_DEG = 0.25
@@ -57,14 +57,7 @@ def _neighbour_keys(points: DataFrame, key: str, size: float) -> DataFrame:
 
 
 def _materialise(df: DataFrame) -> DataFrame:
-    """Write a small intermediate as a table in the shared scratch folder and read it back.
-
-    This cuts the lineage (a lost executor does not recompute earlier rounds)
-    and computes the intermediate exactly once.
-    """
-    path = scratch_dir(df.sparkSession, "nearest")
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return materialise(df, "nearest")
 
 
 def _escalate(points: DataFrame, key: str, first_size: float, best_at) -> DataFrame:

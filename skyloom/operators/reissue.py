@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.store import PARTITION_COLUMNS, read_store, write_store
+from .staging import broadcast_if_small, materialise
 from .ingest import FIELD_KEY, PROVENANCE, STORE_COLUMNS, STORE_KEY, version, version_parts
 
 REISSUE_FOLDER = "hrmf.fix"
@@ -50,8 +51,9 @@ def compare_sides(candidates: DataFrame, rtol: float = RTOL, atol: float = ATOL)
     ``reissue``. Each side keeps its own latest message per key. ``close`` is
     true when both values are NULL, or both are numbers within the tolerance.
     """
-    b_fields = candidates.filter(F.col("reissue")).select(*FIELD).distinct()
-    scoped = _semi_on(candidates, b_fields, FIELD)
+    b_rows = materialise(candidates.filter(F.col("reissue")), "reissued")
+    b_fields = broadcast_if_small(materialise(b_rows.select(*FIELD).distinct(), "reissued-fields"))
+    scoped = _semi_on(candidates.filter(~F.col("reissue")), b_fields, FIELD).unionByName(b_rows)
     sides = scoped.groupBy(*STORE_KEY).agg(*_side(~F.col("reissue"), "a"), *_side(F.col("reissue"), "b"))
     a = F.col("a_value")
     b = F.col("b_value")
@@ -76,8 +78,9 @@ def merge_into_store(spark: SparkSession, store_path: str, updates: DataFrame, w
     """Upsert candidate rows into the store at ``store_path``; return the keys whose value changed.
 
     ``updates`` are candidate store rows with provenance. Only the (run, bundle,
-    variable) partitions they touch are read (the semi-join on partition
-    columns lets Spark prune the other folders at run time) and rewritten. Per
+    variable) partitions they touch are read and rewritten: the touched
+    partitions are a small written table, broadcast after a row count, so the
+    semi-join prunes the other folders at run time and never shuffles the store. Per
     key the latest-modified message wins, then the larger message_id, exactly
     as a full rebuild would choose. The merged partitions are first written to
     ``work_path`` (cutting the lineage to the store being replaced), then
@@ -86,7 +89,8 @@ def merge_into_store(spark: SparkSession, store_path: str, updates: DataFrame, w
     Returns store key, old_value, new_value for keys that are new or whose value
     changed (NULL and a number differ; two NULLs do not).
     """
-    touched = updates.select(*PARTITION_COLUMNS).distinct()
+    updates = materialise(updates.select(*STORE_COLUMNS, *PROVENANCE), "updates")
+    touched = broadcast_if_small(materialise(updates.select(*PARTITION_COLUMNS).distinct(), "touched"))
     existing = read_store(spark, store_path, with_provenance=True).join(touched, PARTITION_COLUMNS, "left_semi")
     cols = STORE_COLUMNS + PROVENANCE
     both = (existing.select(*cols, F.lit(True).alias("_old"))
