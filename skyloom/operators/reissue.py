@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.store import PARTITION_COLUMNS, read_store, write_store
-from .staging import broadcast_if_small, materialise
+from .staging import MAX_BROADCAST_ROWS, broadcast_if_small, materialise
 from .ingest import FIELD_KEY, PROVENANCE, STORE_COLUMNS, STORE_KEY, version, version_parts
 
 REISSUE_FOLDER = "hrmf.fix"
@@ -74,13 +74,31 @@ def allclose(compared: DataFrame) -> DataFrame:
         F.count_if(~F.col("close")).alias("mismatches"))
 
 
+def rows_of_partitions(spark: SparkSession, store_path: str, touched: DataFrame) -> DataFrame:
+    """Store rows (with provenance) of the (run, bundle, variable) partitions listed in ``touched``.
+
+    When a row count shows the list small, its values prune the store's
+    folders at the scan and the exact semi-join is a broadcast; otherwise the
+    semi-join is left to the planner.
+    """
+    existing = read_store(spark, store_path, with_provenance=True)
+    if touched.limit(MAX_BROADCAST_ROWS + 1).count() <= MAX_BROADCAST_ROWS:
+        parts = touched.collect()
+        for c in PARTITION_COLUMNS:
+            values = sorted({str(r[c]) for r in parts if r[c] is not None})
+            existing = existing.filter(F.col(c).cast("string").isin(values) | F.col(c).isNull())
+        touched = F.broadcast(touched)
+    return existing.join(touched, PARTITION_COLUMNS, "left_semi")
+
+
 def merge_into_store(spark: SparkSession, store_path: str, updates: DataFrame, work_path: str) -> DataFrame:
     """Upsert candidate rows into the store at ``store_path``; return the keys whose value changed.
 
     ``updates`` are candidate store rows with provenance. Only the (run, bundle,
-    variable) partitions they touch are read and rewritten: the touched
-    partitions are a small written table, broadcast after a row count, so the
-    semi-join prunes the other folders at run time and never shuffles the store. Per
+    variable) partitions they touch are read and rewritten. The touched
+    partitions are a small written table; when a row count shows them few,
+    their values prune the store's folders at the scan and the exact semi-join
+    is a broadcast, so the store is never shuffled for it. Per
     key the latest-modified message wins, then the larger message_id, exactly
     as a full rebuild would choose. The merged partitions are first written to
     ``work_path`` (cutting the lineage to the store being replaced), then
@@ -90,8 +108,8 @@ def merge_into_store(spark: SparkSession, store_path: str, updates: DataFrame, w
     changed (NULL and a number differ; two NULLs do not).
     """
     updates = materialise(updates.select(*STORE_COLUMNS, *PROVENANCE), "updates")
-    touched = broadcast_if_small(materialise(updates.select(*PARTITION_COLUMNS).distinct(), "touched"))
-    existing = read_store(spark, store_path, with_provenance=True).join(touched, PARTITION_COLUMNS, "left_semi")
+    touched = materialise(updates.select(*PARTITION_COLUMNS).distinct(), "touched")
+    existing = rows_of_partitions(spark, store_path, touched)
     cols = STORE_COLUMNS + PROVENANCE
     both = (existing.select(*cols, F.lit(True).alias("_old"))
             .unionByName(updates.select(*cols, F.lit(False).alias("_old"))))

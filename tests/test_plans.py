@@ -43,3 +43,25 @@ def test_reader_prunes_columns(spark, sf001):
     p = plan(df)
     assert "ReadSchema: struct<level:double,cell_id:bigint>" in p or "ReadSchema: struct<cell_id:bigint,level:double>" in p
     assert "EqualTo(level,0.0)" in p
+
+
+def test_upsert_reads_only_touched_partitions(spark):
+    import datetime as dt
+
+    from skyloom.operators.reissue import rows_of_partitions
+    from skyloom.sources.store import write_store
+
+    run = dt.datetime(2026, 3, 14, 0, 0)
+    rows = [(run, "core-v2", v, "surface", 0.0, "accum", 1, "g", 0, 1.0, run, 1) for v in ("tp", "t2m", "gust")]
+    schema = ("run_time timestamp_ntz, bundle string, variable string, level_type string, level double, "
+              "step_type string, step_hours int, grid_id string, cell_id long, value float, "
+              "source_modified timestamp_ntz, message_id long")
+    path = scratch_dir(spark, "test-touched")
+    write_store(spark.createDataFrame(rows, schema), path)
+    touched = spark.createDataFrame([(run, "core-v2", "t2m")], "run_time timestamp_ntz, bundle string, variable string")
+    df = rows_of_partitions(spark, path, touched)
+    p = plan(df)
+    assert "BroadcastHashJoin LeftSemi" in p
+    filters = [line for line in p.splitlines() if line.startswith("PartitionFilters:")]
+    assert any("(variable" in line and "t2m" in line for line in filters)
+    assert [r["variable"] for r in df.collect()] == ["t2m"]
