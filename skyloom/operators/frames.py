@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from ..functions import physics
 from ..functions.names import base_name, bundle_of_path, forecast_hour, is_grib, region_of_path, run_time_of_path
-from .grid import grid_metadata, grid_shape
+from .grid import grid_metadata, staged_grid_shape
 
 FRAME_KEY = ["run_time", "grid_id", "variable", "step_hours"]
 WIND_KEY = ["run_time", "grid_id", "step_hours"]
@@ -131,7 +131,7 @@ def frame_positions(files: DataFrame, messages: DataFrame, bundle: str = INDEX_B
 # ---- frames -------------------------------------------------------------------------------------
 
 def _with_shape(values: DataFrame, grid: DataFrame) -> DataFrame:
-    return values.join(grid_shape(grid), "grid_id")
+    return values.join(staged_grid_shape(grid), "grid_id")
 
 
 def scalar_frames(values: DataFrame, grid: DataFrame, positions: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import physics
+from .staging import broadcast_if_small, materialise
 
 GRID_TYPE = "regular_ll"
 DEFAULT_EDGE_DEG = 0.027
@@ -29,6 +30,15 @@ def grid_shape(grid: DataFrame) -> DataFrame:
                                        F.countDistinct("lat").cast("int").alias("height"))
 
 
+def staged_grid_shape(grid: DataFrame) -> DataFrame:
+    """:func:`grid_shape` written once to the scratch folder, broadcast when counted small.
+
+    One row per grid: joining it to cell rows then streams the cells through a
+    broadcast hash join instead of shuffling them.
+    """
+    return broadcast_if_small(materialise(grid_shape(grid), "grid-shape"))
+
+
 def grid_orientation(grid: DataFrame) -> DataFrame:
     """Row-major test from cells 0 and 1, and the latitudes of the first and last cell."""
     g = grid.groupBy("grid_id").agg(

@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from .staging import broadcast_if_small, materialise
+
 # 3 x 3 smoothing kernel: centre 1/4, edge neighbours 1/8, corners 1/16.
 KERNEL = {(dy, dx): (0.25 if dy == 0 and dx == 0 else 0.125 if dy == 0 or dx == 0 else 0.0625)
           for dy in (-1, 0, 1) for dx in (-1, 0, 1)}
@@ -64,7 +66,8 @@ def bilinear(corners: DataFrame, values: DataFrame, keys: list[str], value_keys:
     are the columns (like run and step) that must match between corners and values
     (they are part of ``keys`` or added by the join). Returns keys + value_keys + value_cols.
     """
-    j = corners.join(values, ["grid_id", "cell_id"] + [k for k in value_keys if k in corners.columns])
+    corners = broadcast_if_small(materialise(corners, "corners"))
+    j = values.join(corners, ["grid_id", "cell_id"] + [k for k in value_keys if k in corners.columns])
     group = list(dict.fromkeys(keys + value_keys))
     aggs = []
     for v in value_cols:
@@ -127,8 +130,9 @@ def smooth(values: DataFrame, grid: DataFrame, keys: list[str], value: str = "va
     kernel to the whole plane; the data crosses the network once.
     Returns keys + grid_id, cell_id, smoothed, one row per input row.
     """
-    shape = grid.groupBy("grid_id").agg((F.max("y") + 1).cast("int").alias("_h"),
-                                        (F.max("x") + 1).cast("int").alias("_w"))
+    shape = broadcast_if_small(materialise(
+        grid.groupBy("grid_id").agg((F.max("y") + 1).cast("int").alias("_h"), (F.max("x") + 1).cast("int").alias("_w")),
+        "grid-extent"))
     rows = values.select(*keys, "grid_id", "cell_id", F.col(value).cast("double").alias(value)).join(shape, "grid_id")
     schema = T.StructType([values.schema[k] for k in keys] + [
         T.StructField("grid_id", T.StringType()), T.StructField("cell_id", T.LongType()),

@@ -25,7 +25,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from .staging import materialise
+from .staging import broadcast_if_small, materialise
 
 DEFAULT_BUCKET_DEG = 1.0
 CELL_BUCKET_DEG = 0.25
@@ -134,8 +134,8 @@ def _nearest_regular(points: DataFrame, grid: DataFrame, lat_axis: DataFrame, lo
                 .agg(F.min(F.struct(d2.alias("d2"), "grid_id", "y", "x")).alias("b"))
                 .select(key, "b.grid_id", "b.y", "b.x", "b.d2"))
 
-    won = _escalate(points, key, bucket, best_at)
-    return won.join(cells, ["grid_id", "y", "x"]).select(key, "grid_id", "cell_id", "d2")
+    won = broadcast_if_small(_materialise(_escalate(points, key, bucket, best_at)))
+    return cells.join(won, ["grid_id", "y", "x"]).select(key, "grid_id", "cell_id", "d2")
 
 
 def _nearest_irregular(points: DataFrame, grid: DataFrame, key: str) -> DataFrame:
@@ -233,11 +233,13 @@ def nearest_by_axis(points: DataFrame, grid: DataFrame, key: str = "site_id",
     lat_axis, lon_axis = _axes(grid)
     ys = nearest_on_axis(pts, lat_axis, [key], "lat", ties="larger" if north_west_ties else "index")
     xs = nearest_on_axis(pts, lon_axis, [key], "lon", ties="smaller" if north_west_ties else "index")
-    cells = grid.select("grid_id", F.col("y").alias("y"), F.col("x").alias("x"), "cell_id")
-    return (ys.select(key, "grid_id", F.col("idx").alias("y"), F.col("gap").alias("lat_gap"))
-            .join(xs.select(key, "grid_id", F.col("idx").alias("x"), F.col("gap").alias("lon_gap")),
-                  [key, "grid_id"])
-            .join(cells, ["grid_id", "y", "x"], "left")
+    cells = grid.select("grid_id", "y", "x", "cell_id")
+    found = (ys.select(key, "grid_id", F.col("idx").alias("y"), F.col("gap").alias("lat_gap"))
+             .join(xs.select(key, "grid_id", F.col("idx").alias("x"), F.col("gap").alias("lon_gap")),
+                   [key, "grid_id"]))
+    found = broadcast_if_small(_materialise(found))
+    # the points side is the small one: keep all of it and stream the cells past it
+    return (cells.join(found, ["grid_id", "y", "x"], "right")
             .select(key, "grid_id", "y", "x", "cell_id", "lat_gap", "lon_gap"))
 
 

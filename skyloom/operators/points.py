@@ -37,11 +37,22 @@ def point_series(store: DataFrame, site_cells: DataFrame, variable: str = "tp",
     """
     rows = store.filter((F.col("variable") == variable) & (F.col("level_type") == level_type)
                         & (F.col("level") == level))
+    return _series(rows, rows, site_cells)
+
+
+def _series(rows: DataFrame, site_rows: DataFrame, site_cells: DataFrame) -> DataFrame:
+    """Site series from the steps present in each grid (``rows``) and the values at the sites' cells.
+
+    The store side is only aggregated (present steps, map-side) or cut to the
+    sites' cells by a join with the small site table; the left join that
+    leaves NULL for a missing cell happens on site-sized data.
+    """
     present = rows.select("grid_id", "bundle", "run_time", "step_hours").distinct()
     sc = site_cells.select("site_id", "grid_id", "cell_id")
     frame = present.join(sc, "grid_id")
-    vals = rows.select("grid_id", "cell_id", "bundle", "run_time", "step_hours", "value")
-    return (frame.join(vals, ["grid_id", "cell_id", "bundle", "run_time", "step_hours"], "left")
+    at_sites = (site_rows.select("grid_id", "cell_id", "bundle", "run_time", "step_hours", "value")
+                .join(sc, ["grid_id", "cell_id"]))
+    return (frame.join(at_sites, ["site_id", "grid_id", "cell_id", "bundle", "run_time", "step_hours"], "left")
             .select("site_id", "bundle", "run_time", "step_hours", valid_time().alias("valid_time"), "value"))
 
 
@@ -155,13 +166,7 @@ def point_series_pruned(store: DataFrame, site_cells: DataFrame, variable: str =
     ids = sorted({r["cell_id"] for r in cells.collect()})
     rows = store.filter((F.col("variable") == variable) & (F.col("level_type") == level_type)
                         & (F.col("level") == level))
-    present = rows.select("grid_id", "bundle", "run_time", "step_hours").distinct()
-    sc = site_cells.select("site_id", "grid_id", "cell_id")
-    vals = rows.filter(F.col("cell_id").isin(ids)).select("grid_id", "cell_id", "bundle", "run_time",
-                                                          "step_hours", "value")
-    return (present.join(sc, "grid_id")
-            .join(vals, ["grid_id", "cell_id", "bundle", "run_time", "step_hours"], "left")
-            .select("site_id", "bundle", "run_time", "step_hours", valid_time().alias("valid_time"), "value"))
+    return _series(rows, rows.filter(F.col("cell_id").isin(ids)), site_cells)
 
 
 def site_daily_summary(store: DataFrame, site_cells: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..operators.ingest import ingest_forecast_store
 from ..operators.nearest import nearest_cell
+from ..operators.staging import broadcast_if_small, materialise
 from ..sources.tables import read_table
 
 
@@ -18,8 +19,13 @@ def store(spark: SparkSession, folder: str, keep_provenance: bool = False) -> Da
 
 
 def site_cells(spark: SparkSession, folder: str) -> DataFrame:
-    """site_id, grid_id, cell_id, d2: each located site's nearest grid cell."""
-    return nearest_cell(read_table(spark, folder, "sites"), read_table(spark, folder, "grid_cells"))
+    """site_id, grid_id, cell_id, d2: each located site's nearest grid cell.
+
+    One row per site, written once to the scratch folder and broadcast when
+    counted small, so joining it to the store streams the store without a shuffle.
+    """
+    cells = nearest_cell(read_table(spark, folder, "sites"), read_table(spark, folder, "grid_cells"))
+    return broadcast_if_small(materialise(cells, "site-cells"))
 
 
 # DuckDB statement of the field store, as CTEs to prefix other statements with.
