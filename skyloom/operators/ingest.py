@@ -152,6 +152,15 @@ def resolve_latest(candidates: DataFrame, keep_provenance: bool = False) -> Data
 
 
 def ingest_forecast_store(files: DataFrame, messages: DataFrame, values: DataFrame,
-                          keep_provenance: bool = False) -> DataFrame:
-    """The clean field store built from good files; see the module docstring."""
-    return resolve_latest(candidate_rows(files, messages, values), keep_provenance)
+                          keep_provenance: bool = False, cells: DataFrame | None = None) -> DataFrame:
+    """The clean field store built from good files; see the module docstring.
+
+    ``cells`` (grid_id, cell_id), when given, restricts the store to those
+    cells. The restriction is applied to the candidate rows before the
+    deduplicating shuffle, which is exact because every store key includes
+    (grid_id, cell_id): a site query then shuffles only its sites' cells.
+    """
+    candidates = candidate_rows(files, messages, values)
+    if cells is not None:
+        candidates = candidates.join(cells.select("grid_id", "cell_id"), ["grid_id", "cell_id"], "left_semi")
+    return resolve_latest(candidates, keep_provenance)

@@ -29,15 +29,20 @@ def site_point_extract(store: DataFrame, site_cells: DataFrame) -> DataFrame:
 
 
 def point_series(store: DataFrame, site_cells: DataFrame, variable: str = "tp",
-                 level_type: str = "surface", level: float = 0.0) -> DataFrame:
+                 level_type: str = "surface", level: float = 0.0,
+                 site_rows: DataFrame | None = None) -> DataFrame:
     """One variable over all runs and steps at each site's cell; NULL where the cell lacks a value.
 
     A (bundle, run, step) counts as present for a site when the variable exists at
-    that level anywhere in the site's grid.
+    that level anywhere in the site's grid. ``site_rows``, when given, is the
+    same store restricted to the sites' cells (cheaper to build); the values
+    are taken from it.
     """
-    rows = store.filter((F.col("variable") == variable) & (F.col("level_type") == level_type)
-                        & (F.col("level") == level))
-    return _series(rows, rows, site_cells)
+    def pick(df):
+        return df.filter((F.col("variable") == variable) & (F.col("level_type") == level_type)
+                         & (F.col("level") == level))
+    rows = pick(store)
+    return _series(rows, rows if site_rows is None else pick(site_rows), site_cells)
 
 
 def _series(rows: DataFrame, site_rows: DataFrame, site_cells: DataFrame) -> DataFrame:

@@ -10,12 +10,18 @@ from ..operators.staging import broadcast_if_small, materialise
 from ..sources.tables import read_table
 
 
-def store(spark: SparkSession, folder: str, keep_provenance: bool = False) -> DataFrame:
-    """The clean field store built from the landed tables of ``folder``."""
+def store(spark: SparkSession, folder: str, keep_provenance: bool = False,
+          cells: DataFrame | None = None) -> DataFrame:
+    """The clean field store built from the landed tables of ``folder``, optionally only at ``cells``."""
     return ingest_forecast_store(read_table(spark, folder, "forecast_files"),
                                  read_table(spark, folder, "grib_messages"),
                                  read_table(spark, folder, "field_values"),
-                                 keep_provenance=keep_provenance)
+                                 keep_provenance=keep_provenance, cells=cells)
+
+
+def site_store(spark: SparkSession, folder: str, cells: DataFrame) -> DataFrame:
+    """The store at the sites' cells only (``cells`` is a small staged table from :func:`site_cells`)."""
+    return store(spark, folder, cells=cells)
 
 
 def site_cells(spark: SparkSession, folder: str) -> DataFrame:

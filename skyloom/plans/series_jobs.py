@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import cube as K
 from ..operators import points as P
-from .common import SITE_CELLS_CTES_SQL, STORE_CTES_SQL, site_cells, store, with_ctes
+from .common import SITE_CELLS_CTES_SQL, STORE_CTES_SQL, site_cells, site_store, store, with_ctes
 
 
 def tp_hourly_increments(spark: SparkSession, folder: str) -> DataFrame:
@@ -16,7 +16,8 @@ def tp_hourly_increments(spark: SparkSession, folder: str) -> DataFrame:
 
 def site_daily_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per site, run and day: 2 m temperature range, precipitation total and strongest 10 m wind."""
-    return P.site_daily_summary(store(spark, folder), site_cells(spark, folder))
+    cells = site_cells(spark, folder)
+    return P.site_daily_summary(site_store(spark, folder, cells), cells)
 
 
 # ---- DuckDB statements -------------------------------------------------------------------------

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ..functions.physics import distance_km
 from ..operators import points as P
-from .common import SITE_CELLS_CTES_SQL, STORE_CTES_SQL, site_cells, store, with_ctes
+from .common import SITE_CELLS_CTES_SQL, STORE_CTES_SQL, site_cells, site_store, store, with_ctes
 
 
 def nearest_cell(spark: SparkSession, folder: str) -> DataFrame:
@@ -19,28 +19,33 @@ def nearest_cell(spark: SparkSession, folder: str) -> DataFrame:
 def point_series(spark: SparkSession, folder: str, variable: str = "tp", level_type: str = "surface",
                  level: float = 0.0) -> DataFrame:
     """One variable over all runs and steps at each site's nearest cell."""
-    return P.point_series(store(spark, folder), site_cells(spark, folder), variable, level_type, level)
+    cells = site_cells(spark, folder)
+    return P.point_series(store(spark, folder), cells, variable, level_type, level,
+                          site_rows=site_store(spark, folder, cells))
 
 
 def site_point_extract(spark: SparkSession, folder: str) -> DataFrame:
     """Every bundle, variable and level at each site's nearest cell, in long form."""
-    return P.site_point_extract(store(spark, folder), site_cells(spark, folder))
+    cells = site_cells(spark, folder)
+    return P.site_point_extract(site_store(spark, folder, cells), cells)
 
 
 def site_wind_profile(spark: SparkSession, folder: str) -> DataFrame:
     """u, v and speed at 80 m and 100 m per site, run and step."""
-    return P.site_wind_profile(store(spark, folder), site_cells(spark, folder))
+    cells = site_cells(spark, folder)
+    return P.site_wind_profile(site_store(spark, folder, cells), cells)
 
 
 def site_t2m_check(spark: SparkSession, folder: str) -> DataFrame:
     """Two-metre temperature at each site in kelvin and Celsius, with a plausibility flag."""
-    return P.site_t2m_check(store(spark, folder), site_cells(spark, folder))
+    cells = site_cells(spark, folder)
+    return P.site_t2m_check(site_store(spark, folder, cells), cells)
 
 
 def wind_level_check(spark: SparkSession, folder: str) -> DataFrame:
     """Whether 80 m and 100 m winds differ per site and step, and the distance to the cell."""
     cells = site_cells(spark, folder)
-    return P.wind_level_check(P.site_wind_profile(store(spark, folder), cells), cells)
+    return P.wind_level_check(P.site_wind_profile(site_store(spark, folder, cells), cells), cells)
 
 
 def level_difference(spark: SparkSession, folder: str) -> DataFrame:
