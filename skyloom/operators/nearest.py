@@ -10,9 +10,9 @@ values per grid) instead of its cells. Which grids to search comes from a
 bucket index of grid boxes: a point looks at the grids registered in its own
 bucket and the eight around it, and a winner closer than the bucket size is
 provably the global winner. Points left without a certified winner try again
-with buckets eight times larger, so a site far outside every grid still snaps
-to its true nearest cell, with no distance cap. The few such points are
-materialised between rounds, so each round plans only the points still open.
+with buckets 32 times larger, so a site far outside every grid still snaps
+to its true nearest cell, with no distance cap. Each round's winners are
+written to the scratch folder, so a round never recomputes the ones before it.
 
 Grids that are not regular (a curvilinear tile) are searched cell by cell
 through the same bucket scheme over their cells.
@@ -76,7 +76,7 @@ def _escalate(points: DataFrame, key: str, first_size: float, best_at) -> DataFr
         found.append(accepted)
         if last:
             break
-        remaining = _materialise(remaining.join(accepted.select(key), key, "left_anti"))
+        remaining = remaining.join(accepted.select(key), key, "left_anti")
         if remaining.isEmpty():
             break
         size *= GROWTH
@@ -134,7 +134,7 @@ def _nearest_regular(points: DataFrame, grid: DataFrame, lat_axis: DataFrame, lo
                 .agg(F.min(F.struct(d2.alias("d2"), "grid_id", "y", "x")).alias("b"))
                 .select(key, "b.grid_id", "b.y", "b.x", "b.d2"))
 
-    won = broadcast_if_small(_materialise(_escalate(points, key, bucket, best_at)))
+    won = broadcast_if_small(_escalate(points, key, bucket, best_at))
     return cells.join(won, ["grid_id", "y", "x"]).select(key, "grid_id", "cell_id", "d2")
 
 

@@ -36,6 +36,8 @@ def scratch_root(spark: SparkSession) -> str:
     folder taken and set, so later checkpoints land there too.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
+    if not root:
+        root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
