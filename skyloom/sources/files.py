@@ -37,7 +37,10 @@ def _writer(folder: str, name_col: str, content_col: str):
             contents = batch.column(content_col).to_pylist()
             for name, content in zip(names, contents):
                 data = content.encode("utf-8") if isinstance(content, str) else content
-                with filesystem.open_output_stream(f"{root.rstrip('/')}/{name}") as out:
+                target = f"{root.rstrip('/')}/{name}"
+                if "/" in name:
+                    filesystem.create_dir(target.rsplit("/", 1)[0], recursive=True)
+                with filesystem.open_output_stream(target) as out:
                     out.write(data)
                 written += 1
         yield pa.RecordBatch.from_pydict({"written": [written]})
@@ -46,6 +49,23 @@ def _writer(folder: str, name_col: str, content_col: str):
 
 
 def write_named_files(df: DataFrame, folder: str, name_col: str, content_col: str) -> int:
-    """Write each row's ``content_col`` (binary or text) to ``folder/<name_col>``; return the file count."""
+    """Write each row's ``content_col`` (binary or text) to ``folder/<name_col>``; return the file count.
+
+    A name may hold sub-folders (``a/b.pgm``); they are created as needed.
+    """
     out = df.select(name_col, content_col).mapInArrow(_writer(folder, name_col, content_col), "written long")
     return int(out.agg(F.sum("written")).first()[0] or 0)
+
+
+def list_landing(spark, folder: str, glob: str = "*"):
+    """Files under ``folder`` (recursively) as listing rows: path, modification_time, length.
+
+    The ``binaryFile`` source lists files in parallel; selecting no ``content``
+    column means no file is opened. The rows have the layout of the
+    ``forecast_files`` table, so catalog, footprint and ingest jobs take them as they are.
+    """
+    return (spark.read.format("binaryFile")
+            .option("pathGlobFilter", glob).option("recursiveFileLookup", "true")
+            .load(folder)
+            .select("path", F.col("modificationTime").cast("timestamp_ntz").alias("modification_time"),
+                    "length"))

@@ -94,3 +94,20 @@ def test_planes_round_trip(spark):
     assert np.isnan(arr[5]) and arr[7] == np.float32(7 / 3)
     back = sorted((r["cell_id"], r["value"]) for r in P.unpack_planes(planes).collect())
     assert back == sorted((r[8], r[9] if r[9] is None else float(np.float32(r[9]))) for r in store_rows)
+
+
+def test_list_landing_reads_names_and_sizes_only(spark):
+    from skyloom.operators.catalog import file_catalog, storage_footprint
+    from skyloom.sources.files import list_landing
+
+    root = scratch_dir(spark, "test-landing")
+    names = ["hrmf.20260314.t00z.03km.core-v2.tile0000.f001m00.grib2",
+             "hrmf.20260314.t00z.03km.core-v2.tile0000.f001m00.grib2.idx", "notes.txt"]
+    df = spark.createDataFrame([(f"sub/{n}", b"x" * (i + 3)) for i, n in enumerate(names)], "name string, b binary")
+    write_named_files(df, root, "name", "b")
+    listing = list_landing(spark, root)
+    assert "content" not in spark._jvm.PythonSQLUtils.explainString(listing._jdf.queryExecution(), "simple") \
+        .split("ReadSchema:")[1].split("\n")[0]
+    cat = file_catalog(listing).collect()
+    assert len(cat) == 1 and cat[0]["bundle"] == "core-v2" and cat[0]["hour"] == 1 and cat[0]["length"] == 3
+    assert storage_footprint(listing).first()["files"] == 3
