@@ -25,7 +25,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from .staging import broadcast_if_small, materialise
+from .staging import MAX_BROADCAST_ROWS, broadcast_if_small, materialise
 
 DEFAULT_BUCKET_DEG = 1.0
 CELL_BUCKET_DEG = 0.25
@@ -83,29 +83,41 @@ def _escalate(points: DataFrame, key: str, first_size: float, best_at) -> DataFr
     return reduce(lambda a, b: a.unionByName(b), found)
 
 
-def _axis_tables(grid: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Materialised axes (grid_id, idx, v) of latitude rows and longitude columns, and the
-    grid_ids of irregular grids (a row with several latitudes or a column with several longitudes)."""
-    rows = _materialise(grid.groupBy("grid_id", F.col("y").alias("idx"))
-                        .agg(F.min("lat").alias("v"), F.max("lat").alias("v_hi")))
-    cols = _materialise(grid.groupBy("grid_id", F.col("x").alias("idx"))
-                        .agg(F.min("lon").alias("v"), F.max("lon").alias("v_hi")))
-    irregular = (rows.filter(F.col("v") != F.col("v_hi")).select("grid_id")
-                 .union(cols.filter(F.col("v") != F.col("v_hi")).select("grid_id")).distinct())
-    return rows.select("grid_id", "idx", "v"), cols.select("grid_id", "idx", "v"), irregular
+def _axis_table(grid: DataFrame) -> DataFrame:
+    """Both axes of every grid in one small written table.
 
-
-def _boxes(lat_axis: DataFrame, lon_axis: DataFrame) -> DataFrame:
-    """Per grid: its box grown by half the largest axis gap (every point inside is near a cell)."""
-    la = _axis_summary(lat_axis).select("grid_id", F.col("lo").alias("lat0"), F.col("hi").alias("lat1"),
-                                        F.col("g").alias("gy"))
-    lo = _axis_summary(lon_axis).select("grid_id", F.col("lo").alias("lon0"), F.col("hi").alias("lon1"),
-                                        F.col("g").alias("gx"))
-    return la.join(lo, "grid_id")
+    Rows: grid_id, kind ('y' latitude rows, 'x' longitude columns), idx, v (the
+    row's latitude or the column's longitude), v_hi (its largest value, equal
+    to v on a regular grid), and per (grid, kind) the range lo..hi and the
+    largest gap g between neighbouring values, with the search bucket
+    b = floor(v / g). A value nearest to any clamped coordinate lies within one
+    gap, so it sits in one of three neighbouring buckets.
+    """
+    rows = (grid.groupBy("grid_id", F.col("y").alias("idx"))
+            .agg(F.min("lat").alias("v"), F.max("lat").alias("v_hi")).withColumn("kind", F.lit("y")))
+    cols = (grid.groupBy("grid_id", F.col("x").alias("idx"))
+            .agg(F.min("lon").alias("v"), F.max("lon").alias("v_hi")).withColumn("kind", F.lit("x")))
+    ax = rows.unionByName(cols)
+    part = Window.partitionBy("grid_id", "kind")
+    gap = F.lead("v").over(part.orderBy("v")) - F.col("v")
+    ax = ax.select("*", gap.alias("_gap"))
+    g = F.coalesce(F.max("_gap").over(part), F.lit(1.0))
+    ax = ax.select("grid_id", "kind", "idx", "v", "v_hi", F.min("v").over(part).alias("lo"),
+                   F.max("v").over(part).alias("hi"), g.alias("g"))
+    return _materialise(ax.withColumn("b", F.floor(F.col("v") / F.col("g"))))
+
+
+def _boxes(ax: DataFrame) -> DataFrame:
+    """Per grid: its box and its largest row and column gaps."""
+    def pick(kind, c, agg):
+        return agg(F.when(F.col("kind") == kind, F.col(c)))
+    return ax.groupBy("grid_id").agg(
+        pick("y", "lo", F.min).alias("lat0"), pick("y", "hi", F.max).alias("lat1"), pick("y", "g", F.max).alias("gy"),
+        pick("x", "lo", F.min).alias("lon0"), pick("x", "hi", F.max).alias("lon1"), pick("x", "g", F.max).alias("gx"))
 
 
 def _box_buckets(boxes: DataFrame, size: float) -> DataFrame:
-    """(grid_id, bi, bj) for every bucket a grid's grown box overlaps."""
+    """(grid_id, bi, bj) for every bucket a grid's box, grown by half a gap, overlaps."""
     b = boxes.select(
         "grid_id",
         F.floor((F.col("lat0") - F.col("gy") / 2) / size).alias("i0"),
@@ -116,25 +128,39 @@ def _box_buckets(boxes: DataFrame, size: float) -> DataFrame:
             .select("grid_id", "bi", F.explode(F.sequence("j0", "j1")).alias("bj")))
 
 
-def _nearest_regular(points: DataFrame, grid: DataFrame, lat_axis: DataFrame, lon_axis: DataFrame,
-                     key: str, bucket: float) -> DataFrame:
-    boxes = _boxes(lat_axis, lon_axis)
+def _nearest_regular(points: DataFrame, grid: DataFrame, ax: DataFrame, key: str, bucket: float,
+                     few_points: bool) -> DataFrame:
+    boxes = _materialise(_boxes(ax))
+    summary = _materialise(ax.select("grid_id", "kind", "lo", "hi", "g").dropDuplicates(["grid_id", "kind"]))
+    values = ax.select("grid_id", "kind", "b", "idx", "v")
     cells = grid.select("grid_id", "y", "x", "cell_id")
 
     def best_at(pts: DataFrame, size: float) -> DataFrame:
+        # a pair may repeat (a grid in several neighbouring buckets); the minimum below absorbs it
         cand = (_neighbour_keys(pts, key, size).join(_box_buckets(boxes, size), ["bi", "bj"])
-                .select(key, "grid_id", "lat", "lon").distinct())
-        ys = nearest_on_axis(cand, lat_axis, [key], "lat")
-        xs = nearest_on_axis(cand, lon_axis, [key], "lon")
-        pair = (ys.select(key, "grid_id", F.col("idx").alias("y"), F.col("gap").alias("gy"))
-                .join(xs.select(key, "grid_id", F.col("idx").alias("x"), F.col("gap").alias("gx")),
-                      [key, "grid_id"]))
-        d2 = F.col("gy") * F.col("gy") + F.col("gx") * F.col("gx")
-        return (pair.groupBy(key)
-                .agg(F.min(F.struct(d2.alias("d2"), "grid_id", "y", "x")).alias("b"))
+                .select(key, "grid_id", "lat", "lon"))
+        # both coordinates of each (point, grid) pair, searched on their axis in one join
+        q = cand.select(key, "grid_id", F.explode(F.array(
+            F.struct(F.lit("y").alias("kind"), F.col("lat").alias("q")),
+            F.struct(F.lit("x").alias("kind"), F.col("lon").alias("q")))).alias("_q"))
+        q = q.select(key, "grid_id", "_q.kind", "_q.q").join(summary, ["grid_id", "kind"])
+        clamped = F.least(F.greatest(F.col("q"), F.col("lo")), F.col("hi"))
+        q = q.select(key, "grid_id", "kind", "q", F.explode(F.array(
+            *[F.floor(clamped / F.col("g")) + d for d in (-1, 0, 1)])).alias("b"))
+        hits = q.join(values, ["grid_id", "kind", "b"])
+        gap = F.abs(F.col("v") - F.col("q"))
+        near = F.struct(gap.alias("gap"), F.col("idx"))
+        per_grid = hits.groupBy(key, "grid_id").agg(
+            F.min(F.when(F.col("kind") == "y", near)).alias("ny"),
+            F.min(F.when(F.col("kind") == "x", near)).alias("nx"))
+        d2 = F.col("ny.gap") * F.col("ny.gap") + F.col("nx.gap") * F.col("nx.gap")
+        return (per_grid.groupBy(key)
+                .agg(F.min(F.struct(d2.alias("d2"), "grid_id", F.col("ny.idx").alias("y"),
+                                    F.col("nx.idx").alias("x"))).alias("b"))
                 .select(key, "b.grid_id", "b.y", "b.x", "b.d2"))
 
-    won = broadcast_if_small(_escalate(points, key, bucket, best_at))
+    won = _escalate(points, key, bucket, best_at)
+    won = F.broadcast(won) if few_points else won
     return cells.join(won, ["grid_id", "y", "x"]).select(key, "grid_id", "cell_id", "d2")
 
 
@@ -163,12 +189,14 @@ def nearest_cell(points: DataFrame, grid: DataFrame, key: str = "site_id",
     Returns ``key, grid_id, cell_id, d2``.
     """
     pts = points.filter(_has_position()).select(key, "lat", "lon")
-    lat_axis, lon_axis, irregular = _axis_tables(grid)
+    # one row per point at most reaches the final join with the cells: broadcast it when the points are few
+    few = pts.limit(MAX_BROADCAST_ROWS + 1).count() <= MAX_BROADCAST_ROWS
+    ax = _axis_table(grid)
+    irregular = ax.filter(F.col("v") != F.col("v_hi")).select("grid_id").distinct()
     if irregular.isEmpty():
-        return _nearest_regular(pts, grid, lat_axis, lon_axis, key, bucket)
+        return _nearest_regular(pts, grid, ax, key, bucket, few)
     regular = grid.join(irregular, "grid_id", "left_anti")
-    keep = lambda axis: axis.join(irregular, "grid_id", "left_anti")
-    parts = [_nearest_regular(pts, regular, keep(lat_axis), keep(lon_axis), key, bucket),
+    parts = [_nearest_regular(pts, regular, ax.join(irregular, "grid_id", "left_anti"), key, bucket, few),
              _nearest_irregular(pts, grid.join(irregular, "grid_id", "left_semi"), key)]
     both = reduce(lambda a, b: a.unionByName(b), parts)
     return (both.groupBy(key).agg(F.min(F.struct("d2", "grid_id", "cell_id")).alias("b"))
