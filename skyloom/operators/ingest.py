@@ -152,15 +152,22 @@ def resolve_latest(candidates: DataFrame, keep_provenance: bool = False) -> Data
 
 
 def ingest_forecast_store(files: DataFrame, messages: DataFrame, values: DataFrame,
-                          keep_provenance: bool = False, cells: DataFrame | None = None) -> DataFrame:
+                          keep_provenance: bool = False, cells: DataFrame | None = None,
+                          cluster_by: list[str] | None = None) -> DataFrame:
     """The clean field store built from good files; see the module docstring.
 
     ``cells`` (grid_id, cell_id), when given, restricts the store to those
     cells. The restriction is applied to the candidate rows before the
     deduplicating shuffle, which is exact because every store key includes
     (grid_id, cell_id): a site query then shuffles only its sites' cells.
+
+    ``cluster_by`` (a subset of the store key), when given, is the hash
+    partitioning of the dedup shuffle, so a following step grouped by those
+    columns (a whole field, say) needs no shuffle of its own.
     """
     candidates = candidate_rows(files, messages, values)
     if cells is not None:
         candidates = candidates.join(cells.select("grid_id", "cell_id"), ["grid_id", "cell_id"], "left_semi")
+    if cluster_by:
+        candidates = candidates.repartition(*cluster_by)
     return resolve_latest(candidates, keep_provenance)

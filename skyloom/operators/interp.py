@@ -2,18 +2,14 @@
 
 Bilinear weights are computed once per point (four corner cells with weights)
 and joined to the values on (grid_id, cell_id), so one weight table serves every
-run and step. Smoothing groups each field's cells (one grid's worth at most) and
-applies the kernel to the whole plane with numpy: one shuffle of the values,
-exact at the borders.
+run and step. Smoothing co-locates each field's cells with one shuffle and sums the
+kernel's contributions per target inside each task, exact at the borders.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from .staging import broadcast_if_small, materialise
 
@@ -103,38 +99,53 @@ def resample(values: DataFrame, grid: DataFrame, spacing: float, value_keys: lis
     return frame.join(sums, ["grid_id", "i", "j"] + value_keys, "left")
 
 
-def _stencil(keys: list[str], value: str):
-    """The 3 x 3 kernel on one field's plane, borders clamped (edge padding)."""
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        h, w = int(pdf["_h"].iloc[0]), int(pdf["_w"].iloc[0])
-        cells = pdf["cell_id"].to_numpy(np.int64)
-        plane = np.zeros(h * w, dtype=np.float64)
-        plane[cells] = pdf[value].to_numpy(dtype=np.float64, na_value=np.nan)
-        plane = np.nan_to_num(plane, nan=0.0).reshape(h, w)
-        p = np.pad(plane, 1, mode="edge")
-        out = (KERNEL[(0, 0)] * p[1:-1, 1:-1]
-               + KERNEL[(0, 1)] * (p[:-2, 1:-1] + p[2:, 1:-1] + p[1:-1, :-2] + p[1:-1, 2:])
-               + KERNEL[(1, 1)] * (p[:-2, :-2] + p[:-2, 2:] + p[2:, :-2] + p[2:, 2:]))
-        res = pdf[keys + ["grid_id", "cell_id"]].copy()
-        res["smoothed"] = out.ravel()[cells]
-        return res
-    return run
-
-
-def smooth(values: DataFrame, grid: DataFrame, keys: list[str], value: str = "value") -> DataFrame:
+def smooth(values: DataFrame, grid: DataFrame, keys: list[str], value: str = "value",
+           clustered: bool = False) -> DataFrame:
     """3 x 3 kernel smoothing with clamped borders; NULL or absent neighbours count as 0.
 
     ``values`` has keys + grid_id, cell_id, ``value`` (one row per cell of a
-    field, cells in storage order: cell_id = y * width + x). Each field's cells
-    meet in one group -- bounded by its grid's size -- and numpy applies the
-    kernel to the whole plane; the data crosses the network once.
+    field, cells in storage order: cell_id = y * width + x). The rows are
+    hash-partitioned once by field, so each field's cells share a task; each
+    cell then sends its weighted value to the (at most nine) targets whose
+    clamped neighbourhood holds it, and the sums per target are taken inside
+    the task. The data crosses the network once, at its own size, and the
+    result is exact whichever cells are absent. With ``clustered`` the caller
+    guarantees the rows already arrive hash-partitioned by keys + grid_id (a
+    store built with that clustering), and no shuffle is added.
     Returns keys + grid_id, cell_id, smoothed, one row per input row.
     """
     shape = broadcast_if_small(materialise(
-        grid.groupBy("grid_id").agg((F.max("y") + 1).cast("int").alias("_h"), (F.max("x") + 1).cast("int").alias("_w")),
+        grid.groupBy("grid_id").agg((F.max("y")).cast("int").alias("ymax"), (F.max("x")).cast("int").alias("xmax")),
         "grid-extent"))
-    rows = values.select(*keys, "grid_id", "cell_id", F.col(value).cast("double").alias(value)).join(shape, "grid_id")
-    schema = T.StructType([values.schema[k] for k in keys] + [
-        T.StructField("grid_id", T.StringType()), T.StructField("cell_id", T.LongType()),
-        T.StructField("smoothed", T.DoubleType())])
-    return rows.groupBy(*keys, "grid_id").applyInPandas(_stencil(keys, value), schema)
+    width = F.col("xmax") + 1
+    src = (values.select(*keys, "grid_id", "cell_id", F.coalesce(F.col(value).cast("double"), F.lit(0.0)).alias("_v"))
+           .join(shape, "grid_id")
+           .select(*keys, "grid_id", "cell_id", "_v", "ymax", "xmax",
+                   F.floor(F.col("cell_id") / width).cast("int").alias("y"),
+                   (F.col("cell_id") % width).cast("int").alias("x")))
+    if not clustered:
+        src = src.repartition(*keys, "grid_id")
+    offs = F.array(*[F.struct(F.lit(dy).alias("dy"), F.lit(dx).alias("dx"), F.lit(w).alias("w"))
+                     for (dy, dx), w in KERNEL.items()])
+    e = src.withColumn("_o", F.explode(offs))
+    e = e.withColumn("_ty", F.explode(_targets(F.col("y"), F.col("_o.dy"), F.col("ymax"))))
+    e = e.withColumn("_tx", F.explode(_targets(F.col("x"), F.col("_o.dx"), F.col("xmax"))))
+    is_self = ((F.col("_o.dy") == 0) & (F.col("_o.dx") == 0) & (F.col("_ty") == F.col("y"))
+               & (F.col("_tx") == F.col("x")))
+    agg = (e.groupBy(*keys, "grid_id", "_ty", "_tx")
+           .agg(F.sum(F.col("_o.w") * F.col("_v")).alias("smoothed"),
+                F.max(F.when(is_self, F.col("cell_id"))).alias("cell_id")))
+    return agg.filter(F.col("cell_id").isNotNull()).select(*keys, "grid_id", "cell_id", "smoothed")
+
+
+def _targets(s, d, smax):
+    """Target indices t in [0, smax] whose clamped neighbour t + d is the source index s."""
+    interior = s - d
+    lo = F.when(s == 0, F.lit(0)).when(s == smax, smax - d).otherwise(interior)
+    hi = F.when(s == smax, smax).when(s == 0, -d).otherwise(interior)
+    # a one-cell axis: every offset clamps to the only cell
+    lo = F.when(smax == 0, F.lit(0)).otherwise(lo)
+    hi = F.when(smax == 0, F.lit(0)).otherwise(hi)
+    lo = F.greatest(lo, F.lit(0))
+    hi = F.least(hi, smax)
+    return F.when(hi >= lo, F.sequence(lo, hi))

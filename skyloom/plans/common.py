@@ -11,12 +11,12 @@ from ..sources.tables import read_table
 
 
 def store(spark: SparkSession, folder: str, keep_provenance: bool = False,
-          cells: DataFrame | None = None) -> DataFrame:
+          cells: DataFrame | None = None, cluster_by: list[str] | None = None) -> DataFrame:
     """The clean field store built from the landed tables of ``folder``, optionally only at ``cells``."""
     return ingest_forecast_store(read_table(spark, folder, "forecast_files"),
                                  read_table(spark, folder, "grib_messages"),
                                  read_table(spark, folder, "field_values"),
-                                 keep_provenance=keep_provenance, cells=cells)
+                                 keep_provenance=keep_provenance, cells=cells, cluster_by=cluster_by)
 
 
 def site_store(spark: SparkSession, folder: str, cells: DataFrame) -> DataFrame:

@@ -92,9 +92,10 @@ def resample_lattice(spark: SparkSession, folder: str, variable: str = "tp", lev
 
 def smooth_field(spark: SparkSession, folder: str) -> DataFrame:
     """Every field smoothed by the 3 x 3 kernel with clamped borders."""
-    s = store(spark, folder)
     keys = [k for k in FIELD if k != "grid_id"]
-    return I.smooth(s, _t(spark, folder, "grid_cells"), keys).select(*keys, "grid_id", "cell_id", "smoothed")
+    s = store(spark, folder, cluster_by=keys + ["grid_id"])
+    return (I.smooth(s, _t(spark, folder, "grid_cells"), keys, clustered=True)
+            .select(*keys, "grid_id", "cell_id", "smoothed"))
 
 
 def _available_times(s: DataFrame) -> DataFrame:
