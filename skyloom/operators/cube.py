@@ -33,12 +33,15 @@ def frame_range(store: DataFrame) -> DataFrame:
 
 
 def quantize_values(store: DataFrame) -> DataFrame:
-    """8-bit level of each cell within its field's range (NULL as 0), truncated in float32."""
-    r = frame_range(store)
-    return (store.join(r, FIELD)
-            .select(*FIELD, "cell_id",
-                    physics.quantize(F.coalesce(F.col("value"), F.lit(0.0).cast("float")), "lo", "hi")
-                    .alias("pixel"), "lo", "hi", "value"))
+    """8-bit level of each cell within its field's range (NULL as 0), truncated in float32.
+
+    The range is a window over the field, so the cells are read once and
+    not joined back to their own aggregate.
+    """
+    v = F.coalesce(F.col("value"), F.lit(0.0).cast("float"))
+    field = Window.partitionBy(*FIELD)
+    ranged = store.select(*FIELD, "cell_id", "value", F.min(v).over(field).alias("lo"), F.max(v).over(field).alias("hi"))
+    return ranged.select(*FIELD, "cell_id", physics.quantize(v, "lo", "hi").alias("pixel"), "lo", "hi", "value")
 
 
 def dequantize_values(quantized: DataFrame) -> DataFrame:
@@ -100,6 +103,10 @@ def level_presence(store: DataFrame, variables=("u", "v"), level_type: str = "he
     return out.withColumn("present", F.col("has_u") & F.col("has_v"))
 
 
+# u and v of one pair share every key column but the variable
+PAIR_KEY = ["run_time", "bundle", "level_type", "level", "step_type", "step_hours", "grid_id", "cell_id"]
+
+
 def wind_pairs(store: DataFrame) -> DataFrame:
     """u and v rows paired on everything but the variable; u10/v10 reported at level 10.
 
@@ -107,7 +114,7 @@ def wind_pairs(store: DataFrame) -> DataFrame:
     value; ``bool_or`` tells a missing component from a NULL value, and the
     whole pairing is one hash aggregate with a map-side partial step.
     """
-    keys = ["run_time", "bundle", "level_type", "level", "step_type", "step_hours", "grid_id", "cell_id"]
+    keys = PAIR_KEY
     comps = store.filter(F.col("variable").isin(*WIND_PAIRS.keys(), *WIND_PAIRS.values()))
     is_u = F.col("variable").isin(*WIND_PAIRS.keys())
     pair = F.when(F.col("variable").isin("u", "v"), F.lit("uv")).otherwise(F.lit("uv10"))

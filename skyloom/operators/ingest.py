@@ -162,12 +162,15 @@ def ingest_forecast_store(files: DataFrame, messages: DataFrame, values: DataFra
     (grid_id, cell_id): a site query then shuffles only its sites' cells.
 
     ``cluster_by`` (a subset of the store key), when given, is the hash
-    partitioning of the dedup shuffle, so a following step grouped by those
-    columns (a whole field, say) needs no shuffle of its own.
+    partitioning of the dedup shuffle, so a following aggregate or window
+    grouped by those columns (a whole field, say) needs no shuffle of its own.
+    ``level`` is left out of it: Spark groups doubles on a normalised form
+    (-0.0 as 0.0), which a hash of the raw column would not match, and a field
+    across its few levels is still one grid's worth of cells per level.
     """
     candidates = candidate_rows(files, messages, values)
     if cells is not None:
         candidates = candidates.join(cells.select("grid_id", "cell_id"), ["grid_id", "cell_id"], "left_semi")
     if cluster_by:
-        candidates = candidates.repartition(*cluster_by)
+        candidates = candidates.repartition(*[c for c in cluster_by if c != "level"])
     return resolve_latest(candidates, keep_provenance)

@@ -19,22 +19,22 @@ DEFAULT_BASE = "2026-03-14 00:00:00"
 
 def frame_range(spark: SparkSession, folder: str) -> DataFrame:
     """Minimum and maximum of each field, NULL counted as 0."""
-    return K.frame_range(store(spark, folder))
+    return K.frame_range(store(spark, folder, cluster_by=FIELD))
 
 
 def quantize_values(spark: SparkSession, folder: str) -> DataFrame:
     """8-bit level of each cell within its field's range."""
-    return K.quantize_values(store(spark, folder)).select(*FIELD, "cell_id", "pixel")
+    return K.quantize_values(store(spark, folder, cluster_by=FIELD)).select(*FIELD, "cell_id", "pixel")
 
 
 def dequantize_values(spark: SparkSession, folder: str) -> DataFrame:
     """Cells decoded back from their 8-bit levels."""
-    return K.dequantize_values(K.quantize_values(store(spark, folder)))
+    return K.dequantize_values(K.quantize_values(store(spark, folder, cluster_by=FIELD)))
 
 
 def wind_speed(spark: SparkSession, folder: str) -> DataFrame:
     """Wind speed of each paired u and v cell."""
-    return K.wind_speed(store(spark, folder))
+    return K.wind_speed(store(spark, folder, cluster_by=K.PAIR_KEY))
 
 
 def kelvin_to_celsius(spark: SparkSession, folder: str) -> DataFrame:
@@ -44,7 +44,7 @@ def kelvin_to_celsius(spark: SparkSession, folder: str) -> DataFrame:
 
 def wind_displacement(spark: SparkSession, folder: str, dt: float = 3600.0) -> DataFrame:
     """Hourly displacement in degrees carried by the 10 m wind at each cell."""
-    return K.wind_displacement(store(spark, folder), read_table(spark, folder, "grid_cells"), dt)
+    return K.wind_displacement(store(spark, folder, cluster_by=K.PAIR_KEY), read_table(spark, folder, "grid_cells"), dt)
 
 
 def precip_class(spark: SparkSession, folder: str) -> DataFrame:

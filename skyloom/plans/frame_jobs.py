@@ -41,7 +41,8 @@ def build_scalar_frames(spark: SparkSession, folder: str, variable: str = "tp")
     grid = read_table(spark, folder, "grid_cells")
     positions = FR.frame_positions(read_table(spark, folder, "forecast_files"),
                                    read_table(spark, folder, "grib_messages"))
-    values = _single_level(store(spark, folder), variable).select(*FR.FRAME_KEY, "cell_id", "value")
+    values = _single_level(store(spark, folder, cluster_by=FR.FRAME_KEY), variable).select(
+        *FR.FRAME_KEY, "cell_id", "value")
     frames = (FR.scalar_frames(values, grid, positions)
               .withColumn("file", FR.frame_file_name(F.col("variable"), "pgm")))
     frames.write.mode("overwrite").parquet(f"{out}/frames")
@@ -81,7 +82,7 @@ def read_frames(spark: SparkSession, folder: str, variable: str = "tp") -> DataF
 def build_wind_frames(spark: SparkSession, folder: str) -> tuple[DataFrame, str]:
     out = scratch_dir(spark, "frames-wind")
     grid = read_table(spark, folder, "grid_cells")
-    frames = (FR.wind_frames(store(spark, folder), grid)
+    frames = (FR.wind_frames(store(spark, folder, cluster_by=FR.WIND_KEY), grid)
               .withColumn("file", FR.frame_file_name("wind", "ppm")))
     frames.write.mode("overwrite").parquet(f"{out}/frames")
     table = spark.read.parquet(f"{out}/frames")
