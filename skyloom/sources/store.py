@@ -46,14 +46,15 @@ TEXT_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
 def write_store(rows: DataFrame, path: str) -> None:
     """Write store rows partitioned by run, bundle and variable, replacing only the partitions written.
 
-    Rows are spread over tasks by partition and step, so one large variable is
-    split across many tasks and each step lands in one file of its folder;
-    inside a file rows run by grid and cell for good compression and row-group
+    Rows are spread over tasks by partition, step and grid, so a task holds at
+    most whole field planes (one grid's cells per level) however many tiles a
+    variable has, and a large variable is written by many tasks; inside a
+    file rows run by grid and cell for good compression and row-group
     statistics.
     """
     cols = STORE_COLUMNS + [c for c in PROVENANCE if c in rows.columns]
     (rows.select(*cols)
-     .repartition(*PARTITION_COLUMNS, "step_hours")
+     .repartition(*PARTITION_COLUMNS, "step_hours", "grid_id")
      .sortWithinPartitions(*PARTITION_COLUMNS, "step_hours", "grid_id", "cell_id")
      .write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
