@@ -10,6 +10,7 @@ from ..functions.timefn import valid_time
 from ..operators import interp as I
 from ..operators import nearest as N
 from ..operators.cube import FIELD
+from ..operators.staging import materialise
 from ..sources.tables import read_table
 from .common import STORE_CTES_SQL, store, with_ctes
 
@@ -109,10 +110,13 @@ def nearest_step(spark: SparkSession, folder: str) -> DataFrame:
 
 def probe_forecast_lookup(spark: SparkSession, folder: str, tol: float = DEFAULT_TOL) -> DataFrame:
     """Wind and precipitation for each map probe at the nearest hour of the latest run."""
-    # the latest run, kept as a one-row table so the whole job stays one lazy plan
-    s_all = store(spark, folder)
-    s = s_all.join(s_all.agg(F.max("run_time").alias("run_time")), "run_time", "left_semi")
-    times = _available_times(s)
+    # Two small staged tables feed every branch: the run's steps and its wind and rain rows.
+    steps = materialise(store(spark, folder).select("run_time", "step_hours").distinct(), "probe-steps")
+    latest = steps.agg(F.max("run_time").alias("run_time"))
+    times = _available_times(steps.join(latest, "run_time", "left_semi"))
+    wanted = F.col("variable").isin("u10", "v10") | (
+        (F.col("variable") == "tp") & (F.col("level_type") == "surface") & (F.col("level") == 0.0))
+    s = materialise(store(spark, folder).filter(wanted).join(latest, "run_time", "left_semi"), "probe-fields")
     probes = _t(spark, folder, "map_probes").filter(F.col("grid_id").isNotNull())
     grid = _t(spark, folder, "grid_cells")
     snap = N.nearest_time(probes, times).select(
