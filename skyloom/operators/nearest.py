@@ -88,34 +88,37 @@ def _axis_table(grid: DataFrame) -> DataFrame:
 
     Rows: grid_id, kind ('y' latitude rows, 'x' longitude columns), idx, v (the
     row's latitude or the column's longitude), v_hi (its largest value, equal
-    to v on a regular grid), and per (grid, kind) the range lo..hi and the
-    largest gap g between neighbouring values, with the search bucket
-    b = floor(v / g). A value nearest to any clamped coordinate lies within one
-    gap, so it sits in one of three neighbouring buckets.
+    to v on a regular grid); per (grid, kind) the range lo..hi and the largest
+    gap g between neighbouring values, with the search bucket b = floor(v / g)
+    (a value nearest to any clamped coordinate lies within one gap, so in one
+    of three neighbouring buckets); per grid its box (lat0, lat1, lon0, lon1)
+    and gaps (gy, gx); and ``head`` marking one row per (grid, kind).
+
+    Each cell gives its row and its column in one pass (partial aggregation
+    before the shuffle); all windows share one partitioning by grid.
     """
-    rows = (grid.groupBy("grid_id", F.col("y").alias("idx"))
-            .agg(F.min("lat").alias("v"), F.max("lat").alias("v_hi")).withColumn("kind", F.lit("y")))
-    cols = (grid.groupBy("grid_id", F.col("x").alias("idx"))
-            .agg(F.min("lon").alias("v"), F.max("lon").alias("v_hi")).withColumn("kind", F.lit("x")))
-    ax = rows.unionByName(cols)
-    part = Window.partitionBy("grid_id", "kind")
-    gap = F.lead("v").over(part.orderBy("v")) - F.col("v")
-    ax = ax.select("*", gap.alias("_gap"))
-    g = F.coalesce(F.max("_gap").over(part), F.lit(1.0))
-    ax = ax.select("grid_id", "kind", "idx", "v", "v_hi", F.min("v").over(part).alias("lo"),
-                   F.max("v").over(part).alias("hi"), g.alias("g"))
+    pairs = grid.select("grid_id", F.explode(F.array(
+        F.struct(F.lit("y").alias("kind"), F.col("y").alias("idx"), F.col("lat").alias("v")),
+        F.struct(F.lit("x").alias("kind"), F.col("x").alias("idx"), F.col("lon").alias("v")))).alias("p"))
+    ax = (pairs.select("grid_id", "p.kind", "p.idx", "p.v")
+          .groupBy("grid_id", "kind", "idx").agg(F.min("v").alias("v"), F.max("v").alias("v_hi")))
+    by_kind = Window.partitionBy("grid_id", "kind")
+    gap = F.lead("v").over(by_kind.orderBy("v")) - F.col("v")
+    ax = ax.select("*", gap.alias("_gap"),
+                   (F.row_number().over(by_kind.orderBy("idx")) == 1).alias("head"))
+    ax = ax.select("grid_id", "kind", "idx", "v", "v_hi", "head",
+                   F.min("v").over(by_kind).alias("lo"), F.max("v").over(by_kind).alias("hi"),
+                   F.coalesce(F.max("_gap").over(by_kind), F.lit(1.0)).alias("g"))
+    by_grid = Window.partitionBy("grid_id")
+
+    def of(kind, c, agg):
+        return agg(F.when(F.col("kind") == kind, F.col(c))).over(by_grid)
+    ax = ax.select("*", of("y", "lo", F.min).alias("lat0"), of("y", "hi", F.max).alias("lat1"),
+                   of("y", "g", F.max).alias("gy"), of("x", "lo", F.min).alias("lon0"),
+                   of("x", "hi", F.max).alias("lon1"), of("x", "g", F.max).alias("gx"))
     return _materialise(ax.withColumn("b", F.floor(F.col("v") / F.col("g"))))
 
 
-def _boxes(ax: DataFrame) -> DataFrame:
-    """Per grid: its box and its largest row and column gaps."""
-    def pick(kind, c, agg):
-        return agg(F.when(F.col("kind") == kind, F.col(c)))
-    return ax.groupBy("grid_id").agg(
-        pick("y", "lo", F.min).alias("lat0"), pick("y", "hi", F.max).alias("lat1"), pick("y", "g", F.max).alias("gy"),
-        pick("x", "lo", F.min).alias("lon0"), pick("x", "hi", F.max).alias("lon1"), pick("x", "g", F.max).alias("gx"))
-
-
 def _box_buckets(boxes: DataFrame, size: float) -> DataFrame:
     """(grid_id, bi, bj) for every bucket a grid's box, grown by half a gap, overlaps."""
     b = boxes.select(
@@ -130,8 +133,9 @@ def _box_buckets(boxes: DataFrame, size: float) -> DataFrame:
 
 def _nearest_regular(points: DataFrame, grid: DataFrame, ax: DataFrame, key: str, bucket: float,
                      few_points: bool) -> DataFrame:
-    boxes = _materialise(_boxes(ax))
-    summary = _materialise(ax.select("grid_id", "kind", "lo", "hi", "g").dropDuplicates(["grid_id", "kind"]))
+    heads = ax.filter(F.col("head"))
+    boxes = heads.filter(F.col("kind") == "y").select("grid_id", "lat0", "lat1", "gy", "lon0", "lon1", "gx")
+    summary = heads.select("grid_id", "kind", "lo", "hi", "g")
     values = ax.select("grid_id", "kind", "b", "idx", "v")
     cells = grid.select("grid_id", "y", "x", "cell_id")
 
