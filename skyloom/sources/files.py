@@ -57,15 +57,20 @@ def write_named_files(df: DataFrame, folder: str, name_col: str, content_col: st
     return int(out.agg(F.sum("written")).first()[0] or 0)
 
 
-def list_landing(spark, folder: str, glob: str = "*"):
+def list_landing(spark, folder: str, glob: str = "*", plain_local_paths: bool = True):
     """Files under ``folder`` (recursively) as listing rows: path, modification_time, length.
 
     The ``binaryFile`` source lists files in parallel; selecting no ``content``
     column means no file is opened. The rows have the layout of the
-    ``forecast_files`` table, so catalog, footprint and ingest jobs take them as they are.
+    ``forecast_files`` table, so catalog, footprint and ingest jobs take them as
+    they are. Local files come back as ``file:`` URIs; with
+    ``plain_local_paths`` they are given as plain absolute paths.
     """
+    path = F.col("path")
+    if plain_local_paths:
+        path = F.regexp_replace(path, r"^file:(//)?", "")
     return (spark.read.format("binaryFile")
             .option("pathGlobFilter", glob).option("recursiveFileLookup", "true")
             .load(folder)
-            .select("path", F.col("modificationTime").cast("timestamp_ntz").alias("modification_time"),
+            .select(path.alias("path"), F.col("modificationTime").cast("timestamp_ntz").alias("modification_time"),
                     "length"))

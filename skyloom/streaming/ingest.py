@@ -44,12 +44,29 @@ HANDLED_SCHEMA = T.StructType([
 ])
 
 
-def landing_stream(spark: SparkSession, folder: str, glob: str = "*.grib2") -> DataFrame:
-    """Listing rows of files landing under ``folder`` (recursively), without reading their contents."""
-    return (spark.readStream.format("binaryFile")
+# The binaryFile source's columns; a stream must be given them up front.
+BINARY_FILE_SCHEMA = T.StructType([
+    T.StructField("path", T.StringType()),
+    T.StructField("modificationTime", T.TimestampType()),
+    T.StructField("length", T.LongType()),
+    T.StructField("content", T.BinaryType()),
+])
+
+
+def landing_stream(spark: SparkSession, folder: str, glob: str = "*.grib2", plain_local_paths: bool = True) -> DataFrame:
+    """Listing rows of files landing under ``folder`` (recursively), without reading their contents.
+
+    The source reports local files as ``file:`` URIs; with ``plain_local_paths``
+    they are given as plain absolute paths, the form a message index written by
+    local tools uses, so listing and index join on the path.
+    """
+    path = F.col("path")
+    if plain_local_paths:
+        path = F.regexp_replace(path, r"^file:(//)?", "")
+    return (spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
             .option("pathGlobFilter", glob).option("recursiveFileLookup", "true")
             .load(folder)
-            .select("path", F.col("modificationTime").cast("timestamp_ntz").alias("modification_time"),
+            .select(path.alias("path"), F.col("modificationTime").cast("timestamp_ntz").alias("modification_time"),
                     "length"))
 
 

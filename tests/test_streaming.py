@@ -56,3 +56,49 @@ def test_restart_and_replay(spark, tables):
     assert handled.groupBy("path").count().filter("count > 1").count() == 0
     q = {r["path"]: r["reason"] for r in ingest.quarantine(spark).collect()}
     assert all(reason in ("truncated", "no_messages") for reason in q.values())
+
+
+def test_landing_folder_stream(spark):
+    """Files landing in a folder are ingested from a binaryFile stream, each once; a truncated one is held back."""
+    import datetime as dt
+
+    from skyloom.session import scratch_dir
+    from skyloom.sources.files import write_named_files
+    from skyloom.streaming.ingest import landing_stream
+
+    run = scratch_dir(spark, "test-landing-stream")
+    landing, checkpoint = f"{run}/landing", f"{run}/checkpoint"
+    names = ["hrmf.20260314.t00z.03km.core-v2.tile0000.f001m00.grib2",
+             "hrmf.20260314.t00z.03km.core-v2.tile0000.f002m00.grib2"]
+    # index and decoded cells of the two files, made up for the test; the second file is shorter
+    # than its index says (truncated on landing), so it must be held back
+    messages = spark.createDataFrame(
+        [(1, f"{landing}/{names[0]}", 1, 0, 8, "tp", "Total precipitation", "kg m-2", 0, 1, 8,
+          "surface", 0.0, "accum", "0-1", "g", {}),
+         (2, f"{landing}/{names[1]}", 1, 0, 64, "tp", "Total precipitation", "kg m-2", 0, 1, 8,
+          "surface", 0.0, "accum", "0-2", "g", {})],
+        read_table(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"), "grib_messages").schema)
+    t0 = dt.datetime(2026, 3, 14, 0, 0)
+    values = spark.createDataFrame(
+        [(1, t0, 1, "tp", "surface", 0.0, "g", c, float(c)) for c in range(3)]
+        + [(2, t0, 2, "tp", "surface", 0.0, "g", c, 9.0) for c in range(3)],
+        "message_id long, run_time timestamp_ntz, step_hours int, short_name string, type_of_level string, "
+        "level double, grid_id string, cell_id long, value float")
+    ingest = IncrementalIngest(f"{run}/tables", messages, values)
+
+    def land(name):
+        write_named_files(spark.createDataFrame([(name, b"G" * 16)], "name string, b binary"), landing, "name", "b")
+
+    land(names[0])
+    write_named_files(spark.createDataFrame([("notes.txt", b"x")], "name string, b binary"), landing, "name", "b")
+    ingest.start(landing_stream(spark, landing), checkpoint).awaitTermination()
+    land(names[1])
+    ingest.start(landing_stream(spark, landing), checkpoint).awaitTermination()
+    ingest.start(landing_stream(spark, landing), checkpoint).awaitTermination()   # nothing new
+
+    got = sorted((r["cell_id"], r["value"]) for r in ingest.store(spark).collect())
+    assert got == [(0, 0.0), (1, 1.0), (2, 2.0)]
+    handled = spark.read.parquet(ingest.handled_path)
+    assert sorted(r["path"].rsplit("/", 1)[1] for r in handled.collect()) == names
+    q = {r["path"].rsplit("/", 1)[1]: r["reason"] for r in ingest.quarantine(spark).collect()}
+    assert q == {names[1]: "truncated"}
