@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ..functions.physics import distance_km, kelvin_to_celsius, wind_speed
 from ..functions.timefn import valid_time
+from .staging import broadcast_if_small, materialise
 
 WIND_BUNDLE = "core-v2"
 WIND_LEVEL_TYPE = "heightAboveGround"
@@ -204,3 +205,37 @@ def site_daily_summary(store: DataFrame, site_cells: DataFrame) -> DataFrame:
         F.sum("precip").alias("precip_mm"),
         F.max("wind").alias("wind_max"),
         F.count(F.lit(1)).alias("steps"))
+
+
+def site_grid_coverage(sites: DataFrame, grid: DataFrame, site_cells: DataFrame,
+                       bucket: float = 1.0) -> DataFrame:
+    """Per located site: the grids whose box contains it, and whether its nearest cell is an edge cell.
+
+    A site outside every grid still gets a nearest cell, on the edge of some
+    grid; this report makes such snaps visible. Containment is found through
+    a bucket index of grid boxes (each grid registered in the buckets its box
+    overlaps, each site looking in its own bucket), never by pairing every
+    site with every grid.
+    """
+    from .nearest import _box_buckets
+
+    boxes = grid.groupBy("grid_id").agg(
+        F.min("lat").alias("lat0"), F.max("lat").alias("lat1"), F.min("lon").alias("lon0"),
+        F.max("lon").alias("lon1"), F.max("y").alias("ymax"), F.max("x").alias("xmax"))
+    boxes = broadcast_if_small(materialise(boxes, "grid-boxes"))
+    located = sites.filter(F.col("lat").isNotNull() & F.col("lon").isNotNull()
+                           & ~F.isnan("lat") & ~F.isnan("lon"))
+    keyed = located.select("site_id", "lat", "lon", F.floor(F.col("lat") / bucket).alias("bi"),
+                           F.floor(F.col("lon") / bucket).alias("bj"))
+    index = _box_buckets(boxes.withColumn("gy", F.lit(0.0)).withColumn("gx", F.lit(0.0)), bucket)
+    inside = (keyed.join(index, ["bi", "bj"]).join(boxes, "grid_id")
+              .filter(F.col("lat").between(F.col("lat0"), F.col("lat1"))
+                      & F.col("lon").between(F.col("lon0"), F.col("lon1")))
+              .groupBy("site_id").agg(F.sort_array(F.collect_set("grid_id")).alias("grids")))
+    cells = site_cells.join(grid.select("grid_id", "cell_id", "y", "x"), ["grid_id", "cell_id"])
+    edge = ((F.col("y") == 0) | (F.col("y") == F.col("ymax")) | (F.col("x") == 0) | (F.col("x") == F.col("xmax")))
+    return (cells.join(boxes.select("grid_id", "ymax", "xmax"), "grid_id")
+            .join(inside, "site_id", "left")
+            .select("site_id", F.coalesce("grids", F.array().cast("array<string>")).alias("grids"),
+                    "grid_id", "cell_id", edge.alias("on_edge"), F.col("grids").isNull().alias("outside"),
+                    distance_km("d2").alias("distance_km")))

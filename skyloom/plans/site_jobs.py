@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ..functions.physics import distance_km
 from ..operators import points as P
+from ..sources.tables import read_table
 from .common import SITE_CELLS_CTES_SQL, STORE_CTES_SQL, site_cells, site_store, store, with_ctes
 
 
@@ -53,6 +54,12 @@ def level_difference(spark: SparkSession, folder: str) -> DataFrame:
     return P.level_difference(site_wind_profile(spark, folder))
 
 
+def site_grid_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Which grids contain each site, and whether its nearest cell lies on a grid edge."""
+    return P.site_grid_coverage(read_table(spark, folder, "sites"), read_table(spark, folder, "grid_cells"),
+                                site_cells(spark, folder))
+
+
 def extract_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Rows, bundles, variables, time range and steps of each site's extract."""
     return P.extract_summary(site_point_extract(spark, folder))
@@ -163,3 +170,17 @@ SELECT site_id, run_time, step_hours, CAST(position AS INTEGER) AS position,
        CASE WHEN position <= 5 THEN 'head' ELSE 'tail' END AS "end", t2m_k
 FROM t WHERE position <= 5 OR position > n - 5
 """)
+
+
+SITE_GRID_COVERAGE_SQL = with_ctes(SITE_CELLS_CTES_SQL, body="""
+, boxes AS (SELECT grid_id, min(lat) AS lat0, max(lat) AS lat1, min(lon) AS lon0, max(lon) AS lon1,
+                   max(y) AS ymax, max(x) AS xmax FROM grid_cells GROUP BY grid_id),
+inside AS (SELECT s.site_id, list_sort(list(DISTINCT b.grid_id)) AS grids
+           FROM sites s JOIN boxes b ON s.lat BETWEEN b.lat0 AND b.lat1 AND s.lon BETWEEN b.lon0 AND b.lon1
+           GROUP BY s.site_id)
+SELECT sc.site_id, coalesce(i.grids, []::VARCHAR[]) AS grids, sc.grid_id, sc.cell_id,
+       (g.y = 0 OR g.y = b.ymax OR g.x = 0 OR g.x = b.xmax) AS on_edge, i.grids IS NULL AS outside,
+       sqrt(sc.d2) * 111 AS distance_km
+FROM site_cells sc JOIN grid_cells g ON g.grid_id = sc.grid_id AND g.cell_id = sc.cell_id
+JOIN boxes b ON b.grid_id = sc.grid_id LEFT JOIN inside i ON i.site_id = sc.site_id
+""")
