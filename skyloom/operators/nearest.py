@@ -260,6 +260,7 @@ def nearest_by_axis(points: DataFrame, grid: DataFrame, key: str = "site_id",
     if per_point_grid:
         pts = pts.filter(F.col("grid_id").isNotNull()).select(key, "grid_id", "lat", "lon")
     else:
+        # the answer has one row per point and grid, so every pairing is part of the result
         grids = grid.select("grid_id").distinct()
         pts = pts.select(key, "lat", "lon").crossJoin(grids)
     lat_axis, lon_axis = _axes(grid)
@@ -307,6 +308,7 @@ def nearest_time(requests: DataFrame, available: DataFrame, key: str = "probe_id
     """
     runs = available.groupBy("run_time").agg(F.array_sort(F.collect_set("valid_time")).alias("_vts"))
     req = requests.select(key, at)
+    # the answer has one row per request and run, so every pairing is part of the result
     j = req.crossJoin(runs)
     gap = lambda t: F.abs(F.timestamp_diff("MICROSECOND", t, F.col(at)))
     best = F.array_min(F.transform("_vts", lambda t: F.struct(gap(t).alias("g"), t.alias("t"))))
