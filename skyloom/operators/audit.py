@@ -74,3 +74,28 @@ def null_audit(df: DataFrame) -> DataFrame:
                                      for f in df.schema.fields])).alias("c"))
     return stacked.select(F.col("c.column_name").alias("column_name"), F.col("_rows").alias("rows"),
                           F.col("c.missing").alias("missing"), (F.col("c.missing") > 0).alias("any_missing"))
+
+
+COVERAGE_KEY = ["run_time", "bundle", "variable", "level_type", "level", "step_type", "grid_id"]
+
+
+def store_coverage(store: DataFrame, grid: DataFrame) -> DataFrame:
+    """Per run, grid and field (all steps): how much of the grid the store holds.
+
+    steps = distinct forecast steps held, first_step and last_step their range,
+    rows = store rows, grid_cells = the grid's cell count, missing_cells =
+    steps x grid_cells - rows (cells absent from the steps that are there), and
+    null_values = rows whose value is missing. Counted in two aggregates: per
+    step first (map-side partial counts), then per field, so no step list is
+    ever gathered.
+    """
+    per_step = store.groupBy(*COVERAGE_KEY, "step_hours").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("value").isNull()).alias("nulls"))
+    per_field = per_step.groupBy(*COVERAGE_KEY).agg(
+        F.count(F.lit(1)).alias("steps"), F.min("step_hours").alias("first_step"),
+        F.max("step_hours").alias("last_step"), F.sum("n").alias("rows"), F.sum("nulls").alias("null_values"))
+    sizes = grid.groupBy("grid_id").agg(F.count(F.lit(1)).alias("grid_cells"))
+    return (per_field.join(sizes, "grid_id", "left")
+            .select(*COVERAGE_KEY, "steps", "first_step", "last_step", "rows", "grid_cells",
+                    (F.col("steps") * F.col("grid_cells") - F.col("rows")).alias("missing_cells"),
+                    "null_values"))
