@@ -57,3 +57,27 @@ def test_store_coverage_counts_missing_cells_and_values(spark):
     assert (tp["steps"], tp["first_step"], tp["last_step"], tp["rows"]) == (2, 1, 2, 6)
     assert (tp["grid_cells"], tp["missing_cells"], tp["null_values"]) == (4, 2, 1)
     assert (got["t2m"]["missing_cells"], got["t2m"]["null_values"]) == (3, 0)
+
+
+def test_site_daily_summary_splits_days_and_sums_increments(spark):
+    run = dt.datetime(2026, 3, 14, 12, 0)
+
+    def row(variable, step, value, level_type="surface", level=0.0, cell=0):
+        return (run, "core-v2", variable, level_type, level, "instant", step, "g", cell, value)
+
+    rows = []
+    for step, t, tp, u, v in [(10, 290.0, 1.0, 3.0, 4.0), (11, 288.0, 1.5, 0.0, 1.0),
+                              (12, 285.0, 4.0, 6.0, 8.0), (13, 286.0, 4.5, 1.0, 0.0)]:
+        rows += [row("t2m", step, t, "heightAboveGround", 2.0), row("tp", step, tp),
+                 row("u10", step, u, "heightAboveGround", 10.0), row("v10", step, v, "heightAboveGround", 10.0)]
+    rows.append(row("t2m", 10, 999.0, "heightAboveGround", 2.0, cell=1))   # another cell: not the site's
+    store = spark.createDataFrame(rows, STORE_SCHEMA)
+    cells = spark.createDataFrame([(7, "g", 0, 0.0)], "site_id long, grid_id string, cell_id long, d2 double")
+    got = {str(r["day"]): r for r in P.site_daily_summary(store, cells).collect()}
+    # steps 10 and 11 are valid on the 14th (22:00, 23:00), steps 12 and 13 on the 15th
+    first, second = got["2026-03-14"], got["2026-03-15"]
+    assert (first["steps"], second["steps"]) == (2, 2)
+    assert first["t2m_min_c"] == pytest.approx(288.0 - 273.15) and first["t2m_max_c"] == pytest.approx(290.0 - 273.15)
+    assert first["precip_mm"] == pytest.approx(1.0 + 0.5)     # the first step's accumulation, then the increment
+    assert second["precip_mm"] == pytest.approx(2.5 + 0.5)
+    assert first["wind_max"] == pytest.approx(5.0) and second["wind_max"] == pytest.approx(10.0)
