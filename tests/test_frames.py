@@ -111,3 +111,25 @@ def test_list_landing_reads_names_and_sizes_only(spark):
     cat = file_catalog(listing).collect()
     assert len(cat) == 1 and cat[0]["bundle"] == "core-v2" and cat[0]["hour"] == 1 and cat[0]["length"] == 3
     assert storage_footprint(listing).first()["files"] == 3
+
+
+def test_wind_export_writes_images_and_manifests(spark):
+    import json
+    import os
+
+    from skyloom.plans.frame_jobs import build_wind_frames
+
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    table, out = build_wind_frames(spark, folder)
+    frames = table.collect()
+    images = {r["path"].rsplit("/", 1)[1]: r["content"] for r in spark.read.format("binaryFile").load(f"{out}/images").collect()}
+    assert sorted(images) == sorted(r["file"] for r in frames)
+    f = frames[0]
+    assert images[f["file"]] == b"P6\n%d %d\n255\n" % (f["width"], f["height"]) + bytes(f["pixels"])
+    docs = [json.loads(r["value"]) for r in spark.read.text(f"{out}/manifests").collect()]
+    assert len(docs) == table.select("run_time", "grid_id").distinct().count()
+    for d in docs:
+        idx = [e["index"] for e in d["frames"]]
+        assert idx == list(range(len(idx)))            # wind frames are numbered without gaps
+        assert all({"file", "u_min", "u_max", "v_min", "v_max", "hour"} <= set(e) for e in d["frames"])
+        assert d["grid"]["lats"] == sorted(d["grid"]["lats"], reverse=True)
