@@ -39,13 +39,13 @@ def test_counts_match_a_plain_count(spark):
 
 def test_junk_goes_and_clean_text_stays(spark):
     rng = random.Random(7)
-    vocabulary = ["w%d" % i for i in range(300)]
-    clean = [" ".join(rng.choices(vocabulary, k=80)) for _ in range(200)]
-    junk = [" ".join(w + "%%%" for w in rng.choices(vocabulary, k=80)) for _ in range(40)]
+    vocabulary = ["w%d" % i for i in range(40)]
+    clean = [" ".join(rng.choices(vocabulary, k=80)) for _ in range(400)]
+    junk = [" ".join(w + "%%%" for w in rng.choices(vocabulary, k=80)) for _ in range(100)]
     docs = frame(spark, clean + junk)
-    labelled = docs.where("doc_id < 100").select("doc_id")
+    labelled = docs.where("doc_id < 200").select("doc_id")
     weights = quality.fit_ratio(docs, labelled)
-    assert {r.doc_id for r in quality.keep_good(docs, weights).collect()} == set(range(200))
+    assert {r.doc_id for r in quality.keep_good(docs, weights).collect()} == set(range(400))
     assert quality.keep_good(docs, weights).columns == docs.columns
     np.testing.assert_array_equal(weights, quality.fit_ratio(docs.repartition(7), labelled))
 
