@@ -6,7 +6,7 @@ and a document that holds any of them is a candidate. Items are partitioned by
 size: a class takes so many shingles that a document with the asked share of the
 item must hold one of them; large items need no more than ``most_probes``, with a
 chance of under one in a million to miss. Candidates are confirmed on all
-shingles of the item. The documents are read once and never shuffled.
+shingles of the item. Documents are not shuffled unless very many are candidates.
 """
 
 from __future__ import annotations
@@ -58,7 +58,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, params: Containment = Co
 
     Letter case does not count. An item with fewer words than a shingle must
     occur as a whole; one without words, or a null text, is never found. Repeated
-    rows give one result. A benchmark too large for one pass is searched in parts.
+    rows give one result, and a row without ``doc_id`` gives none. A benchmark too large for one pass is searched in parts.
     """
     items = materialise(_items(benchmark, params), "benchmark-items")
     sizes = items.groupBy("length").agg(F.sum(F.size("item_runs")).alias("total")).collect()
@@ -67,11 +67,14 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, params: Containment = Co
         passes = math.ceil(total / params.per_pass)
         for k in range(passes):
             part = items.where((F.col("length") == length) & (F.pmod(F.xxhash64("item_id"), F.lit(passes)) == k))
-            probes = part.select("item_id", "item_runs", F.explode("probes").alias("run"))
-            runs = docs.select("doc_id", _words("text").alias("words")).select("doc_id", _runs("words", length).alias("doc_runs"))
+            probes = part.select("item_id", F.explode("probes").alias("run"))
+            # explode_outer: for explode, the optimizer adds a filter below that computes the runs anew for every word.
+            runs = docs.select("doc_id", _words("text").alias("words")).select("doc_id", F.explode_outer(_runs("words", length)).alias("run"))
+            candidates = materialise(runs.join(F.broadcast(probes), "run").groupBy("doc_id").agg(F.collect_set("item_id").alias("items")), "candidates")
+            held = (docs.select("doc_id", "text").join(broadcast_if_small(candidates), "doc_id").select("doc_id", "items", _words("text").alias("words"))
+                    .select("doc_id", "items", _runs("words", length).alias("doc_runs")).select("doc_id", "doc_runs", F.explode_outer("items").alias("item_id")))
             shared = F.size(F.array_intersect("doc_runs", "item_runs"))
-            hits = (runs.select("doc_id", "doc_runs", F.explode("doc_runs").alias("run")).join(F.broadcast(probes), "run")
-                    .select("doc_id", "item_id", F.size("item_runs").alias("n_runs"), shared.alias("n_shared")))
+            hits = held.join(F.broadcast(part.select("item_id", "item_runs")), "item_id").select("doc_id", "item_id", F.size("item_runs").alias("n_runs"), shared.alias("n_shared"))
             found = found.unionByName(hits.where(100 * F.col("n_shared") >= params.percent * F.col("n_runs")))
     return found.groupBy("doc_id", "item_id").agg(F.max("n_runs").alias("n_runs"), F.max("n_shared").alias("n_shared"))
 
