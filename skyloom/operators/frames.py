@@ -56,9 +56,10 @@ def _plane(cell_ids: np.ndarray, values: np.ndarray, width: int, height: int) ->
     """North-up float32 plane with missing values and absent cells as 0."""
     plane = np.zeros(width * height, dtype=np.float32)
     v = np.nan_to_num(values.astype(np.float32), nan=0.0)
+    if len(cell_ids) and not 0 <= cell_ids.min() <= cell_ids.max() < width * height:
+        raise ValueError(f"cells outside the {height} x {width} grid")
     y, x = cell_ids // width, cell_ids % width
-    ok = (cell_ids >= 0) & (y < height)
-    plane[((height - 1 - y) * width + x)[ok]] = v[ok]
+    plane[(height - 1 - y) * width + x] = v
     return plane
 
 

@@ -124,7 +124,9 @@ def version(modified="source_modified", message_id="message_id") -> Column:
     """
     mod = F.col(modified) if isinstance(modified, str) else modified
     msg = F.col(message_id) if isinstance(message_id, str) else message_id
-    micros = F.timestamp_diff("MICROSECOND", _epoch(), mod).cast(_VERSION_TYPE)
+    # Counted from the zoneless fields: a difference of timestamps would take the session's zone and its clock changes.
+    seconds = F.unix_date(F.to_date(mod)) * F.lit(86400).cast("long") + F.hour(mod) * 3600 + F.minute(mod) * 60
+    micros = (seconds.cast(_VERSION_TYPE) * 1000000 + (F.extract(F.lit("SECOND"), mod) * 1000000).cast("long")).cast(_VERSION_TYPE)
     return micros * _two_to(64) + msg.cast(_VERSION_TYPE) + _two_to(63)
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .staging import broadcast_if_small, materialise
+from .staging import MAX_BROADCAST_ROWS, broadcast_if_small, materialise
 
 # 3 x 3 smoothing kernel: centre 1/4, edge neighbours 1/8, corners 1/16.
 KERNEL = {(dy, dx): (0.25 if dy == 0 and dx == 0 else 0.125 if dy == 0 or dx == 0 else 0.0625)
@@ -76,12 +76,14 @@ def bilinear(corners: DataFrame, values: DataFrame, keys: list[str], value_keys:
 def lattice(grid: DataFrame, spacing: float) -> DataFrame:
     """Per grid the points (min lat + i s, min lon + j s), i, j >= 0, inside the grid's extent."""
     fr = grid_frame(grid)
-    ni = F.floor((F.col("lat1") - F.col("lat0")) / F.lit(spacing)).cast("int")
-    nj = F.floor((F.col("lon1") - F.col("lon0")) / F.lit(spacing)).cast("int")
-    return (fr.select("grid_id", "lat0", "lon0", F.explode(F.sequence(F.lit(0), ni)).alias("i"), nj.alias("nj"))
-            .select("grid_id", "i", "lat0", "lon0", F.explode(F.sequence(F.lit(0), F.col("nj"))).alias("j"))
-            .select("grid_id", "i", "j", (F.col("lat0") + F.col("i") * F.lit(spacing)).alias("lat"),
-                    (F.col("lon0") + F.col("j") * F.lit(spacing)).alias("lon")))
+    # One step more than the rounded quotient, which may fall just short; points beyond the extent go below.
+    ni = F.floor((F.col("lat1") - F.col("lat0")) / F.lit(spacing)).cast("int") + 1
+    nj = F.floor((F.col("lon1") - F.col("lon0")) / F.lit(spacing)).cast("int") + 1
+    return (fr.select("grid_id", "lat0", "lon0", "lat1", "lon1", F.explode(F.sequence(F.lit(0), ni)).alias("i"), nj.alias("nj"))
+            .select("*", F.explode(F.sequence(F.lit(0), F.col("nj"))).alias("j"))
+            .withColumns({"lat": F.col("lat0") + F.col("i") * F.lit(spacing), "lon": F.col("lon0") + F.col("j") * F.lit(spacing)})
+            .filter((F.col("lat") <= F.col("lat1")) & (F.col("lon") <= F.col("lon1")))
+            .select("grid_id", "i", "j", "lat", "lon"))
 
 
 def resample(values: DataFrame, grid: DataFrame, spacing: float, value_keys: list[str],
@@ -104,7 +106,7 @@ def smooth(values: DataFrame, grid: DataFrame, keys: list[str], value: str = "va
     """3 x 3 kernel smoothing with clamped borders; NULL or absent neighbours count as 0.
 
     ``values`` has keys + grid_id, cell_id, ``value`` (one row per cell of a
-    field, cells in storage order: cell_id = y * width + x). The rows are
+    field); a cell's row and column come from ``grid``. The rows are
     hash-partitioned once by field, so each field's cells share a task; each
     cell then sends its weighted value to the (at most nine) targets whose
     clamped neighbourhood holds it, and the sums per target are taken inside
@@ -117,13 +119,11 @@ def smooth(values: DataFrame, grid: DataFrame, keys: list[str], value: str = "va
     shape = broadcast_if_small(materialise(
         grid.groupBy("grid_id").agg((F.max("y")).cast("int").alias("ymax"), (F.max("x")).cast("int").alias("xmax")),
         "grid-extent"))
-    width = F.col("xmax") + 1
+    places = grid.select("grid_id", "cell_id", F.col("y").cast("int").alias("y"), F.col("x").cast("int").alias("x"))
+    few = places.limit(MAX_BROADCAST_ROWS + 1).count() <= MAX_BROADCAST_ROWS
     src = (values.select(*keys, "grid_id", "cell_id", F.coalesce(F.col(value).cast("double"), F.lit(0.0)).alias("_v"))
-           .join(shape, "grid_id")
-           .select(*keys, "grid_id", "cell_id", "_v", "ymax", "xmax",
-                   F.floor(F.col("cell_id") / width).cast("int").alias("y"),
-                   (F.col("cell_id") % width).cast("int").alias("x")))
-    if not clustered:
+           .join(shape, "grid_id").join(F.broadcast(places) if few else places, ["grid_id", "cell_id"]))
+    if not (clustered and few):  # a join without broadcast deals the rows out anew
         src = src.repartition(*keys, "grid_id")
     offs = F.array(*[F.struct(F.lit(dy).alias("dy"), F.lit(dx).alias("dx"), F.lit(w).alias("w"))
                      for (dy, dx), w in KERNEL.items()])

@@ -137,7 +137,7 @@ def _nearest_regular(points: DataFrame, grid: DataFrame, ax: DataFrame, key: str
     boxes = heads.filter(F.col("kind") == "y").select("grid_id", "lat0", "lat1", "gy", "lon0", "lon1", "gx")
     summary = heads.select("grid_id", "kind", "lo", "hi", "g")
     values = ax.select("grid_id", "kind", "b", "idx", "v")
-    cells = grid.select("grid_id", "y", "x", "cell_id")
+    cells = grid.select("grid_id", "y", "x", "cell_id", F.col("lat").alias("c_lat"), F.col("lon").alias("c_lon"))
 
     def best_at(pts: DataFrame, size: float) -> DataFrame:
         # a pair may repeat (a grid in several neighbouring buckets); the minimum below absorbs it
@@ -164,8 +164,17 @@ def _nearest_regular(points: DataFrame, grid: DataFrame, ax: DataFrame, key: str
                 .select(key, "b.grid_id", "b.y", "b.x", "b.d2"))
 
     won = _escalate(points, key, bucket, best_at)
-    won = F.broadcast(won) if few_points else won
-    return cells.join(won, ["grid_id", "y", "x"]).select(key, "grid_id", "cell_id", "d2")
+    # Far to one side of a grid, neighbouring rows (or columns) can round to the same distance though
+    # one gap is smaller; the winner's neighbours are compared by distance so that the lowest cell_id wins.
+    steps = F.array(*map(F.lit, (-1, 0, 1)))
+    around = (won.join(points.select(key, "lat", "lon"), key)
+              .select(key, "grid_id", "lat", "lon", "x", F.explode(F.transform(steps, lambda d: F.col("y") + d)).alias("y"))
+              .select(key, "grid_id", "lat", "lon", "y", F.explode(F.transform(steps, lambda d: F.col("x") + d)).alias("x")))
+    around = F.broadcast(around) if few_points else around
+    dy, dx = F.abs(F.col("c_lat") - F.col("lat")), F.abs(F.col("c_lon") - F.col("lon"))
+    return (cells.join(around, ["grid_id", "y", "x"])
+            .groupBy(key, "grid_id").agg(F.min(F.struct((dy * dy + dx * dx).alias("d2"), "cell_id")).alias("b"))
+            .select(key, "grid_id", "b.cell_id", "b.d2"))
 
 
 def _nearest_irregular(points: DataFrame, grid: DataFrame, key: str) -> DataFrame:

@@ -88,7 +88,9 @@ def rows_of_partitions(spark: SparkSession, store_path: str, touched: DataFrame)
             values = sorted({str(r[c]) for r in parts if r[c] is not None})
             existing = existing.filter(F.col(c).cast("string").isin(values) | F.col(c).isNull())
         touched = F.broadcast(touched)
-    return existing.join(touched, PARTITION_COLUMNS, "left_semi")
+    # A file without bundle has a partition too, so NULL matches NULL here.
+    same = reduce(Column.__and__, (existing[c].eqNullSafe(touched[c]) for c in PARTITION_COLUMNS))
+    return existing.join(touched, same, "left_semi")
 
 
 def merge_into_store(spark: SparkSession, store_path: str, updates: DataFrame, work_path: str) -> DataFrame:

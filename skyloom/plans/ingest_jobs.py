@@ -6,13 +6,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import audit as A
 from ..operators.ingest import STORE_COLUMNS, quarantine
+from ..session import scratch_dir
+from ..sources.store import read_store, write_store
 from ..sources.tables import read_table
 from .common import STORE_CTES_SQL, store, with_ctes
 
 
 def ingest_forecast_store(spark: SparkSession, folder: str) -> DataFrame:
-    """The clean long-form field store: one row per field key, grid and cell."""
-    return store(spark, folder).select(*STORE_COLUMNS)
+    """Write the field store and the list of rejected files, and return the store's rows.
+
+    The store holds one row per field key, grid and cell, in ``store`` below a
+    fresh scratch folder; rejected files and their reasons are in ``quarantine``.
+    """
+    path = scratch_dir(spark, "forecast-store")
+    write_store(store(spark, folder), f"{path}/store")
+    ingest_quarantine(spark, folder).write.parquet(f"{path}/quarantine")
+    return read_store(spark, f"{path}/store").select(*STORE_COLUMNS)
 
 
 def store_coverage(spark: SparkSession, folder: str) -> DataFrame:

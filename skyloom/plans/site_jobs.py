@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from ..functions.physics import distance_km
 from ..operators import points as P
+from ..operators.staging import materialise
+from ..session import scratch_dir
+from ..sources.store import write_csv
 from ..sources.tables import read_table
 from .common import SITE_CELLS_CTES_SQL, STORE_CTES_SQL, site_cells, site_store, store, with_ctes
 
@@ -26,9 +29,11 @@ def point_series(spark: SparkSession, folder: str, variable: str = "tp", level_t
 
 
 def site_point_extract(spark: SparkSession, folder: str) -> DataFrame:
-    """Every bundle, variable and level at each site's nearest cell, in long form."""
+    """Every bundle, variable and level at each site's nearest cell, in long form; also written as CSV with a header."""
     cells = site_cells(spark, folder)
-    return P.site_point_extract(site_store(spark, folder, cells), cells)
+    rows = materialise(P.site_point_extract(site_store(spark, folder, cells), cells), "site-extract")
+    write_csv(rows, scratch_dir(spark, "site-extract-csv"))
+    return rows
 
 
 def site_wind_profile(spark: SparkSession, folder: str) -> DataFrame:

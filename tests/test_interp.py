@@ -83,3 +83,16 @@ def test_lattice_inside_bounds(spark):
     pts = I.lattice(grid, 0.4).collect()
     assert {(r["i"], r["j"]) for r in pts} == {(i, j) for i in range(3) for j in range(4)}
     assert all(r["lat"] <= 1.0 and r["lon"] <= 11.5 for r in pts)
+
+
+def test_lattice_keeps_the_last_row_and_column(spark):
+    # 0.1 degrees wide: the quotient of extent and spacing rounds to just under 1
+    grid = spark.createDataFrame([("g", k, k // 2, k % 2, 0.1 + 0.1 * (k // 2), 0.2 + 0.1 * (k % 2)) for k in range(4)], GRID_SCHEMA)
+    assert {(r.i, r.j) for r in I.lattice(grid, 0.05).collect()} == {(i, j) for i in range(3) for j in range(3) if 0.1 + i * 0.05 <= 0.2 and 0.2 + j * 0.05 <= 0.2 + 0.1}
+
+
+def test_smooth_takes_rows_and_columns_from_the_grid(spark):
+    rows = [(g, c + 100, y, x, lat, lon) for g, c, y, x, lat, lon in grid_rows(3, 3)]
+    values = spark.createDataFrame([("g", r[1], 4.0) for r in rows], "grid_id string, cell_id long, value double")
+    got = {r.cell_id: r.smoothed for r in I.smooth(values, spark.createDataFrame(rows, GRID_SCHEMA), []).collect()}
+    assert got == pytest.approx({r[1]: 4.0 for r in rows})

@@ -57,6 +57,12 @@ def test_edge_cases(spark):
         assert got[k][2] == pytest.approx(want[k][2], rel=1e-12, abs=1e-15)
 
 
+def test_midway_sites_far_to_one_side_take_the_lowest_cell(spark):
+    grid = regular_grid("g1", -11.0, 94.0, 5, 7)
+    sites = [(1, -10.9865, 60.0), (2, -10.9595, 170.0), (3, 80.0, 94.0135)]
+    assert {k: v[:2] for k, v in run(spark, grid, sites).items()} == {k: v[:2] for k, v in brute(grid, sites).items()}
+
+
 def test_ties_between_grids_go_to_lowest_grid_id(spark):
     grid = [("b", 0, 0, 0, 0.0, 1.0), ("a", 5, 0, 0, 0.0, -1.0)]
     got = run(spark, grid, [(1, 0.0, 0.0)])

@@ -68,6 +68,28 @@ def test_merge_equals_full_rebuild(spark):
     assert rows(S.read_store(spark, path)) == rows(rebuilt)
 
 
+def test_merge_keeps_other_cells_of_a_file_without_bundle(spark):
+    path = scratch_dir(spark, "test-merge-null")
+    base = [cand("tp", 1, c, float(c), bundle=None) for c in range(2)]
+    fixes = [cand("tp", 1, 1, 10.0, T2, 9, bundle=None)]
+    S.write_store(resolve_latest(spark.createDataFrame(base, CAND_SCHEMA), keep_provenance=True), path)
+    R.merge_into_store(spark, path, spark.createDataFrame(fixes, CAND_SCHEMA), scratch_dir(spark, "test-merge-null-work"))
+    assert sorted((r.cell_id, r.value) for r in S.read_store(spark, path).collect()) == [(0, 0.0), (1, 10.0)]
+
+
+def test_latest_file_does_not_depend_on_the_session_zone(spark):
+    early, late = dt.datetime(2026, 3, 29, 2, 30), dt.datetime(2026, 3, 29, 3, 10, 0, 5)
+    table = spark.createDataFrame([cand("tp", 1, 0, 1.0, early, 1), cand("tp", 1, 0, 2.0, late, 2)], CAND_SCHEMA)
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for z in ("UTC", "Europe/Berlin", "America/New_York"):
+            spark.conf.set("spark.sql.session.timeZone", z)
+            row = resolve_latest(table, keep_provenance=True).select("value", F.date_format("source_modified", "yyyy-MM-dd HH:mm:ss.SSSSSS").alias("at")).first()
+            assert (row.value, row["at"]) == (2.0, "2026-03-29 03:10:00.000005"), z
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
 def test_compare_sides_and_allclose(spark):
     c = spark.createDataFrame([cand("tp", 1, 0, 1.0), cand("tp", 1, 1, None), cand("tp", 1, 2, 3.0),
                                cand("t2m", 1, 0, 280.0),
