@@ -17,8 +17,8 @@ def ranks():
 
 
 @pytest.fixture(scope="module")
-def reference(ranks):
-    return tiktoken.Encoding("reference", pat_str=PATTERN, mergeable_ranks=Tokenizer(ranks).ranks, special_tokens={})
+def independent(ranks):
+    return tiktoken.Encoding("independent", pat_str=PATTERN, mergeable_ranks=Tokenizer(ranks).ranks, special_tokens={})
 
 
 def texts():
@@ -28,24 +28,24 @@ def texts():
             " " * 5000, "<|endoftext|>", "\x00\x01" * 500, "x" * 230, *("".join(rng.choices("abc é\n'st1234漢😀  ", k=rng.randint(1, 300))) for _ in range(500))]
 
 
-def test_ids_equal_the_reference(ranks, reference):
+def test_ids_equal_the_independent(ranks, independent):
     own = Tokenizer(ranks)
     for _ in range(2):  # pieces are remembered the second time
         ids, counts = own.encode(texts())
         at = 0
         for text, n in zip(texts(), counts):
-            assert ids[at:at + n].tolist() == reference.encode_ordinary(text)
+            assert ids[at:at + n].tolist() == independent.encode_ordinary(text)
             at += n
         assert [x.decode() for x in own.decode(ids, counts)] == texts()
 
 
-def test_tables_round_trip(spark, ranks, reference):
+def test_tables_round_trip(spark, ranks, independent):
     rows = list(enumerate([None, *texts()]))
     docs = spark.createDataFrame([(i, t, "other") for i, t in rows], "doc_id long, text string, ids string")
     found = {r.doc_id: r for r in encode_and_decode(docs, ranks).collect()}
     digests = {r.doc_id: r for r in token_digests(docs, ranks).collect()}
     for i, text in rows:
-        ids = reference.encode_ordinary(text or "")
+        ids = independent.encode_ordinary(text or "")
         assert (found[i].ids, found[i].n_tokens, found[i].text) == (ids, len(ids), text or "")
         assert (digests[i].n_tokens, digests[i].ids_sha256, digests[i].decoded_sha256) == (
             len(ids), hashlib.sha256(" ".join(map(str, ids)).encode()).hexdigest(), hashlib.sha256((text or "").encode()).hexdigest())
