@@ -1,8 +1,7 @@
 """Operators on the long-form field store: ranges, scaling, pairing, reshaping and slicing.
 
-Per-field statistics (a field is one field key on one grid) are computed with a
-grouped aggregate, which is tiny next to the cells, and joined back on the
-field key; no field's cells are ever gathered into one task.
+A field is one field key on one grid. Windows over a field, as for its range, hold
+its cells in one task, so a task's size follows the grid and not the store.
 """
 
 from __future__ import annotations
@@ -15,6 +14,7 @@ from pyspark.sql import functions as F
 from ..functions import colour, physics
 from ..functions.timefn import plus_hours, valid_time
 from .ingest import FIELD_KEY, STORE_COLUMNS
+from .staging import broadcast_if_small, materialise
 
 FIELD = FIELD_KEY + ["grid_id"]
 WIND_PAIRS = {"u": "v", "u10": "v10"}
@@ -169,12 +169,17 @@ def edge_alpha(ramp: DataFrame) -> DataFrame:
     return ramp.select(*FIELD, "cell_id", e.alias("edge"), (F.col("a") * e).alias("alpha"))
 
 
+def cells_in_box(grid: DataFrame, box: tuple[float, float, float, float]) -> DataFrame:
+    """Cells inside an inclusive box (least and largest latitude, then longitude)."""
+    lat_min, lat_max, lon_min, lon_max = box
+    return (grid.filter(F.col("lat").between(lat_min, lat_max) & F.col("lon").between(lon_min, lon_max))
+            .select("grid_id", "cell_id", "lat", "lon"))
+
+
 def clip_bbox(store: DataFrame, grid: DataFrame, box=(-11.0, -9.0, 94.0, 96.0), above: float = 0.0,
               variable: str = "tp") -> DataFrame:
     """Cells of a variable inside an inclusive lat/lon box with value above a threshold."""
-    lat_min, lat_max, lon_min, lon_max = box
-    g = grid.filter(F.col("lat").between(lat_min, lat_max) & F.col("lon").between(lon_min, lon_max)) \
-        .select("grid_id", "cell_id", "lat", "lon")
+    g = cells_in_box(grid, box)
     s = store.filter((F.col("variable") == variable) & (F.col("value") > above))
     return s.join(g, ["grid_id", "cell_id"]).select("grid_id", "cell_id", "run_time", "step_hours", "lat",
                                                    "lon", "value")
@@ -190,7 +195,7 @@ def export_groups(store: DataFrame) -> DataFrame:
 def export_variable(store: DataFrame, variable: str = "tp") -> DataFrame:
     """All rows of every (run, bundle, level type, step type, step, grid) group holding the variable."""
     group = ["run_time", "bundle", "level_type", "step_type", "step_hours", "grid_id"]
-    holding = store.filter(F.col("variable") == variable).select(*group).distinct()
+    holding = broadcast_if_small(materialise(store.filter(F.col("variable") == variable).select(*group).distinct(), "groups"))
     cond = reduce(lambda a, b: a & b, [store[c].eqNullSafe(holding[c]) for c in group])
     return store.join(holding, cond, "left_semi")
 

@@ -316,6 +316,7 @@ def nearest_time(requests: DataFrame, available: DataFrame, key: str = "probe_id
     Returns key, run_time, valid_time, gap_seconds (requested minus valid, truncated).
     """
     runs = available.groupBy("run_time").agg(F.array_sort(F.collect_set("valid_time")).alias("_vts"))
+    runs = broadcast_if_small(_materialise(runs))
     req = requests.select(key, at)
     # the answer has one row per request and run, so every pairing is part of the result
     j = req.crossJoin(runs)

@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 
 from ..operators import cube as K
 from ..operators.ingest import STORE_COLUMNS
+from ..operators.staging import broadcast_if_small, materialise
 from ..session import scratch_dir
 from ..sources import store as S
 from ..sources.tables import read_table
@@ -65,7 +66,8 @@ def edge_alpha(spark: SparkSession, folder: str) -> DataFrame:
 def clip_bbox(spark: SparkSession, folder: str, box=(-11.0, -9.0, 94.0, 96.0), above: float = 0.0,
               variable: str = "tp") -> DataFrame:
     """Cells of a variable inside a lat/lon box with value above a threshold."""
-    return K.clip_bbox(store(spark, folder), read_table(spark, folder, "grid_cells"), box, above, variable)
+    cells = broadcast_if_small(materialise(K.cells_in_box(read_table(spark, folder, "grid_cells"), box), "box-cells"))
+    return K.clip_bbox(store(spark, folder, cells=cells), cells, box, above, variable)
 
 
 def slice_cube(spark: SparkSession, folder: str, steps=(), levels=(), cells=()) -> DataFrame:

@@ -30,7 +30,7 @@ def _single_level(s: DataFrame, variable: str) -> DataFrame:
     rows = s.filter(F.col("variable") == variable)
     levels = rows.select("variable", "level_type", "level").distinct()
     first = levels.groupBy("variable").agg(F.min(F.struct("level_type", "level")).alias("_l"))
-    return (rows.join(first, "variable")
+    return (rows.join(F.broadcast(first), "variable")  # a single row
             .filter((F.col("level_type") == F.col("_l.level_type")) & (F.col("level") == F.col("_l.level")))
             .drop("_l"))
 

@@ -4,7 +4,9 @@ The stream carries listing rows (path, modification_time, length): either a
 ``binaryFile`` stream over the landing folder (``landing_stream``) or a feed of
 listing notifications. Each micro-batch:
 
-1. keeps the '.grib2' paths not handled by an earlier batch,
+1. keeps the '.grib2' paths that no earlier batch handled, those listed again
+   with a larger length or a later time, and those that had no messages then
+   but have some now,
 2. checks them against the message index exactly as the batch ingest does and
    records every handled path with its reject reason (NULL when good),
 3. appends the decoded, named and cleaned rows of the good files, with their
@@ -15,6 +17,9 @@ as a whole, so a batch replayed after a failure rewrites the same rows instead
 of adding copies, and the stream's checkpoint (the file source's log of seen
 files and the batch commits) makes a restart pick up where it stopped.
 
+Index and decoded cells are read anew for each batch, since they grow while the
+stream runs. A file's index rows land together, and its cells no later than they.
+
 The store is the landing table resolved per key (latest-modified file, then
 larger message id), the same rule as the batch ingest, so a reissued file
 that lands after the original still wins.
@@ -22,19 +27,19 @@ that lands after the original still wins.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from ..operators.ingest import (PROVENANCE, STORE_COLUMNS, candidate_rows, file_status, landed_files,
-                                resolve_latest)
+from ..operators.ingest import (PROVENANCE, REASON_NO_MESSAGES, STORE_COLUMNS, candidate_rows, file_status,
+                                landed_files, resolve_latest)
+from ..operators.staging import materialise
 from ..sources.store import PROVENANCE_SCHEMA
 from ..sources.tables import SCHEMAS
 
-# Above this many messages in one batch the decoded cells are joined rather than filtered by id.
-MAX_PUSHDOWN_MESSAGES = 20_000
-
 HANDLED_SCHEMA = T.StructType([
     T.StructField("path", T.StringType()),
     T.StructField("modification_time", T.TimestampNTZType()),
@@ -80,12 +85,13 @@ def listing_stream(spark: SparkSession, folder: str, files_per_batch: int = 1) -
 class IncrementalIngest:
     """The per-batch ingest step and the tables it maintains under ``root``.
 
-    ``root`` holds ``handled`` (every handled path and its reject reason) and
-    ``landing`` (candidate store rows with provenance), both partitioned by
-    ``batch_id``.
+    ``root`` holds ``handled`` (every decision on a path, with its reject reason)
+    and ``landing`` (candidate store rows with provenance), both partitioned by
+    ``batch_id``. ``messages`` and ``values`` are called in each batch and read
+    the message index and the decoded cells as they are then.
     """
 
-    def __init__(self, root: str, messages: DataFrame, values: DataFrame):
+    def __init__(self, root: str, messages: Callable[[], DataFrame], values: Callable[[], DataFrame]):
         self.root = root.rstrip("/")
         self.messages = messages
         self.values = values
@@ -107,26 +113,28 @@ class IncrementalIngest:
             raise
         return done.filter(F.col("batch_id") < batch_id)
 
-    def _values_of(self, messages: DataFrame) -> DataFrame:
-        """Decoded cells of these messages; a bounded id list is pushed down to the scan."""
-        ids = messages.select("message_id").distinct()
-        n = ids.count()
-        if n <= MAX_PUSHDOWN_MESSAGES:
-            wanted = [r[0] for r in ids.collect()]
-            return self.values.filter(F.col("message_id").isin(wanted))
-        return self.values.join(ids, "message_id", "left_semi")
+    def _to_check(self, listed: DataFrame, before: DataFrame, messages: DataFrame) -> DataFrame:
+        """New files, files listed with more than before, and files whose index has landed since."""
+        decided = before.groupBy("path").agg(
+            F.max("length").alias("old_length"), F.max("modification_time").alias("old_time"),
+            F.max_by("reason", "batch_id").alias("reason"), F.lit(True).alias("known"))
+        more = (F.col("length") > F.col("old_length")) | (F.col("modification_time") > F.col("old_time"))
+        changed = (listed.join(decided, "path", "left").filter(F.col("known").isNull() | more)
+                   .select("path", F.greatest("modification_time", "old_time").alias("modification_time"),
+                           F.greatest("length", "old_length").alias("length")))
+        late = (decided.filter(F.col("reason") == REASON_NO_MESSAGES).join(messages.select("path"), "path", "left_semi")
+                .select("path", F.col("old_time").alias("modification_time"), F.col("old_length").alias("length")))
+        return landed_files(changed.unionByName(late))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        listed = landed_files(batch)
-        new = listed.join(self._handled_before(spark, batch_id).select("path"), "path", "left_anti")
-        status = file_status(new, self.messages)
-        (status.select("path", "modification_time", "length", "reason", F.lit(batch_id).alias("batch_id"))
+        messages = self.messages()
+        files = materialise(self._to_check(landed_files(batch), self._handled_before(spark, batch_id), messages), "stream-files")
+        messages = messages.join(files.select("path"), "path", "left_semi")
+        (file_status(files, messages)
+         .select("path", "modification_time", "length", "reason", F.lit(batch_id).alias("batch_id"))
          .write.mode("overwrite").parquet(f"{self.handled_path}/batch_id={batch_id}"))
-        good = status.filter(F.col("reason").isNull()).select("path")
-        msgs = self.messages.join(good, "path", "left_semi")
-        rows = candidate_rows(new, msgs, self._values_of(msgs))
-        (rows.select(*STORE_COLUMNS, *PROVENANCE)
+        (candidate_rows(files, messages, self.values()).select(*STORE_COLUMNS, *PROVENANCE)
          .write.mode("overwrite").parquet(f"{self.landing_path}/batch_id={batch_id}"))
 
     def start(self, listings: DataFrame, checkpoint: str, available_now: bool = True) -> StreamingQuery:
@@ -139,8 +147,9 @@ class IncrementalIngest:
         return spark.read.schema(PROVENANCE_SCHEMA).parquet(self.landing_path)
 
     def quarantine(self, spark: SparkSession) -> DataFrame:
-        """Handled files that were rejected, with the reason."""
+        """Files whose last decision was to reject them, with the reason."""
         return (spark.read.schema(HANDLED_SCHEMA).parquet(self.handled_path)
+                .groupBy("path").agg(F.max_by("reason", "batch_id").alias("reason"))
                 .filter(F.col("reason").isNotNull()).select("path", "reason"))
 
     def store(self, spark: SparkSession) -> DataFrame:

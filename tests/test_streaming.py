@@ -28,7 +28,7 @@ def test_restart_and_replay(spark, tables):
     # the listing arrives in three parts; the reissued files arrive last
     cut = [files[: len(files) // 3], files[len(files) // 3: 2 * len(files) // 3], files[2 * len(files) // 3:]]
     schema = tables["forecast_files"].schema
-    ingest = IncrementalIngest(f"{run}/tables", tables["grib_messages"], tables["field_values"])
+    ingest = IncrementalIngest(f"{run}/tables", lambda: tables["grib_messages"], lambda: tables["field_values"])
 
     spark.createDataFrame(cut[0], schema).coalesce(1).write.mode("append").parquet(feed)
     ingest.start(listing_stream(spark, feed), checkpoint).awaitTermination()
@@ -84,7 +84,7 @@ def test_landing_folder_stream(spark):
         + [(2, t0, 2, "tp", "surface", 0.0, "g", c, 9.0) for c in range(3)],
         "message_id long, run_time timestamp_ntz, step_hours int, short_name string, type_of_level string, "
         "level double, grid_id string, cell_id long, value float")
-    ingest = IncrementalIngest(f"{run}/tables", messages, values)
+    ingest = IncrementalIngest(f"{run}/tables", lambda: messages, lambda: values)
 
     def land(name):
         write_named_files(spark.createDataFrame([(name, b"G" * 16)], "name string, b binary"), landing, "name", "b")
@@ -102,3 +102,30 @@ def test_landing_folder_stream(spark):
     assert sorted(r["path"].rsplit("/", 1)[1] for r in handled.collect()) == names
     q = {r["path"].rsplit("/", 1)[1]: r["reason"] for r in ingest.quarantine(spark).collect()}
     assert q == {names[1]: "truncated"}
+
+
+def test_late_index_and_a_file_listed_again(spark):
+    """Made-up files: one is indexed a batch after it landed, one is listed at full length only later."""
+    import datetime as dt
+
+    from skyloom.sources.tables import SCHEMAS
+
+    t0 = dt.datetime(2026, 3, 14, 0, 0)
+    a, b = (f"in/hrmf.20260314.t00z.03km.core-v2.tile0000.f00{h}m00.grib2" for h in (1, 2))
+    index: list[tuple] = []
+    values = spark.createDataFrame([(m, t0, m, "tp", "surface", 0.0, "g", c, float(m + c)) for m in (1, 2) for c in range(2)], SCHEMAS["field_values"])
+    messages = lambda: spark.createDataFrame(index, SCHEMAS["grib_messages"])
+    listing = lambda *rows: spark.createDataFrame(list(rows), SCHEMAS["forecast_files"])
+    ingest = IncrementalIngest(f"{scratch_dir(spark, 'test-late-index')}/tables", messages, lambda: values)
+    rejected = lambda: {r.path: r.reason for r in ingest.quarantine(spark).collect()}
+
+    ingest.process(listing((a, t0, 64)), 0)
+    assert rejected() == {a: "no_messages"}
+    index += [(m, p, 1, 0, 64, "tp", "Total precipitation", "kg m-2", 0, 1, 8, "surface", 0.0, "accum", "0-1", "g", {}) for m, p in ((1, a), (2, b))]
+    ingest.process(listing((b, t0, 16)), 1)
+    assert rejected() == {b: "truncated"}
+    ingest.process(listing((b, t0, 64), (a, t0, 64)), 2)
+    assert rejected() == {}
+    batch = ingest_forecast_store(listing((a, t0, 64), (b, t0, 64)), messages(), values)
+    assert rows(ingest.store(spark)) == rows(batch) and batch.count() == 4
+    assert ingest.landing(spark).count() == 4
