@@ -138,13 +138,24 @@ def kelvin_to_celsius(store: DataFrame) -> DataFrame:
             .select(*FIELD_KEY, "grid_id", "cell_id", physics.kelvin_to_celsius("value").alias("celsius")))
 
 
-def wind_displacement(store: DataFrame, grid: DataFrame, dt: float = 3600.0) -> DataFrame:
-    """Degrees the 10 m wind moves a particle in ``dt`` seconds, per cell and step."""
+def _displaced(store: DataFrame, grid: DataFrame, dt: float) -> DataFrame:
     p = wind_pairs(store).filter(F.col("_pair") == "uv10")
-    g = grid.select("grid_id", "cell_id", "lat")
-    j = p.join(g, ["grid_id", "cell_id"])
+    j = p.join(grid.select("grid_id", "cell_id", "lat", "lon"), ["grid_id", "cell_id"])
     dlat, dlon = physics.wind_displacement("u", "v", "lat", dt)
-    return j.select("run_time", "step_hours", "grid_id", "cell_id", dlat.alias("dlat"), dlon.alias("dlon"))
+    return j.select("run_time", "step_hours", "grid_id", "cell_id", "lat", "lon", dlat.alias("dlat"), dlon.alias("dlon"))
+
+
+def wind_displacement(store: DataFrame, grid: DataFrame, dt: float = 3600.0) -> DataFrame:
+    """Degrees the 10 m wind moves a particle in ``dt`` seconds, per cell and step."""
+    return _displaced(store, grid, dt).drop("lat", "lon")
+
+
+def wind_pixel_shift(store: DataFrame, grid: DataFrame, zooms=(4, 6, 8), dt: float = 3600.0) -> DataFrame:
+    """Web Mercator pixels (``dx`` east, ``dy`` south) that the 10 m wind moves a particle in ``dt`` seconds, per zoom."""
+    d = _displaced(store, grid, dt).withColumn("zoom", F.explode(F.array(*map(F.lit, zooms))))
+    x0, y0 = physics.mercator_pixels("lat", "lon", "zoom")
+    x1, y1 = physics.mercator_pixels(F.col("lat") + F.col("dlat"), F.col("lon") + F.col("dlon"), "zoom")
+    return d.select("run_time", "step_hours", "grid_id", "cell_id", "zoom", (x1 - x0).alias("dx"), (y1 - y0).alias("dy"))
 
 
 def precip_rows(store: DataFrame, variable: str = "tp") -> DataFrame:

@@ -48,6 +48,11 @@ def wind_displacement(spark: SparkSession, folder: str, dt: float = 3600.0) -> D
     return K.wind_displacement(store(spark, folder, cluster_by=K.PAIR_KEY), read_table(spark, folder, "grid_cells"), dt)
 
 
+def wind_pixel_shift(spark: SparkSession, folder: str) -> DataFrame:
+    """Map pixels that the 10 m wind moves a particle in an hour, per cell, step and zoom, to draw wind arrows."""
+    return K.wind_pixel_shift(store(spark, folder, cluster_by=K.PAIR_KEY), read_table(spark, folder, "grid_cells"))
+
+
 def precip_class(spark: SparkSession, folder: str) -> DataFrame:
     """Precipitation class and display colour of each tp cell."""
     return K.precip_class(store(spark, folder))

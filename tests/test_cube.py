@@ -86,6 +86,14 @@ def test_displacement_by_the_surface_wind(spark):
     assert got[0] == pytest.approx((north, 0.0)) and got[1] == pytest.approx((0.0, 2 * north))
 
 
+def test_wind_in_map_pixels_doubles_with_each_zoom(spark):
+    s = store(spark, ("u10", 10.0, wind(10.0)), ("v10", 0.0, wind(10.0)), ("u10", 0.0, wind(10.0, cell_id=1)), ("v10", 10.0, wind(10.0, cell_id=1)))
+    got = {(r.cell_id, r.zoom): (r.dx, r.dy) for r in K.wind_pixel_shift(s, grid(spark, 1, 2), zooms=(0, 1)).collect()}
+    pixels = 256 * 10 * 3600 / 6371000 / (2 * math.pi)
+    assert got[0, 0] == pytest.approx((pixels, 0.0), abs=1e-5) and got[0, 1] == pytest.approx((2 * pixels, 0.0), abs=1e-5)
+    assert got[1, 0] == pytest.approx((0.0, -pixels), abs=1e-5)      # north is up
+
+
 def test_clip_includes_the_edge_of_the_box(spark):
     s = store(spark, *(("tp", v, {"cell_id": c}) for c, v in enumerate([1.0, 0.0, 2.0, 3.0])))
     cells = grid(spark, 2, 2, lat0=-11.0, lon0=96.0)      # cells 1 and 3 lie east of the box
