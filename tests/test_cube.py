@@ -10,6 +10,7 @@ from skyloom.operators import cube as K
 from skyloom.operators import grid as G
 from skyloom.operators import nearest as N
 from skyloom.operators import points as P
+from skyloom.plans.map_jobs import probe_values_within_tolerance
 from skyloom.sources.store import STORE_SCHEMA
 from skyloom.sources.tables import SCHEMAS
 
@@ -170,3 +171,10 @@ def test_nearest_by_axis_sends_ties_as_asked(spark):
     assert got == {(1, "g"): (0, 0.5), (1, "h"): (0, 4.5), (2, "g"): (3, 8.0), (2, "h"): (0, 4.0)}
     north_west = N.nearest_by_axis(sites, g, north_west_ties=True).where("site_id = 1 and grid_id = 'g'").first()
     assert (north_west.y, north_west.x, north_west.cell_id) == (1, 0, 2)
+
+
+def test_probes_take_a_value_only_within_the_tolerance(spark):
+    probes = spark.createDataFrame([(1, "g", 0.01, 0.49), (2, "g", 0.2, 0.0), (3, "g", 0.5, 0.5), (4, None, 0.0, 0.0)], "probe_id long, grid_id string, lat double, lon double")
+    field = store(spark, ("tp", 7.0, {"cell_id": 1})).select("grid_id", "cell_id", "value")
+    got = {r.probe_id: (r.cell_id, r.value) for r in probe_values_within_tolerance(probes, grid(spark, 2, 2), field, 0.05).collect()}
+    assert got == {1: (1, 7.0), 2: (None, None), 3: (3, None)}      # the last lies on a cell without a value
