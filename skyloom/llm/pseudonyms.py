@@ -7,6 +7,10 @@ another valid card number of the same length and spacing. The permutation is a
 bijection, so equal values get equal pseudonyms in every document, whatever
 their spacing; different values never share one, and the key's holder can
 reverse it. No table of replacements exists, so tasks need not meet.
+
+Other numbers may stand right beside a card number. Only the check digit tells
+them apart, so in about one of ten such places where the number in front has a
+card's grouping too, another stretch of the digits passes as the card.
 """
 
 from __future__ import annotations
@@ -31,11 +35,14 @@ PATTERNS = {
     "ip": r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?![\d]|\.\d)",
     "date": r"(?<![\d./-])(?:\d{4}-\d{2}-\d{2}|\d{1,2}([./])\d{1,2}\1\d{4})(?![\d]|[./-]\d)",
     "ssn": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d]|-\d)",
-    "card": r"(?<!\d)(?<!\d[ -])\d(?:[ -]?\d){12,18}(?![ -]?\d)",
+    "card": r"(?<!\d)\d(?:[ -]?\d){12,18}(?!\d)",
     "phone": r"(?<![\w.])(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}|\(\d{3}\) ?\d{3}-\d{4}|\d{3}[.-]\d{3}[.-]\d{4})(?![\d]|[.-]\d)",
 }
 _ANY = re.compile("|".join(f"(?P<{k}>{p.replace(chr(92) + '1', '(?P=dot)').replace('([./])', '(?P<dot>[./])')})" for k, p in PATTERNS.items()), re.ASCII)
 _HINT = re.compile(r"[0-9@]")
+_PHONE = re.compile(PATTERNS["phone"], re.ASCII)
+_CARD = re.compile(PATTERNS["card"], re.ASCII)
+_GROUP = re.compile(r"[A-Za-z0-9]+")
 _FIRST_DAY, _DAYS = datetime.date(1900, 1, 1).toordinal(), 73_049
 
 
@@ -44,6 +51,31 @@ def luhn(digits: str) -> int:
     return -sum(int(d) if i % 2 else sum(divmod(2 * int(d), 10)) for i, d in enumerate(reversed(digits))) % 10
 
 
+def card_end(text: str, start: int) -> int | None:
+    """Where a valid card number that starts at ``start`` ends, though other numbers may stand beside it.
+
+    It ends with a group of digits, and the shortest counts. Its groups have three
+    digits or more, the first four. Digits in other groups are a card number if no
+    number stands beside them, or none in groups of the same length.
+    """
+    match = _CARD.match(text, start)
+    if not match:
+        return None
+    groups = [(m.start(), m.end()) for m in _GROUP.finditer(text, start, match.end())]
+    sizes, digits = [b - a for a, b in groups], ""
+    for i, (a, b) in enumerate(groups):
+        digits += text[a:b]
+        if len(digits) < 13 or luhn(digits[:-1]) != int(digits[-1]):
+            continue
+        if sizes[0] >= 4 and min(sizes[:i + 1]) >= 3:
+            return b
+        before, after = re.search(r"(?<!\d)(\d{1,19})[ -]\Z", text[max(0, start - 21):start]), re.match(r"[ -](\d+)", text[b:b + 21])
+        beside = {len(m[1]) for m in (before, after) if m}
+        if (not beside or set(sizes[:i + 1]).isdisjoint(beside) and len(set(sizes[:i + 1])) == 1) and not any(card_end(text, a) for a, _ in groups[1:i + 1]):
+            return b
+    return None
+
+
 def _iban_check(country: str, rest: str) -> str:
     return f"{98 - int(''.join(str(int(c, 36)) for c in rest + country + '00')) % 97:02d}"
 
@@ -144,15 +176,33 @@ class Pseudonyms:
         """``text`` with every valid value replaced, and how many there were."""
         if not _HINT.search(text):
             return text, 0
-        count = 0
-
-        def new(match: re.Match) -> str:
-            nonlocal count
-            value = getattr(self, match.lastgroup if match.lastgroup != "dot" else "date")(match[0])
-            count += value is not None
-            return match[0] if value is None else value
-
-        return _ANY.sub(new, text), count
+        parts, done, at = [], 0, 0
+        while match := _ANY.search(text, at):
+            start, kind = match.start(), match.lastgroup if match.lastgroup != "dot" else "date"
+            for end in self._ends(text, match, kind):
+                value = getattr(self, kind)(text[start:end])
+                if value is not None:
+                    parts += text[done:start], value
+                    done = at = end
+                    break
+            else:  # what follows the first group may still be a value
+                at = _GROUP.search(text, start).end()
+        return "".join([*parts, text[done:]]), len(parts) // 2
+
+    @staticmethod
+    def _ends(text: str, match: re.Match, kind: str) -> list[int]:
+        """Where the value that ``match`` found may end, as words and numbers beside it can match too."""
+        start, end = match.span()
+        if kind == "card":
+            return [e for e in [card_end(text, start)] if e]
+        if kind == "iban":
+            return [m.end() for m in _GROUP.finditer(text, start, end) if len(text[start:m.end()].replace(" ", "")) >= 12][::-1]
+        if kind == "phone":  # a card number that starts inside and ends behind it is not part of it
+            for m in reversed([*_GROUP.finditer(text, start + 1, end)]):
+                if (card_end(text, m.start()) or 0) > end:
+                    shorter = _PHONE.match(text, start, m.start())
+                    return [shorter.end()] if shorter else []
+        return [end]
 
 
 def _refill(text: str, characters: str) -> str:

@@ -33,6 +33,25 @@ def test_equal_cards_link_whatever_their_spacing():
     assert a == b.replace(" ", "") and luhn(a[:-1]) == int(a[-1])
 
 
+def test_values_beside_other_numbers_and_words():
+    # Made up for the test.
+    names, back = Pseudonyms(b"k"), Pseudonyms(b"k", inverse=True)
+    card, other, iban = "4111 1111 1111 1111", "5500-0000-0000-0004", "ES91 2100 0418 4502 0005 1332"
+    new, new_other, new_iban = names.card(card), names.card(other), names.iban(iban)
+    date, ip, phone = (names.replace(v)[0] for v in ("2027-12-01", "192.0.2.17", "+1 202 555 0147"))
+    for text, expected, count in [
+        (f"{card} {other}", f"{new} {new_other}", 2), (f"{card} {card} {card}", f"{new} {new} {new}", 3), (f"{card} 12/27", f"{new} 12/27", 1), (f"{card} 123", f"{new} 123", 1),
+        (f"12 {card}", f"12 {new}", 1), (f"no 7 {other} 7", f"no 7 {new_other} 7", 1), (f"AB12 {card}", f"AB12 {new}", 1),
+        (f"{card} 2027-12-01 {card}", f"{new} {date} {new}", 3), (f"{card} 192.0.2.17", f"{new} {ip}", 2), (f"+1 202 555 0147 {card}", f"{phone} {new}", 2),
+        (f"{iban} BIC", f"{new_iban} BIC", 1), (f"{iban} CODE X", f"{new_iban} CODE X", 1), (f"{iban} {card}", f"{new_iban} {new}", 2),
+        ("41 11 11 11 11 11 11 11 2027", names.card("41 11 11 11 11 11 11 11") + " 2027", 1),
+    ]:
+        assert names.replace(text) == (expected, count), text
+        assert back.replace(expected) == (text, count), text
+    numbers = " ".join(map(str, range(100)))
+    assert names.replace(numbers) == (numbers, 0)
+
+
 def test_permutation_is_a_bijection():
     names, back = Pseudonyms(b"k"), Pseudonyms(b"k", inverse=True)
     for size in (1, 2, 10, 97, 1000):
