@@ -4,9 +4,9 @@ Tags (as paths) and text blocks are tokens. Over a host's pages each token has a
 occurrence vector, known by a sum of page hashes, so that tokens sharing a vector
 meet without any task seeing all pages. A class of tokens with one vector is
 valid when it holds tags and enough pages; valid classes nest by path into the
-host's template. What they leave open are the slots. The slot that holds most of
-the free text is the article; text that belongs to a valid class outside it is
-part of the template, like menus, notices and forms, and goes.
+host's template. Text that belongs to a valid class is part of the template, like
+menus, notices and forms, and goes; all other text stays. Where the slot that
+holds most of the free text has article elements, these are the main text.
 """
 
 from __future__ import annotations
@@ -170,7 +170,7 @@ class Deduction:
 
 
 def templates(pages: DataFrame, rules: Deduction = Deduction()) -> DataFrame:
-    """Per ``host``, the path of the ``slot`` that holds the article, and the ``fixed`` text tokens of its template."""
+    """Per ``host``, the path of the ``slot`` that holds most of the free text, and the ``fixed`` text tokens of its template."""
     tokens = (pages.mapInArrow(_count_tokens, "host string, token long, path string, vector long, pages long, chars long")
               .groupBy("host", "token").agg(F.max("path").alias("path"), F.pmod(F.sum(F.col("vector").cast("decimal(38,0)")), F.lit(2**62)).cast("long").alias("vector"), F.sum("pages").alias("pages"), F.sum("chars").alias("chars")))
     tokens = materialise(tokens, "page-tokens")
@@ -187,12 +187,12 @@ def templates(pages: DataFrame, rules: Deduction = Deduction()) -> DataFrame:
 
 
 def main_text(page: str, slot: str | None, fixed: frozenset[int]) -> str:
-    """The blocks of the article, one a line: those in its slot, or in an article element where the page has no such slot."""
+    """The page's main blocks, one a line: those in article elements if its slot has any, else all that are not in the template."""
     blocks, _ = parse(page)
-    inside = [b for b in blocks if slot and (b.path == slot or b.path.startswith(f"{slot}/"))] or [b for b in blocks if b.article] or blocks
+    inside = [b for b in blocks if slot and (b.path == slot or b.path.startswith(f"{slot}/"))] or blocks
     if any(b.article for b in inside):
-        inside = [b for b in blocks if b.article]
-    free = [b for b in inside if b.article or _key(b.path, b.text) not in fixed]
+        return "\n".join(b.text for b in blocks if b.article)
+    free = [b for b in blocks if b.article or _key(b.path, b.text) not in fixed]
     return "\n".join(b.text for b in free or inside)
 
 

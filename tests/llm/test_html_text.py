@@ -25,6 +25,13 @@ def test_page_layouts(spark):
     assert extract_main_text(table.limit(0)).collect() == []
 
 
+def test_own_text_outside_the_largest_element_stays(spark):
+    page = "<body><div class=top>Welcome</div><h1>Title %d</h1><p>Lead %d</p><div class=text><p>%s</p></div></body>"
+    pages = [(i, f"http://d.example/{i}", page % (i, i, f"Long story {i}. " * (1 if i == 0 else 500))) for i in range(6)]
+    for r in extract_main_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect():
+        assert r.text.split("\n")[:2] == [f"Title {r.page_id}", f"Lead {r.page_id}"] and r.text.count("\n") == 2
+
+
 def test_open_quotes_and_brackets():
     assert main_text("<p title='x>a < b</p><p>1 <2 & 3</p>", None, frozenset()) == "a < b\n1 <2 & 3"
     assert [b.text for b in parse("<div>a<span>b</span> c<div>d</div>e</div></div>f")[0]] == ["ab c", "d", "e", "f"]
