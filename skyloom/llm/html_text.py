@@ -3,8 +3,8 @@
 Tags (as paths) and text blocks are tokens. Over a host's pages each token has an
 occurrence vector, known by a sum of page hashes, so that tokens sharing a vector
 meet without any task seeing all pages. A class of tokens with one vector is
-valid when it holds tags and enough pages; valid classes nest by path into the
-host's template. Text that belongs to a valid class is part of the template, like
+valid when it holds tags and enough different pages; valid classes nest by path
+into the host's template. Pages with the same longest block are copies of one. Text that belongs to a valid class is part of the template, like
 menus, notices and forms, and goes; all other text stays. Where the slot that
 holds most of the free text has article elements, these are the main text.
 """
@@ -16,6 +16,7 @@ import re
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import pyarrow as pa
 import xxhash
@@ -127,20 +128,24 @@ def _key(*parts: str) -> int:
     return xxhash.xxh3_64_intdigest("\0".join(parts)) >> 2
 
 
-def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sum each token's vector over the pages of a partition; texts inside an article element are free text."""
+def _count_tokens(batches: Iterator[pa.RecordBatch], least_pages: int) -> Iterator[pa.RecordBatch]:
+    """Sum each token's vector over the pages of a partition; texts inside an article element are free text.
+
+    ``longest`` has the longest blocks of a token's pages, as hashes, or ``least_pages`` of them.
+    """
     found: dict[tuple[str, int], list] = {}
 
     def rows() -> pa.RecordBatch:
-        columns = list(zip(*((host, token, *v) for (host, token), v in found.items()))) or [()] * 6
-        types = [pa.string(), pa.int64(), pa.string(), pa.int64(), pa.int64(), pa.int64()]
-        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["host", "token", "path", "vector", "pages", "chars"])
+        columns = list(zip(*((host, token, *v) for (host, token), v in found.items()))) or [()] * 7
+        types = [pa.string(), pa.int64(), pa.string(), pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64())]
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["host", "token", "path", "vector", "pages", "chars", "longest"])
 
     for batch in batches:
         for host, url, page in zip(batch["host"].to_pylist(), batch["url"].to_pylist(), utf8(batch["html"])):
             page = page.decode()
             blocks, paths = parse(page)
             own, chars = _key(url or "", page), defaultdict(int)
+            longest = _key(max((b.text for b in blocks), key=lambda t: (len(t), t), default=""))
             for b in blocks:
                 path = b.path
                 while path:
@@ -149,10 +154,12 @@ def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             tokens = [(_key(path), path, n, chars.get(path, 0)) for path, n in paths.items()]
             tokens += [(_key(b.path, b.text), None, 1, 0) for b in set(blocks) if not b.article]
             for token, path, n, size in tokens:
-                sums = found.setdefault((host, token), [path, 0, 0, 0])
+                sums = found.setdefault((host, token), [path, 0, 0, 0, []])
                 sums[1] = (sums[1] + _key(str(own)) * n) % 2**62
                 sums[2] += 1
                 sums[3] += size
+                if len(sums[4]) < least_pages and longest not in sums[4]:
+                    sums[4].append(longest)
         if len(found) > 100_000:
             yield rows()
             found.clear()
@@ -163,7 +170,7 @@ def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 class Deduction:
     """When a class of tokens is part of a template."""
 
-    #: Pages that share a class.
+    #: Pages with different main text that share a class.
     least_pages: int = 3
     #: Share of the host's free text that the slot of the article holds.
     main_share: float = 0.9
@@ -171,10 +178,11 @@ class Deduction:
 
 def templates(pages: DataFrame, rules: Deduction = Deduction()) -> DataFrame:
     """Per ``host``, the path of the ``slot`` that holds most of the free text, and the ``fixed`` text tokens of its template."""
-    tokens = (pages.mapInArrow(_count_tokens, "host string, token long, path string, vector long, pages long, chars long")
-              .groupBy("host", "token").agg(F.max("path").alias("path"), F.pmod(F.sum(F.col("vector").cast("decimal(38,0)")), F.lit(2**62)).cast("long").alias("vector"), F.sum("pages").alias("pages"), F.sum("chars").alias("chars")))
+    tokens = (pages.mapInArrow(partial(_count_tokens, least_pages=rules.least_pages), "host string, token long, path string, vector long, pages long, chars long, longest array<long>")
+              .groupBy("host", "token").agg(F.max("path").alias("path"), F.pmod(F.sum(F.col("vector").cast("decimal(38,0)")), F.lit(2**62)).cast("long").alias("vector"), F.sum("pages").alias("pages"), F.sum("chars").alias("chars"),
+                                             F.size(F.array_distinct(F.flatten(F.collect_set("longest")))).alias("different")))
     tokens = materialise(tokens, "page-tokens")
-    valid = tokens.where(F.col("path").isNotNull() & (F.col("pages") >= rules.least_pages)).select("host", "vector").distinct()
+    valid = tokens.where(F.col("path").isNotNull() & (F.col("different") >= rules.least_pages)).select("host", "vector").distinct()
     fixed = tokens.where("path is null").join(valid, ["host", "vector"]).groupBy("host").agg(F.collect_list("token").alias("fixed"))
     whole = tokens.where("path is not null").groupBy("host").agg(F.max("chars").alias("all_chars"), F.max("pages").alias("all_pages"))
     depth = F.size(F.split("path", "/"))

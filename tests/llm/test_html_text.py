@@ -32,6 +32,16 @@ def test_own_text_outside_the_largest_element_stays(spark):
         assert r.text.split("\n")[:2] == [f"Title {r.page_id}", f"Lead {r.page_id}"] and r.text.count("\n") == 2
 
 
+def test_copies_of_a_page_keep_their_text(spark):
+    page = "<body><div class=top>Welcome</div><div class=post-%d><h1>Title %d</h1><p>Story %d, told at some length.</p><p>More.</p></div><div>%d views</div></body>"
+    alone = [(i, f"http://e.example/?v={i}", page % (1, 1, 1, i)) for i in range(4)]
+    among = [(10 + i, f"http://f.example/{i}", page % ((n := max(i - 3, 0)), n, n, i)) for i in range(8)]
+    for r in extract_main_text(spark.createDataFrame(alone + among, "page_id long, url string, html string")).collect():
+        i = r.page_id % 10
+        n = 1 if r.page_id < 10 else max(i - 3, 0)
+        assert r.text == ("Welcome\n" if r.page_id < 10 else "") + f"Title {n}\nStory {n}, told at some length.\nMore.\n{i} views"
+    
+
 def test_open_quotes_and_brackets():
     assert main_text("<p title='x>a < b</p><p>1 <2 & 3</p>", None, frozenset()) == "a < b\n1 <2 & 3"
     assert [b.text for b in parse("<div>a<span>b</span> c<div>d</div>e</div></div>f")[0]] == ["ab c", "d", "e", "f"]
