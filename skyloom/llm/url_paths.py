@@ -1,8 +1,9 @@
 """URL verdicts from rules and, where no rule fits, from a tree of path templates per host.
 
-Segments that vary (numbers, or more values than a branch may have) become
-wildcards, so the URLs of a host fall into few templates. Sibling branches whose
-labelled URLs do not differ significantly are merged. A template is rejected
+Numbers become ``*``. Sibling branches without labelled URLs, and those whose
+labelled URLs do not differ significantly from the others', are merged to ``?``,
+which no path holds, so the URLs of a host fall into few templates however many
+branches it has. A branch that differs is judged by itself. A template is rejected
 when the smoothed share of good URLs among its labelled ones is too low; without
 labelled URLs the prior decides and it is allowed. URLs that a rule decides
 serve as the labelled ones, beside any that the caller knows.
@@ -29,11 +30,9 @@ class PathTree:
 
     #: Levels with a segment of their own; deeper segments share one wildcard.
     depth: int = 5
-    #: A branch with more children than this has a wildcard instead.
-    fanout: int = 50
     #: Branches merge when the difference of their shares of good URLs is within so many standard errors.
     merge_errors: float = 1.96
-    #: Labelled URLs that a branch needs before it can merge with another.
+    #: Labelled URLs that the other branches need before a labelled one can merge with them.
     least_labelled: int = 5
     prior_good: float = 1.8
     prior_bad: float = 0.2
@@ -69,12 +68,12 @@ def _templates(counts: DataFrame, tree: PathTree) -> DataFrame:
         with_branch = nodes.select("*", parent.alias("parent"), segment.alias("segment"))
         branches = materialise(with_branch.where("segment is not null").groupBy("host", "parent", "segment").agg(F.sum("good").alias("good"), F.sum("bad").alias("bad")), "branches")
         n = F.col("good") + F.col("bad")
-        whole = branches.groupBy("host", "parent").agg(F.count(F.lit(1)).alias("children"), F.sum("good").alias("all_good"), F.sum(n).alias("all_n"))
-        share, rest_n = F.col("all_good") / F.col("all_n"), F.col("all_n") - n
-        rest_share = (F.col("all_good") - F.col("good")) / rest_n
-        error = F.sqrt(share * (1 - share) * (1 / n + 1 / rest_n))
-        alike = (n >= tree.least_labelled) & (rest_n >= tree.least_labelled) & (F.abs(F.col("good") / n - rest_share) <= tree.merge_errors * error)
-        merged = F.when((F.col("children") > tree.fanout) | F.coalesce(alike, F.lit(False)), F.lit("*")).otherwise(F.col("segment"))
+        whole = branches.groupBy("host", "parent").agg(F.sum("good").alias("all_good"), F.sum(n).alias("all_n"))
+        share, rest_n = F.try_divide("all_good", "all_n"), F.col("all_n") - n
+        rest_share = F.try_divide(F.col("all_good") - F.col("good"), rest_n)
+        error = F.sqrt(share * (1 - share) * (F.try_divide(F.lit(1), n) + F.try_divide(F.lit(1), rest_n)))
+        alike = (n > 0) & (rest_n >= tree.least_labelled) & (F.abs(F.try_divide("good", n) - rest_share) <= tree.merge_errors * error)
+        merged = F.when((n == 0) | F.coalesce(alike, F.lit(False)), F.lit("?")).otherwise(F.col("segment"))
         renamed = branches.join(whole, ["host", "parent"]).select("host", "parent", "segment", merged.alias("merged")).where("merged <> segment")
         changed = F.concat("parent", F.array("merged"), F.slice("template", F.lit(level + 2), F.greatest(F.size("template") - level - 1, F.lit(0))))
         nodes = materialise(with_branch.join(renamed, ["host", "parent", "segment"], "left").select("host", "shape", "good", "bad", F.when(F.col("merged").isNull(), F.col("template")).otherwise(changed).alias("template")), "path-tree")

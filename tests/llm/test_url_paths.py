@@ -33,3 +33,15 @@ def test_templates_take_on_the_labels_of_their_urls(spark):
     found = judge_urls(spark.createDataFrame(rows, "url string, good boolean"), rules).collect()
     assert {(r.url.split("/")[3], r.verdict) for r in found} == {("spam", "block"), ("promo", "block"), ("news", "allow"), ("new", "allow")}
     assert all(r.rule is None for r in found) and len({r.template for r in found}) < 6
+
+
+def test_verdicts_do_not_depend_on_the_number_of_branches(spark):
+    rows = []
+    for n in (10, 49, 50, 51, 200):
+        words = ["x" + chr(97 + i // 26) + chr(97 + i % 26) for i in range(n)]
+        rows += [(f"http://{n}.example.com/{w}/12", None, "allow") for w in words] + [(f"http://{n}.example.com/de/{i}", None, "block") for i in range(2)]
+        rows += [(f"http://{n}.good.example/{w}/{i}", True, "allow") for w in words for i in range(3)] + [(f"http://{n}.good.example/bad/{i}", False if i else None, "block") for i in range(9)]
+        rows += [(f"http://{n}.bad.example/{w}/1", False, "block") for w in words] + [(f"http://{n}.bad.example/new/1", None, "block")]
+        rows += [(f"http://{n}.number.example/{i}", False, "block") for i in range(9)] + [(f"http://{n}.number.example/{w}", None, "allow") for w in words]
+    found = judge_urls(spark.createDataFrame(rows, "url string, good boolean, expected string"), spark.createDataFrame(RULES, "host string, path string, verdict string"))
+    assert [r for r in found.collect() if r.verdict != r.expected] == []
