@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -49,14 +48,15 @@ def scratch_root(spark: SparkSession) -> str:
     return root
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with its scheme; one without names a folder of Hadoop's default file system."""
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(hadoop_path).toString()
+
+
 def scratch_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique sub-folder of the scratch root for one job run."""
-    root = scratch_root(spark).rstrip("/")
-    path = f"{root}/skyloom/{purpose}-{uuid.uuid4().hex[:12]}"
-    if path.startswith("file:"):
-        local = path[len("file:"):]
-    else:
-        local = path
-    if "://" not in local:
-        os.makedirs(local, exist_ok=True)
+    path = f"{scratch_root(spark).rstrip('/')}/skyloom/{purpose}-{uuid.uuid4().hex[:12]}"
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()).mkdirs(hadoop_path)
     return path

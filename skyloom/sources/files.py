@@ -8,28 +8,27 @@ retried task rewrites the same files with the same bytes.
 
 from __future__ import annotations
 
+import re
+
 import pyarrow as pa
+from pyarrow import fs as pafs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..session import qualified
 
-def _filesystem(uri: str):
-    """A pyarrow filesystem and the path inside it for a URI or an absolute local path."""
-    from pyarrow import fs as pafs
 
+def filesystem_of(uri: str) -> tuple[pafs.FileSystem, str]:
+    """A pyarrow file system and the path inside it, for a URI with its scheme (see :func:`skyloom.session.qualified`)."""
     if uri.startswith("file:"):
-        local = uri[len("file:"):]
-        while local.startswith("//"):
-            local = local[1:]
-        return pafs.LocalFileSystem(), local
-    if "://" not in uri:
-        return pafs.LocalFileSystem(), uri
-    return pafs.FileSystem.from_uri(uri)
+        return pafs.LocalFileSystem(), "/" + uri[len("file:"):].lstrip("/")
+    # Hadoop names its S3 clients s3a and s3n.
+    return pafs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))
 
 
 def _writer(folder: str, name_col: str, content_col: str):
     def write(batches):
-        filesystem, root = _filesystem(folder)
+        filesystem, root = filesystem_of(folder)
         filesystem.create_dir(root, recursive=True)
         written = 0
         for batch in batches:
@@ -53,7 +52,8 @@ def write_named_files(df: DataFrame, folder: str, name_col: str, content_col: st
 
     A name may hold sub-folders (``a/b.pgm``); they are created as needed.
     """
-    out = df.select(name_col, content_col).mapInArrow(_writer(folder, name_col, content_col), "written long")
+    writer = _writer(qualified(df.sparkSession, folder), name_col, content_col)
+    out = df.select(name_col, content_col).mapInArrow(writer, "written long")
     return int(out.agg(F.sum("written")).first()[0] or 0)
 
 
