@@ -51,7 +51,8 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 
 @lru_cache(maxsize=2)
-def _powers(base: int, size: int) -> np.ndarray:
+def powers(base: int, size: int) -> np.ndarray:
+    """The first ``size`` powers of ``base``, modulo 2^64."""
     out = np.full(size, base, np.uint64)
     out[0] = 1
     return np.multiply.accumulate(out)
@@ -67,9 +68,9 @@ class Joined:
         self.starts = self.ends - self.lengths - 1
         self.space = _IS_SPACE[self.bytes]
         n = 1 << max(16, len(self.bytes).bit_length())
-        self._inverse = _powers(pow(_BASE, -1, 2**64), n)
+        self._inverse = powers(pow(_BASE, -1, 2**64), n)
         self._sums = np.zeros(len(self.bytes) + 1, np.uint64)
-        np.cumsum((_LOWER_VALUE if lower else _VALUE)[self.bytes] * _powers(_BASE, n)[: len(self.bytes)], out=self._sums[1:])
+        np.cumsum((_LOWER_VALUE if lower else _VALUE)[self.bytes] * powers(_BASE, n)[: len(self.bytes)], out=self._sums[1:])
 
     def hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """A hash of each byte range: of its bytes and its length."""
