@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 EARTH_RADIUS_M = 6371000.0
 KM_PER_DEGREE = 111.0
 KELVIN_OFFSET = 273.15
+# Latitude at which a Web Mercator map ends, north and south.
+MERCATOR_EDGE = 85.0511287798
 
 
 def _col(c) -> Column:

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.names import base_name
+from .ingest import REASON_NO_MESSAGES, REASON_TRUNCATED, file_status
 from .ordering import global_row_number
 
 INDEX_SUFFIX = ".idx"
@@ -49,6 +52,31 @@ def fetch_status_counts(log: DataFrame) -> DataFrame:
             .select("status", "attempts", "files", F.coalesce("latest_files", F.lit(0)).alias("latest_files")))
 
 
+def delivery_audit(listing: DataFrame, log: DataFrame, files: DataFrame, messages: DataFrame) -> DataFrame:
+    """What became of every forecast file that was listed, tried or landed, by its name.
+
+    ``state`` is 'ready' if a landed copy can be ingested, 'truncated' or
+    'no_messages' for what ingest finds wrong with the copies, 'not_tried' or
+    'failed' for files that are not there, and 'lost' for those that the log has
+    as fetched or skipped although they are not there.
+
+    The four sources are stacked and meet in one group per name.
+    """
+    copy = base_name("path").alias("filename")
+    parts = [listing.select("filename", F.lit(True).alias("listed")),
+             log.select("filename", F.struct("attempted_at", "attempt_id", "status").alias("attempt")),
+             file_status(files, messages).select(copy, F.coalesce("reason", F.lit("ready")).alias("copy"))]
+    names = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts).groupBy("filename").agg(
+        F.coalesce(F.bool_or("listed"), F.lit(False)).alias("listed"),
+        F.max("attempt")["status"].alias("last_status"), F.collect_set("copy").alias("copies"))
+    found = lambda state: F.array_contains("copies", state)
+    state = (F.when(found("ready"), "ready").when(found(REASON_TRUNCATED), REASON_TRUNCATED)
+             .when(F.size("copies") > 0, REASON_NO_MESSAGES)
+             .when(F.col("last_status").isNull(), "not_tried").when(F.col("last_status") == "failed", "failed")
+             .otherwise("lost"))
+    return names.select("filename", "listed", "last_status", state.alias("state"))
+
+
 def stage_summary(log: DataFrame) -> DataFrame:
     """Count, total and mean seconds per normalised stage name, ranked by total descending."""
     s = (log.withColumn("stage", F.lower(F.trim(F.col("stage"))))

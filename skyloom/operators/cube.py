@@ -142,20 +142,32 @@ def _displaced(store: DataFrame, grid: DataFrame, dt: float) -> DataFrame:
     p = wind_pairs(store).filter(F.col("_pair") == "uv10")
     j = p.join(grid.select("grid_id", "cell_id", "lat", "lon"), ["grid_id", "cell_id"])
     dlat, dlon = physics.wind_displacement("u", "v", "lat", dt)
-    return j.select("run_time", "step_hours", "grid_id", "cell_id", "lat", "lon", dlat.alias("dlat"), dlon.alias("dlon"))
+    return j.withColumns({"level": F.lit(10.0), "dlat": dlat, "dlon": dlon})
 
 
 def wind_displacement(store: DataFrame, grid: DataFrame, dt: float = 3600.0) -> DataFrame:
     """Degrees the 10 m wind moves a particle in ``dt`` seconds, per cell and step."""
-    return _displaced(store, grid, dt).drop("lat", "lon")
+    return _displaced(store, grid, dt).select("run_time", "step_hours", "grid_id", "cell_id", "dlat", "dlon")
+
+
+def _in_pixels(moved: DataFrame, zooms) -> DataFrame:
+    """Web Mercator pixels (``vx`` east, ``vy`` south) of each displacement at each zoom; beyond the map's edge latitudes count as the edge."""
+    d = moved.withColumn("zoom", F.explode(F.array(*map(F.lit, zooms))))
+    on_map = lambda lat: F.greatest(F.least(lat, F.lit(physics.MERCATOR_EDGE)), F.lit(-physics.MERCATOR_EDGE))
+    x0, y0 = physics.mercator_pixels(on_map(F.col("lat")), "lon", "zoom")
+    x1, y1 = physics.mercator_pixels(F.when(F.col("dlat").isNotNull(), on_map(F.col("lat") + F.col("dlat"))), F.col("lon") + F.col("dlon"), "zoom")
+    missing = F.col("u").isNull() | F.col("v").isNull()
+    return d.withColumns({"vx": F.when(~missing, x1 - x0), "vy": F.when(~missing, y1 - y0)})
 
 
 def wind_pixel_shift(store: DataFrame, grid: DataFrame, zooms=(4, 6, 8), dt: float = 3600.0) -> DataFrame:
     """Web Mercator pixels (``dx`` east, ``dy`` south) that the 10 m wind moves a particle in ``dt`` seconds, per zoom."""
-    d = _displaced(store, grid, dt).withColumn("zoom", F.explode(F.array(*map(F.lit, zooms))))
-    x0, y0 = physics.mercator_pixels("lat", "lon", "zoom")
-    x1, y1 = physics.mercator_pixels(F.col("lat") + F.col("dlat"), F.col("lon") + F.col("dlon"), "zoom")
-    return d.select("run_time", "step_hours", "grid_id", "cell_id", "zoom", (x1 - x0).alias("dx"), (y1 - y0).alias("dy"))
+    return _in_pixels(_displaced(store, grid, dt), zooms).select("run_time", "step_hours", "grid_id", "cell_id", "zoom", F.col("vx").alias("dx"), F.col("vy").alias("dy"))
+
+
+def wind_pixel_vectors(store: DataFrame, grid: DataFrame, zooms=(5,), dt: float = 3600.0) -> DataFrame:
+    """The 10 m wind of every cell as a vector in map pixels, with the whole field key, for drawing at each zoom."""
+    return _in_pixels(_displaced(store, grid, dt), zooms).select("zoom", *PAIR_KEY, "vx", "vy")
 
 
 def precip_rows(store: DataFrame, variable: str = "tp") -> DataFrame:

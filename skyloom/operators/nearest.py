@@ -6,16 +6,14 @@ On a regular latitude/longitude grid every row has one latitude and every
 column one longitude, so the planar distance splits into a latitude part and
 a longitude part and the nearest cell is the nearest row crossed with the
 nearest column. The search therefore runs on each grid's axes (a few thousand
-values per grid) instead of its cells. Which grids to search comes from a
-bucket index of grid boxes: a point looks at the grids registered in its own
-bucket and the eight around it, and a winner closer than the bucket size is
-provably the global winner. Points left without a certified winner try again
-with buckets 32 times larger, so a site far outside every grid still snaps
-to its true nearest cell, with no distance cap. Each round's winners are
-written to the scratch folder, so a round never recomputes the ones before it.
-
-Grids that are not regular (a curvilinear tile) are searched cell by cell
-through the same bucket scheme over their cells.
+values per grid) instead of its cells. A grid's box bounds the distance to its
+nearest cell from below and above; only grids whose lower bound is within the
+least upper bound are searched, usually one per point, however far the point
+lies from all grids. There is no distance cap.
+
+Grids that are not regular (a curvilinear tile) are searched cell by cell in
+buckets that grow until the winner is certain. Each round's winners are written
+to the scratch folder, so a round never recomputes the ones before it.
 """
 
 from __future__ import annotations
@@ -27,7 +25,8 @@ from pyspark.sql import functions as F
 
 from .staging import MAX_BROADCAST_ROWS, broadcast_if_small, materialise
 
-DEFAULT_BUCKET_DEG = 1.0
+# Grid boxes that a point is compared with at a time.
+BLOCK_GRIDS = 5_000
 CELL_BUCKET_DEG = 0.25
 GROWTH = 32
 # Buckets of this size hold every coordinate in one 3 x 3 neighbourhood.
@@ -84,39 +83,20 @@ def _escalate(points: DataFrame, key: str, first_size: float, best_at) -> DataFr
 
 
 def _axis_table(grid: DataFrame) -> DataFrame:
-    """Both axes of every grid in one small written table.
-
-    Rows: grid_id, kind ('y' latitude rows, 'x' longitude columns), idx, v (the
-    row's latitude or the column's longitude), v_hi (its largest value, equal
-    to v on a regular grid); per (grid, kind) the range lo..hi and the largest
-    gap g between neighbouring values, with the search bucket b = floor(v / g)
-    (a value nearest to any clamped coordinate lies within one gap, so in one
-    of three neighbouring buckets); per grid its box (lat0, lat1, lon0, lon1)
-    and gaps (gy, gx); and ``head`` marking one row per (grid, kind).
-
-    Each cell gives its row and its column in one pass (partial aggregation
-    before the shuffle); all windows share one partitioning by grid.
+    """One row per grid: its latitude rows ``ys`` and longitude columns ``xs`` as (v, idx) by value, and whether it is ``regular``.
+
+    Each cell gives its row and its column in one pass (partial aggregation before the shuffle).
     """
     pairs = grid.select("grid_id", F.explode(F.array(
         F.struct(F.lit("y").alias("kind"), F.col("y").alias("idx"), F.col("lat").alias("v")),
         F.struct(F.lit("x").alias("kind"), F.col("x").alias("idx"), F.col("lon").alias("v")))).alias("p"))
-    ax = (pairs.select("grid_id", "p.kind", "p.idx", "p.v")
-          .groupBy("grid_id", "kind", "idx").agg(F.min("v").alias("v"), F.max("v").alias("v_hi")))
-    by_kind = Window.partitionBy("grid_id", "kind")
-    gap = F.lead("v").over(by_kind.orderBy("v")) - F.col("v")
-    ax = ax.select("*", gap.alias("_gap"),
-                   (F.row_number().over(by_kind.orderBy("idx")) == 1).alias("head"))
-    ax = ax.select("grid_id", "kind", "idx", "v", "v_hi", "head",
-                   F.min("v").over(by_kind).alias("lo"), F.max("v").over(by_kind).alias("hi"),
-                   F.coalesce(F.max("_gap").over(by_kind), F.lit(1.0)).alias("g"))
-    by_grid = Window.partitionBy("grid_id")
-
-    def of(kind, c, agg):
-        return agg(F.when(F.col("kind") == kind, F.col(c))).over(by_grid)
-    ax = ax.select("*", of("y", "lo", F.min).alias("lat0"), of("y", "hi", F.max).alias("lat1"),
-                   of("y", "g", F.max).alias("gy"), of("x", "lo", F.min).alias("lon0"),
-                   of("x", "hi", F.max).alias("lon1"), of("x", "g", F.max).alias("gx"))
-    return _materialise(ax.withColumn("b", F.floor(F.col("v") / F.col("g"))))
+    values = (pairs.select("grid_id", "p.kind", "p.idx", "p.v")
+              .groupBy("grid_id", "kind", "idx").agg(F.min("v").alias("v"), F.max("v").alias("v_hi")))
+
+    def axis(kind):
+        return F.sort_array(F.collect_list(F.when(F.col("kind") == kind, F.struct("v", "idx"))))
+    return _materialise(values.groupBy("grid_id").agg(axis("y").alias("ys"), axis("x").alias("xs"),
+                                                      F.bool_and(F.col("v") == F.col("v_hi")).alias("regular")))
 
 
 def _box_buckets(boxes: DataFrame, size: float) -> DataFrame:
@@ -131,46 +111,58 @@ def _box_buckets(boxes: DataFrame, size: float) -> DataFrame:
             .select("grid_id", "bi", F.explode(F.sequence("j0", "j1")).alias("bj")))
 
 
-def _nearest_regular(points: DataFrame, grid: DataFrame, ax: DataFrame, key: str, bucket: float,
-                     few_points: bool) -> DataFrame:
-    heads = ax.filter(F.col("head"))
-    boxes = heads.filter(F.col("kind") == "y").select("grid_id", "lat0", "lat1", "gy", "lon0", "lon1", "gx")
-    summary = heads.select("grid_id", "kind", "lo", "hi", "g")
-    values = ax.select("grid_id", "kind", "b", "idx", "v")
-    cells = grid.select("grid_id", "y", "x", "cell_id", F.col("lat").alias("c_lat"), F.col("lon").alias("c_lon"))
+def _half_gap(axis: str):
+    """Half the largest gap between neighbouring values: no coordinate within the axis is farther from a value."""
+    n = F.size(axis) - 1
+    gaps = F.zip_with(F.slice(axis, 1, n), F.slice(axis, 2, n), lambda a, b: b["v"] - a["v"])
+    return F.coalesce(F.array_max(gaps), F.lit(0.0)) / 2
 
-    def best_at(pts: DataFrame, size: float) -> DataFrame:
-        # a pair may repeat (a grid in several neighbouring buckets); the minimum below absorbs it
-        cand = (_neighbour_keys(pts, key, size).join(_box_buckets(boxes, size), ["bi", "bj"])
-                .select(key, "grid_id", "lat", "lon"))
-        # both coordinates of each (point, grid) pair, searched on their axis in one join
-        q = cand.select(key, "grid_id", F.explode(F.array(
-            F.struct(F.lit("y").alias("kind"), F.col("lat").alias("q")),
-            F.struct(F.lit("x").alias("kind"), F.col("lon").alias("q")))).alias("_q"))
-        q = q.select(key, "grid_id", "_q.kind", "_q.q").join(summary, ["grid_id", "kind"])
-        clamped = F.least(F.greatest(F.col("q"), F.col("lo")), F.col("hi"))
-        q = q.select(key, "grid_id", "kind", "q", F.explode(F.array(
-            *[F.floor(clamped / F.col("g")) + d for d in (-1, 0, 1)])).alias("b"))
-        hits = q.join(values, ["grid_id", "kind", "b"])
-        gap = F.abs(F.col("v") - F.col("q"))
-        near = F.struct(gap.alias("gap"), F.col("idx"))
-        per_grid = hits.groupBy(key, "grid_id").agg(
-            F.min(F.when(F.col("kind") == "y", near)).alias("ny"),
-            F.min(F.when(F.col("kind") == "x", near)).alias("nx"))
-        d2 = F.col("ny.gap") * F.col("ny.gap") + F.col("nx.gap") * F.col("nx.gap")
-        return (per_grid.groupBy(key)
-                .agg(F.min(F.struct(d2.alias("d2"), "grid_id", F.col("ny.idx").alias("y"),
-                                    F.col("nx.idx").alias("x"))).alias("b"))
-                .select(key, "b.grid_id", "b.y", "b.x", "b.d2"))
-
-    won = _escalate(points, key, bucket, best_at)
+
+def _near_grids(points: DataFrame, axes: DataFrame, key: str, n_grids: int) -> DataFrame:
+    """Each point with the grids that can hold its nearest cell.
+
+    The boxes travel as a few rows of ``BLOCK_GRIDS`` each, so a point is compared with
+    all boxes inside an expression and only the grids left over become rows.
+    """
+    boxes = axes.select(F.pmod(F.xxhash64("grid_id"), F.lit(n_grids // BLOCK_GRIDS + 1)).alias("block"), F.struct(
+        "grid_id", F.element_at("ys", 1)["v"].alias("lat0"), F.element_at("ys", -1)["v"].alias("lat1"),
+        F.element_at("xs", 1)["v"].alias("lon0"), F.element_at("xs", -1)["v"].alias("lon1"),
+        _half_gap("ys").alias("gy"), _half_gap("xs").alias("gx")).alias("box"))
+    blocks = boxes.groupBy("block").agg(F.collect_list("box").alias("boxes"))
+
+    def away(q, lo, hi):
+        return F.greatest(lo - q, q - hi, F.lit(0.0))
+
+    def least(b):
+        dy, dx = away(F.col("lat"), b["lat0"], b["lat1"]), away(F.col("lon"), b["lon0"], b["lon1"])
+        return dy * dy + dx * dx
+
+    def most(b):
+        dy = F.greatest(away(F.col("lat"), b["lat0"], b["lat1"]), b["gy"])
+        dx = F.greatest(away(F.col("lon"), b["lon0"], b["lon1"]), b["gx"])
+        return dy * dy + dx * dx
+
+    pairs = points.crossJoin(blocks).withColumn("_most", F.array_min(F.transform("boxes", most)) * (2 - SAFETY))
+    return pairs.select(key, "lat", "lon", F.explode(F.filter("boxes", lambda b: least(b) <= F.col("_most"))).alias("_b")) \
+        .select(key, "lat", "lon", "_b.grid_id")
+
+
+def _nearest_regular(points: DataFrame, grid: DataFrame, axes: DataFrame, key: str, n_grids: int) -> DataFrame:
+    def nearest(axis, coord):
+        return F.array_min(F.transform(axis, lambda s: F.struct(F.abs(s["v"] - F.col(coord)).alias("gap"), s["idx"].alias("idx"))))
+    found = (_near_grids(points, axes, key, n_grids).join(axes, "grid_id")
+             .select(key, "lat", "lon", "grid_id", nearest("ys", "lat").alias("ny"), nearest("xs", "lon").alias("nx")))
+    d2 = F.col("ny.gap") * F.col("ny.gap") + F.col("nx.gap") * F.col("nx.gap")
+    best = F.min(F.struct(d2.alias("d2"), "grid_id", F.col("ny.idx").alias("y"), F.col("nx.idx").alias("x"), "lat", "lon"))
+    won = _materialise(found.groupBy(key).agg(best.alias("b")).select(key, "b.*"))
     # Far to one side of a grid, neighbouring rows (or columns) can round to the same distance though
     # one gap is smaller; the winner's neighbours are compared by distance so that the lowest cell_id wins.
     steps = F.array(*map(F.lit, (-1, 0, 1)))
-    around = (won.join(points.select(key, "lat", "lon"), key)
-              .select(key, "grid_id", "lat", "lon", "x", F.explode(F.transform(steps, lambda d: F.col("y") + d)).alias("y"))
+    around = (won.select(key, "grid_id", "lat", "lon", "x", F.explode(F.transform(steps, lambda d: F.col("y") + d)).alias("y"))
               .select(key, "grid_id", "lat", "lon", "y", F.explode(F.transform(steps, lambda d: F.col("x") + d)).alias("x")))
-    around = F.broadcast(around) if few_points else around
+    # At most nine rows per point meet the cells; they are broadcast when the points are few.
+    around = F.broadcast(around) if 9 * won.count() <= MAX_BROADCAST_ROWS else around
+    cells = grid.select("grid_id", "y", "x", "cell_id", F.col("lat").alias("c_lat"), F.col("lon").alias("c_lon"))
     dy, dx = F.abs(F.col("c_lat") - F.col("lat")), F.abs(F.col("c_lon") - F.col("lon"))
     return (cells.join(around, ["grid_id", "y", "x"])
             .groupBy(key, "grid_id").agg(F.min(F.struct((dy * dy + dx * dx).alias("d2"), "cell_id")).alias("b"))
@@ -193,8 +185,7 @@ def _nearest_irregular(points: DataFrame, grid: DataFrame, key: str) -> DataFram
     return _escalate(points, key, CELL_BUCKET_DEG, best_at)
 
 
-def nearest_cell(points: DataFrame, grid: DataFrame, key: str = "site_id",
-                 bucket: float = DEFAULT_BUCKET_DEG) -> DataFrame:
+def nearest_cell(points: DataFrame, grid: DataFrame, key: str = "site_id") -> DataFrame:
     """Nearest grid cell (over all grids) to each point with a lat and lon.
 
     Distance is planar squared degrees, d2 = dlat^2 + dlon^2, with no longitude
@@ -202,15 +193,14 @@ def nearest_cell(points: DataFrame, grid: DataFrame, key: str = "site_id",
     Returns ``key, grid_id, cell_id, d2``.
     """
     pts = points.filter(_has_position()).select(key, "lat", "lon")
-    # one row per point at most reaches the final join with the cells: broadcast it when the points are few
-    few = pts.limit(MAX_BROADCAST_ROWS + 1).count() <= MAX_BROADCAST_ROWS
-    ax = _axis_table(grid)
-    irregular = ax.filter(F.col("v") != F.col("v_hi")).select("grid_id").distinct()
-    if irregular.isEmpty():
-        return _nearest_regular(pts, grid, ax, key, bucket, few)
-    regular = grid.join(irregular, "grid_id", "left_anti")
-    parts = [_nearest_regular(pts, regular, ax.join(irregular, "grid_id", "left_anti"), key, bucket, few),
-             _nearest_irregular(pts, grid.join(irregular, "grid_id", "left_semi"), key)]
+    axes = _axis_table(grid)
+    kinds = {r["regular"]: r["count"] for r in axes.groupBy("regular").count().collect()}
+    if False not in kinds:
+        return _nearest_regular(pts, grid, axes, key, kinds.get(True, 0))
+    of_kind = lambda regular: grid.join(axes.filter(F.col("regular") == regular).select("grid_id"), "grid_id", "left_semi")
+    parts = [_nearest_irregular(pts, of_kind(False), key)]
+    if True in kinds:
+        parts.append(_nearest_regular(pts, of_kind(True), axes.filter("regular"), key, kinds[True]))
     both = reduce(lambda a, b: a.unionByName(b), parts)
     return (both.groupBy(key).agg(F.min(F.struct("d2", "grid_id", "cell_id")).alias("b"))
             .select(key, "b.grid_id", "b.cell_id", "b.d2"))

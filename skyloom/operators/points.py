@@ -8,11 +8,14 @@ lookup when the site table is small enough to broadcast.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.physics import distance_km, kelvin_to_celsius, wind_speed
 from ..functions.timefn import valid_time
+from ..sources.store import consolidate, read_consolidated
 from .staging import broadcast_if_small, materialise
 
 WIND_BUNDLE = "core-v2"
@@ -29,6 +32,13 @@ def site_point_extract(store: DataFrame, site_cells: DataFrame) -> DataFrame:
                     "variable", "level_type", "level", "step_type", "value"))
 
 
+SERIES_KEY = ["bundle", "step_type", "run_time", "step_hours"]
+
+
+def _at_level(variable: str, level_type: str, level: float):
+    return (F.col("variable") == variable) & (F.col("level_type") == level_type) & (F.col("level") == level)
+
+
 def point_series(store: DataFrame, site_cells: DataFrame, variable: str = "tp",
                  level_type: str = "surface", level: float = 0.0,
                  site_rows: DataFrame | None = None) -> DataFrame:
@@ -36,30 +46,29 @@ def point_series(store: DataFrame, site_cells: DataFrame, variable: str = "tp",
 
     A (bundle, run, step) counts as present for a site when the variable exists at
     that level anywhere in the site's grid. ``site_rows``, when given, is the
-    same store restricted to the sites' cells (cheaper to build); the values
-    are taken from it.
+    store restricted to the sites' cells (cheaper to build); the values are then
+    taken from it, and ``store`` only tells which fields there are, so it may
+    hold repeated keys.
     """
-    def pick(df):
-        return df.filter((F.col("variable") == variable) & (F.col("level_type") == level_type)
-                         & (F.col("level") == level))
-    rows = pick(store)
-    return _series(rows, rows if site_rows is None else pick(site_rows), site_cells)
+    wanted = _at_level(variable, level_type, level)
+    rows = store.filter(wanted)
+    return _series(rows, rows if site_rows is None else site_rows.filter(wanted), site_cells).drop("step_type")
 
 
-def _series(rows: DataFrame, site_rows: DataFrame, site_cells: DataFrame) -> DataFrame:
-    """Site series from the steps present in each grid (``rows``) and the values at the sites' cells.
+def _series(fields: DataFrame, site_rows: DataFrame, site_cells: DataFrame) -> DataFrame:
+    """Site series from the steps present in each grid (``fields``) and the values at the sites' cells.
 
     The store side is only aggregated (present steps, map-side) or cut to the
-    sites' cells by a join with the small site table; the left join that
-    leaves NULL for a missing cell happens on site-sized data.
+    sites' cells by a join with the small site table. Steps and values meet in a
+    group rather than a join, so that a NULL bundle matches itself.
     """
-    present = rows.select("grid_id", "bundle", "run_time", "step_hours").distinct()
     sc = site_cells.select("site_id", "grid_id", "cell_id")
-    frame = present.join(sc, "grid_id")
-    at_sites = (site_rows.select("grid_id", "cell_id", "bundle", "run_time", "step_hours", "value")
-                .join(sc, ["grid_id", "cell_id"]))
-    return (frame.join(at_sites, ["site_id", "grid_id", "cell_id", "bundle", "run_time", "step_hours"], "left")
-            .select("site_id", "bundle", "run_time", "step_hours", valid_time().alias("valid_time"), "value"))
+    expected = (fields.select("grid_id", *SERIES_KEY).distinct().join(sc, "grid_id")
+                .select("site_id", *SERIES_KEY, F.lit(None).cast("float").alias("value")))
+    found = site_rows.select("grid_id", "cell_id", *SERIES_KEY, "value").join(sc, ["grid_id", "cell_id"])
+    return (expected.unionByName(found.select("site_id", *SERIES_KEY, "value"))
+            .groupBy("site_id", *SERIES_KEY).agg(F.max("value").alias("value"))
+            .select("site_id", *SERIES_KEY, valid_time().alias("valid_time"), "value"))
 
 
 def site_wind_profile(store: DataFrame, site_cells: DataFrame) -> DataFrame:
@@ -152,27 +161,71 @@ def head_tail(series: DataFrame, key: str = "site_id", order=("valid_time", "run
     return out.select(key, "run_time", "step_hours", F.col("position").cast("int"), "end", value)
 
 
-# Up to this many (grid, cell) pairs are pushed to the scan as literals; more are joined.
+# Up to this many cell ids are pushed to the scan as literals; more are joined.
 MAX_LITERAL_CELLS = 10_000
 
 
-def point_series_pruned(store: DataFrame, site_cells: DataFrame, variable: str = "tp",
-                        level_type: str = "surface", level: float = 0.0) -> DataFrame:
-    """:func:`point_series` with the sites' cell ids pushed down to the store scan.
+def save_series_store(rows: DataFrame, path: str) -> None:
+    """Save store rows for site series: a cell-major copy, and a small table of the fields it holds."""
+    consolidate(rows, f"{path}/cells")
+    cells = read_consolidated(rows.sparkSession, f"{path}/cells")
+    (cells.select("variable", "level_type", "level", "grid_id", *SERIES_KEY).distinct()
+     .coalesce(1).write.mode("overwrite").parquet(f"{path}/fields"))
+
+
+def stored_site_series(spark: SparkSession, path: str, site_cells: DataFrame, variable: str = "tp",
+                       level_type: str = "surface", level: float = 0.0) -> DataFrame:
+    """The series of one variable at every site from the store saved at ``path``; nothing else is read.
+
+    One row per site, bundle, step type, run and step that the site's grid holds
+    for the variable at that level, NULL where the site's cell has no value.
 
-    The site-to-cell table is small, but a join only pushes ``IsNotNull`` to
-    the scan. When the number of distinct cells is within
-    ``MAX_LITERAL_CELLS`` (checked first), the ids go to the scan as an ``In``
-    filter, so a cell-major store skips every row group outside the sites'
-    cells. Above the bound the plain join is used.
+    A join pushes only ``IsNotNull`` to the scan. While the distinct cells are within
+    ``MAX_LITERAL_CELLS``, their ids go to the scan as an ``In`` filter, so
+    the cell-major copy skips every row group without them.
     """
-    cells = site_cells.select("grid_id", "cell_id").distinct()
-    if cells.count() > MAX_LITERAL_CELLS:
-        return point_series(store, site_cells, variable, level_type, level)
-    ids = sorted({r["cell_id"] for r in cells.collect()})
-    rows = store.filter((F.col("variable") == variable) & (F.col("level_type") == level_type)
-                        & (F.col("level") == level))
-    return _series(rows, rows.filter(F.col("cell_id").isin(ids)), site_cells)
+    wanted = _at_level(variable, level_type, level)
+    rows = read_consolidated(spark, f"{path}/cells").filter(wanted)
+    ids = [r["cell_id"] for r in site_cells.select("cell_id").distinct().limit(MAX_LITERAL_CELLS + 1).collect()]
+    if len(ids) <= MAX_LITERAL_CELLS:
+        rows = rows.filter(F.col("cell_id").isin(sorted(ids)))
+    return _series(spark.read.parquet(f"{path}/fields").filter(wanted), rows, site_cells)
+
+
+FIELD_SERIES = ["bundle", "variable", "level_type", "level", "step_type"]
+
+
+def site_step_gaps(store: DataFrame, site_rows: DataFrame, site_cells: DataFrame) -> DataFrame:
+    """Per site and run, the hours without a value for a series that the run carries somewhere.
+
+    A series is one bundle, variable, level and step type; ``site_rows`` is the
+    store at the sites' cells. ``seen_in`` tells where the series has a value at
+    that hour: in another cell of the site's ``grid``, only in other grids of the
+    ``run``, or in ``none``.
+
+    The store is reduced to one row per run, series, hour and grid before it meets the sites.
+    """
+    held = materialise(store.groupBy("run_time", *FIELD_SERIES, "step_hours", "grid_id")
+                       .agg(F.bool_or(F.col("value").isNotNull()).alias("has")), "held-fields")
+    hours = held.groupBy("run_time").agg(F.collect_set("step_hours").alias("hours"))
+    # Per run and series: each grid with the hours at which it has a value.
+    grids = (held.filter("has").groupBy("run_time", *FIELD_SERIES, "grid_id").agg(F.collect_set("step_hours").alias("steps"))
+             .groupBy("run_time", *FIELD_SERIES).agg(F.map_from_entries(F.collect_list(F.struct("grid_id", "steps"))).alias("grids")))
+    carried = broadcast_if_small(materialise(grids.join(hours, "run_time"), "carried-series"))
+    sc = site_cells.select("site_id", "grid_id", "cell_id")
+    key = ["site_id", "run_time", *FIELD_SERIES]
+    # Every site is asked about every series, so that one without any value is found too.
+    expected = sc.select("site_id").crossJoin(carried.select("run_time", *FIELD_SERIES)).withColumn("step_hours", F.lit(None).cast("int"))
+    found = site_rows.filter(F.col("value").isNotNull()).join(sc, ["grid_id", "cell_id"]).select(*key, "step_hours")
+    steps = expected.unionByName(found).groupBy(*key).agg(F.collect_set("step_hours").alias("found"))
+    other = carried.select(*[F.col(c).alias(f"_{c}") for c in ["run_time", *FIELD_SERIES]], "grids", "hours")
+    same = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in ["run_time", *FIELD_SERIES]])
+    gaps = (steps.join(other, same).select(*key, "grids", F.explode(F.array_except("hours", "found")).alias("step_hours"))
+            .join(sc.select("site_id", "grid_id"), "site_id"))
+    at = lambda steps: F.array_contains(steps, F.col("step_hours"))
+    seen = (F.when(F.coalesce(at(F.col("grids")[F.col("grid_id")]), F.lit(False)), "grid")
+            .when(F.exists(F.map_values("grids"), at), "run").otherwise("none"))
+    return gaps.select(*key, "step_hours", seen.alias("seen_in"))
 
 
 def site_daily_summary(store: DataFrame, site_cells: DataFrame) -> DataFrame:

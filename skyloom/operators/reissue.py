@@ -49,7 +49,7 @@ def compare_sides(candidates: DataFrame, rtol: float = RTOL, atol: float = ATOL)
 
     ``candidates`` are candidate store rows with provenance and a boolean
     ``reissue``. Each side keeps its own latest message per key. ``close`` is
-    true when both values are NULL, or both are numbers within the tolerance.
+    true when both sides hold the key and both values are NULL, or both are numbers within the tolerance.
     """
     b_rows = materialise(candidates.filter(F.col("reissue")), "reissued")
     b_fields = broadcast_if_small(materialise(b_rows.select(*FIELD).distinct(), "reissued-fields"))
@@ -59,7 +59,8 @@ def compare_sides(candidates: DataFrame, rtol: float = RTOL, atol: float = ATOL)
     b = F.col("b_value")
     diff = b.cast("double") - a.cast("double")
     within = F.abs(diff) <= F.lit(atol) + F.lit(rtol) * F.abs(b.cast("double"))
-    close = (F.when(a.isNull() & b.isNull(), F.lit(True))
+    both = F.col("a_ver").isNotNull() & F.col("b_ver").isNotNull()
+    close = (F.when(~both, F.lit(False)).when(a.isNull() & b.isNull(), F.lit(True))
              .when(a.isNull() | b.isNull(), F.lit(False))
              .otherwise(within))
     return sides.select(*STORE_KEY, a.alias("value_a"), b.alias("value_b"), diff.alias("difference"),

@@ -145,6 +145,11 @@ def union_listings(spark: SparkSession, folder: str) -> DataFrame:
     return A.union_listings(_t(spark, folder, "remote_listing"))
 
 
+def delivery_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Every forecast file from listing and download log to landing area and index, with where it got stuck."""
+    return A.delivery_audit(*(_t(spark, folder, t) for t in ("remote_listing", "fetch_log", "forecast_files", "grib_messages")))
+
+
 def fetch_status_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Attempts, files and latest outcomes per download status."""
     return A.fetch_status_counts(_t(spark, folder, "fetch_log"))
@@ -455,3 +460,17 @@ SELECT message_id, cell_id,
        CASE WHEN value IS NULL OR isnan(value) THEN CAST(0 AS FLOAT) ELSE value END AS value_filled
 FROM field_values
 """
+
+DELIVERY_AUDIT_SQL = with_ctes(STORE_CTES_SQL, body="""
+, copies AS (SELECT regexp_extract(l.path, '([^/]*)$', 1) AS filename, coalesce(e.max_end <= l.length, false) AS good,
+                    coalesce(e.max_end > l.length, false) AS cut
+             FROM landed l LEFT JOIN extent e ON e.path = l.path),
+names AS (SELECT filename FROM remote_listing UNION SELECT filename FROM fetch_log UNION SELECT filename FROM copies),
+last AS (SELECT filename, status FROM fetch_log
+         QUALIFY row_number() OVER (PARTITION BY filename ORDER BY attempted_at DESC, attempt_id DESC) = 1)
+SELECT n.filename, n.filename IN (SELECT filename FROM remote_listing) AS listed, t.status AS last_status,
+       CASE WHEN c.good THEN 'ready' WHEN c.cut THEN 'truncated' WHEN c.good IS NOT NULL THEN 'no_messages'
+            WHEN t.status IS NULL THEN 'not_tried' WHEN t.status = 'failed' THEN 'failed' ELSE 'lost' END AS state
+FROM names n LEFT JOIN last t ON t.filename = n.filename
+LEFT JOIN (SELECT filename, bool_or(good) AS good, bool_or(cut) AS cut FROM copies GROUP BY filename) c ON c.filename = n.filename
+""")

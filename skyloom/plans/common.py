@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators.ingest import ingest_forecast_store
+from ..operators.ingest import candidate_rows, ingest_forecast_store
 from ..operators.nearest import nearest_cell
 from ..operators.staging import broadcast_if_small, materialise
 from ..sources.tables import read_table
@@ -19,6 +19,12 @@ def store(spark: SparkSession, folder: str, keep_provenance: bool = False,
                                  keep_provenance=keep_provenance, cells=cells, cluster_by=cluster_by)
 
 
+def store_candidates(spark: SparkSession, folder: str, with_path: bool = False) -> DataFrame:
+    """The store's rows before superseded messages are dropped; enough to tell which keys it holds."""
+    return candidate_rows(read_table(spark, folder, "forecast_files"), read_table(spark, folder, "grib_messages"),
+                          read_table(spark, folder, "field_values"), with_path=with_path)
+
+
 def site_store(spark: SparkSession, folder: str, cells: DataFrame) -> DataFrame:
     """The store at the sites' cells only (``cells`` is a small staged table from :func:`site_cells`)."""
     return store(spark, folder, cells=cells)

@@ -53,6 +53,11 @@ def wind_pixel_shift(spark: SparkSession, folder: str) -> DataFrame:
     return K.wind_pixel_shift(store(spark, folder, cluster_by=K.PAIR_KEY), read_table(spark, folder, "grid_cells"))
 
 
+def wind_pixel_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 10 m wind at each cell as a vector in map pixels at zoom 5."""
+    return K.wind_pixel_vectors(store(spark, folder, cluster_by=K.PAIR_KEY), read_table(spark, folder, "grid_cells"))
+
+
 def precip_class(spark: SparkSession, folder: str) -> DataFrame:
     """Precipitation class and display colour of each tp cell."""
     return K.precip_class(store(spark, folder))
@@ -169,6 +174,24 @@ SELECT run_time, bundle, variable, level_type, level, step_type, step_hours, gri
 FROM store WHERE variable IN ('t2m', 'd2m', 't', 'ta')
 """)
 
+_DISPLACED = _PAIRS + """
+, moved AS (
+  SELECT p.*, g.lat, g.lon, greatest(least(g.lat, 85.0511287798), -85.0511287798) AS lat_a,
+         greatest(least(g.lat + degrees(CAST(v AS DOUBLE) * 3600.0 / 6371000.0), 85.0511287798), -85.0511287798) AS lat_b,
+         degrees(CAST(u AS DOUBLE) * 3600.0 / (6371000.0 * CASE WHEN abs(cos(radians(g.lat))) < 0.001 THEN 0.001
+                                                                ELSE cos(radians(g.lat)) END)) AS dlon
+  FROM pairs p JOIN grid_cells g ON g.grid_id = p.grid_id AND g.cell_id = p.cell_id
+  WHERE p.pair = 'uv10' AND nu > 0 AND nv > 0)
+"""
+
+WIND_PIXEL_VECTORS_SQL = _store_sql(_DISPLACED + """
+SELECT 5 AS zoom, run_time, bundle, level_type, level, step_type, step_hours, grid_id, cell_id,
+       CASE WHEN v IS NOT NULL THEN dlon / 360 * 8192 END AS vx,
+       CASE WHEN u IS NOT NULL AND v IS NOT NULL THEN
+         (ln(tan(radians(lat_a)) + 1 / cos(radians(lat_a))) - ln(tan(radians(lat_b)) + 1 / cos(radians(lat_b)))) / pi() * 4096 END AS vy
+FROM moved
+""")
+
 WIND_DISPLACEMENT_SQL = _store_sql(_PAIRS + """
 , j AS (SELECT p.*, g.lat, cos(radians(g.lat)) AS c0 FROM pairs p
         JOIN grid_cells g ON g.grid_id = p.grid_id AND g.cell_id = p.cell_id

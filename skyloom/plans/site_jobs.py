@@ -11,7 +11,7 @@ from ..operators.staging import materialise
 from ..session import scratch_dir
 from ..sources.store import write_csv
 from ..sources.tables import read_table
-from .common import SITE_CELLS_CTES_SQL, STORE_CTES_SQL, site_cells, site_store, store, with_ctes
+from .common import SITE_CELLS_CTES_SQL, STORE_CTES_SQL, site_cells, site_store, store, store_candidates, with_ctes
 
 
 def nearest_cell(spark: SparkSession, folder: str) -> DataFrame:
@@ -24,18 +24,38 @@ def point_series(spark: SparkSession, folder: str, variable: str = "tp", level_t
                  level: float = 0.0) -> DataFrame:
     """One variable over all runs and steps at each site's nearest cell."""
     cells = site_cells(spark, folder)
-    return P.point_series(store(spark, folder), cells, variable, level_type, level,
+    return P.point_series(store_candidates(spark, folder), cells, variable, level_type, level,
                           site_rows=site_store(spark, folder, cells))
 
 
-def site_point_extract(spark: SparkSession, folder: str) -> DataFrame:
-    """Every bundle, variable and level at each site's nearest cell, in long form; also written as CSV with a header."""
+def stored_site_series(spark: SparkSession, folder: str, variable: str = "tp", level_type: str = "surface",
+                       level: float = 0.0) -> DataFrame:
+    """Save the consolidated store, then answer the series of one variable at every site from the saved copy."""
+    path = scratch_dir(spark, "series-store")
+    P.save_series_store(store(spark, folder), path)
+    return P.stored_site_series(spark, path, site_cells(spark, folder), variable, level_type, level)
+
+
+def site_extract(spark: SparkSession, folder: str) -> DataFrame:
+    """Every bundle, variable and level at each site's nearest cell, in long form."""
     cells = site_cells(spark, folder)
-    rows = materialise(P.site_point_extract(site_store(spark, folder, cells), cells), "site-extract")
+    return P.site_point_extract(site_store(spark, folder, cells), cells)
+
+
+def site_point_extract(spark: SparkSession, folder: str) -> DataFrame:
+    """:func:`site_extract` written as CSV with a header; the rows that were written."""
+    rows = materialise(site_extract(spark, folder), "site-extract")
     write_csv(rows, scratch_dir(spark, "site-extract-csv"))
     return rows
 
 
+def site_step_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Per site and run, the forecast hours without a value for a series that the run carries elsewhere."""
+    cells = site_cells(spark, folder)
+    field = ["run_time", "bundle", "variable", "level_type", "step_type", "step_hours", "grid_id"]
+    return P.site_step_gaps(store(spark, folder, cluster_by=field), site_store(spark, folder, cells), cells)
+
+
 def site_wind_profile(spark: SparkSession, folder: str) -> DataFrame:
     """u, v and speed at 80 m and 100 m per site, run and step."""
     cells = site_cells(spark, folder)
@@ -67,12 +87,12 @@ def site_grid_coverage(spark: SparkSession, folder: str) -> DataFrame:
 
 def extract_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Rows, bundles, variables, time range and steps of each site's extract."""
-    return P.extract_summary(site_point_extract(spark, folder))
+    return P.extract_summary(site_extract(spark, folder))
 
 
 def order_result(spark: SparkSession, folder: str) -> DataFrame:
     """Rank of each extract row per site by time, bundle, variable and the rest of the key."""
-    return P.order_result(site_point_extract(spark, folder))
+    return P.order_result(site_extract(spark, folder))
 
 
 def head_tail(spark: SparkSession, folder: str, head: int = 5, tail: int = 5) -> DataFrame:
@@ -86,14 +106,40 @@ NEAREST_CELL_SQL = with_ctes(SITE_CELLS_CTES_SQL, body="""
 SELECT site_id, grid_id, cell_id, d2, sqrt(d2) * 111 AS distance_km FROM site_cells
 """)
 
-POINT_SERIES_SQL = with_ctes(STORE_CTES_SQL, SITE_CELLS_CTES_SQL, body=f"""
-, rows_ AS (SELECT * FROM store WHERE variable = 'tp' AND level_type = 'surface' AND level = 0),
-present AS (SELECT DISTINCT grid_id, bundle, run_time, step_hours FROM rows_)
-SELECT sc.site_id, p.bundle, p.run_time, p.step_hours,
-       p.run_time + p.step_hours * INTERVAL 1 HOUR AS valid_time, r.value
-FROM present p JOIN site_cells sc ON sc.grid_id = p.grid_id
-LEFT JOIN rows_ r ON r.grid_id = p.grid_id AND r.cell_id = sc.cell_id AND r.bundle = p.bundle
-  AND r.run_time = p.run_time AND r.step_hours = p.step_hours
+_SERIES_CTES = """
+rows_ AS (SELECT * FROM store WHERE variable = 'tp' AND level_type = 'surface' AND level = 0),
+present AS (SELECT DISTINCT grid_id, bundle, step_type, run_time, step_hours FROM rows_),
+series AS (
+  SELECT sc.site_id, p.bundle, p.step_type, p.run_time, p.step_hours,
+         p.run_time + p.step_hours * INTERVAL 1 HOUR AS valid_time, r.value
+  FROM present p JOIN site_cells sc ON sc.grid_id = p.grid_id
+  LEFT JOIN rows_ r ON r.grid_id = p.grid_id AND r.cell_id = sc.cell_id AND r.run_time = p.run_time
+    AND r.step_hours = p.step_hours AND r.bundle IS NOT DISTINCT FROM p.bundle
+    AND r.step_type IS NOT DISTINCT FROM p.step_type)
+"""
+
+POINT_SERIES_SQL = with_ctes(STORE_CTES_SQL, SITE_CELLS_CTES_SQL, _SERIES_CTES, body="""
+SELECT site_id, bundle, run_time, step_hours, valid_time, value FROM series
+""")
+
+STORED_SITE_SERIES_SQL = with_ctes(STORE_CTES_SQL, SITE_CELLS_CTES_SQL, _SERIES_CTES, body="SELECT * FROM series")
+
+SITE_STEP_GAPS_SQL = with_ctes(STORE_CTES_SQL, SITE_CELLS_CTES_SQL, body="""
+, held AS (SELECT * FROM store WHERE value IS NOT NULL),
+carried AS (SELECT DISTINCT run_time, bundle, variable, level_type, level, step_type FROM held),
+hours AS (SELECT DISTINCT run_time, step_hours FROM store),
+seen AS (SELECT run_time, bundle, variable, level_type, level, step_type, step_hours, list(DISTINCT grid_id) AS grids
+         FROM held GROUP BY ALL)
+SELECT sc.site_id, c.*, h.step_hours,
+       CASE WHEN list_contains(s.grids, sc.grid_id) THEN 'grid' WHEN s.grids IS NOT NULL THEN 'run' ELSE 'none' END AS seen_in
+FROM carried c JOIN hours h ON h.run_time = c.run_time CROSS JOIN site_cells sc
+LEFT JOIN seen s ON s.run_time = c.run_time AND s.step_hours = h.step_hours AND s.variable = c.variable
+  AND s.bundle IS NOT DISTINCT FROM c.bundle AND s.level_type IS NOT DISTINCT FROM c.level_type
+  AND s.level IS NOT DISTINCT FROM c.level AND s.step_type IS NOT DISTINCT FROM c.step_type
+WHERE NOT EXISTS (SELECT 1 FROM held v WHERE v.grid_id = sc.grid_id AND v.cell_id = sc.cell_id
+  AND v.run_time = c.run_time AND v.step_hours = h.step_hours AND v.variable = c.variable
+  AND v.bundle IS NOT DISTINCT FROM c.bundle AND v.level_type IS NOT DISTINCT FROM c.level_type
+  AND v.level IS NOT DISTINCT FROM c.level AND v.step_type IS NOT DISTINCT FROM c.step_type)
 """)
 
 SITE_POINT_EXTRACT_SQL = with_ctes(STORE_CTES_SQL, SITE_CELLS_CTES_SQL, body=f"""

@@ -90,6 +90,16 @@ def test_matches_brute_force(spark, points, height, width):
     assert {k: v[:2] for k, v in got.items()} == {k: v[:2] for k, v in want.items()}
 
 
+def test_far_sites_and_many_overlapping_grids(spark, monkeypatch):
+    monkeypatch.setattr(N, "BLOCK_GRIDS", 7)
+    rng = np.random.default_rng(8)
+    grid = [r for i in range(20) for r in regular_grid(f"g{i:02}", *np.round(rng.uniform(-20, 20, 2), 3).tolist(), 3 + i % 4, 1 + i % 5, 0.3)]
+    sites = [(i, *map(float, p)) for i, p in enumerate(np.r_[rng.uniform(-25, 25, (150, 2)), rng.uniform(-180, 180, (50, 2)), [[1e4, -1e4]]])]
+    got, want = run(spark, grid, sites), brute(grid, sites)
+    assert {k: v[:2] for k, v in got.items()} == {k: v[:2] for k, v in want.items()}
+    assert run(spark, [], sites) == {} and run(spark, grid, []) == {}
+
+
 def test_nearest_within_radius(spark):
     sites = spark.createDataFrame([(1, 0.0, 0.0), (2, 0.05, 0.0), (3, 0.0, 0.1), (4, None, None)], SITE_SCHEMA)
     probes = spark.createDataFrame([(10, 0.03, 0.0), (11, 0.0, 0.05), (12, 5.0, 5.0), (13, 0.025, 0.0)],

@@ -5,10 +5,9 @@ import os
 from pyspark.sql import functions as F
 
 from skyloom.operators.ingest import ingest_forecast_store
-from skyloom.operators.points import point_series_pruned
+from skyloom.operators.points import save_series_store, stored_site_series
 from skyloom.plans.common import site_cells
 from skyloom.session import scratch_dir
-from skyloom.sources.store import consolidate, read_consolidated
 from skyloom.sources.tables import read_table
 
 
@@ -31,8 +30,8 @@ def test_point_series_pushes_cells_to_the_scan(spark, sf001):
     path = scratch_dir(spark, "test-plan-store")
     s = ingest_forecast_store(read_table(spark, sf001, "forecast_files"), read_table(spark, sf001, "grib_messages"),
                               read_table(spark, sf001, "field_values"))
-    consolidate(s, path)
-    ps = point_series_pruned(read_consolidated(spark, path), site_cells(spark, sf001))
+    save_series_store(s, path)
+    ps = stored_site_series(spark, path, site_cells(spark, sf001))
     p = plan(ps)
     assert "In(cell_id, [" in p
     assert "PartitionFilters: [isnotnull(variable" in p and "(variable" in p
