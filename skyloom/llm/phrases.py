@@ -34,7 +34,7 @@ _ENDS, _BETWEEN = np.isin(np.arange(256), list(PIECE_ENDS)), np.isin(np.arange(2
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 2**64)
 #: Texts are worked on in groups of about this many bytes; longer ones are cut between pieces.
-GROUP_BYTES = 4_000_000
+GROUP_BYTES = 2_000_000
 #: Bits of the largest bitmap of frequent fingerprints, as a power of two (64 MB), and of each part of it.
 MOST_BITS, PART_BITS = 29, 16
 
