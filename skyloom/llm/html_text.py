@@ -1,29 +1,34 @@
 """Main text of web pages by template deduction over the pages of a host.
 
-Tags (as paths) and text blocks are tokens. Over a host's pages each token has an
-occurrence vector, known by a sum of page hashes, so that tokens sharing a vector
-meet without any task seeing all pages. A class of tokens with one vector is
-valid when it holds tags and enough different pages; valid classes nest by path
-into the host's template. Pages with the same longest block are copies of one. Text that belongs to a valid class is part of the template, like
-menus, notices and forms, and goes; all other text stays. Where the slot that
-holds most of the free text has article elements, these are the main text.
+Elements (as paths of tags and classes) and text blocks are tokens. Over a host's
+pages each token has an occurrence vector, known by a sum of page hashes, so that
+tokens sharing a vector meet without any task seeing all pages. A class of tokens
+with one vector is valid when it holds elements and enough different pages; pages
+with the same longest block are copies of one. Text that belongs to a valid class
+is part of the host's template, like menus, notices and forms.
+
+Template text goes. Within an article only whole parts go: a list or division whose
+text is all template, as a menu is, but not a heading or paragraph that happens to
+stand on every page. Where most of a host's free text is in article elements,
+these are the main text.
 """
 
 from __future__ import annotations
 
 import html
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import lru_cache, partial
 
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators.staging import broadcast_if_small, materialise
+from ..operators.staging import materialise
+from .joins import join_uneven
 from .text import utf8
 
 _TAG = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([A-Za-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|<(/?)([A-Za-z][^\s/>]*)([^>]*)(?:>|\Z)", re.S)
@@ -38,31 +43,52 @@ SELF_CLOSING = {"p": {"p"}, "li": {"li", "p"}, "dt": {"dt", "dd", "p"}, "dd": {"
 ARTICLE = frozenset({"article", "main"})
 #: Elements that never hold an article's text; header only outside an article's start.
 ASIDE = frozenset("head nav footer aside form button select template svg canvas object audio video dialog menu".split())
-#: Words in class, id and role names that mark the same.
+#: Elements that hold parts of a page, rather than a piece of its text.
+HOLDERS = frozenset("article aside div dl footer form header main menu nav ol section span table ul".split())
+#: Words in the class, id and role of a holder that mark the same, and those that can stand beside them.
 ASIDE_NAMES = frozenset("ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies disqus footer menu modal nav navbar navigation newsletter notice notices popup promo promotion related search share sharing sidebar social sponsor sponsored subscribe toolbar widget".split())
+BESIDE_NAMES = frozenset("area article bar block bottom box buttons container entry form global header holder icons inner item items left links list main media module outer page panel post posts primary right secondary section site slot text top user wrap wrapper".split())
 
-#: Elements nested deeper than this have the path of the last one above.
-_DEEPEST = 60
+
+@lru_cache(maxsize=10_000)
+def _marks_aside(name: str) -> bool:
+    """Whether a name as a whole says so: ``cookie-notice`` does, ``related-work`` does not."""
+    words = {w.lower() for w in re.findall(r"[A-Z]?[a-z]+|[A-Z]+", name)}
+    return bool(words & ASIDE_NAMES) and words <= ASIDE_NAMES | BESIDE_NAMES
 
 
 @dataclass(frozen=True)
 class Block:
-    """Some text between two block tags: its place in the page and what holds it."""
+    """Some text between two block tags: what holds it, as a token and as an element of the page."""
 
     text: str
-    path: str
+    path: int
     article: bool
+    #: The innermost holder within an article, by its number in the page; -1 without.
+    holder: int
+
+
+@dataclass(frozen=True)
+class Page:
+    #: Text outside of boilerplate elements, in page order.
+    blocks: list[Block]
+    #: How often each path of elements occurs.
+    paths: dict[int, int]
+    #: The holder around each holder within an article.
+    around: list[int]
 
 
-def parse(page: str) -> tuple[list[Block], dict[str, int]]:
-    """Text blocks outside of boilerplate elements, in page order, and how often each path of tags occurs.
+def parse(page: str) -> Page:
+    """The text blocks and elements of a page.
 
     Tags may be left open. A closing tag without an open one is ignored; an open
-    one inside another that closes ends with it.
+    one inside another that closes ends with it. The time taken is in proportion to the page.
     """
-    stack: list[tuple[str, str, bool, bool]] = []  # tag, path, in boilerplate, in an article
+    stack: list[tuple[str, int, int, bool, bool, int]] = []  # tag, path, path of the holder, in boilerplate, in an article, holder
+    open_tags, open_blocks = Counter(), []  # how many of each tag are open, and where the open block elements are
     blocks: list[Block] = []
-    paths: dict[str, int] = defaultdict(int)
+    paths: dict[int, int] = defaultdict(int)
+    around: list[int] = []
     parts: list[str] = []
     at = 0
 
@@ -70,18 +96,19 @@ def parse(page: str) -> tuple[list[Block], dict[str, int]]:
         text = " ".join("".join(parts).split())
         parts.clear()
         if text:
-            _, path, _, article = stack[-1] if stack else ("", "", False, False)
-            blocks.append(Block(text, path, article))
+            _, _, path, _, article, holder = stack[-1] if stack else ("", 0, 0, False, False, -1)
+            blocks.append(Block(text, path, article, holder))
 
     def close(down_to: int) -> None:
-        for tag, *_ in reversed(stack[down_to:]):
-            if tag in BLOCK:
-                flush()
-                break
+        if open_blocks and open_blocks[-1] >= down_to:
+            flush()
+        while open_blocks and open_blocks[-1] >= down_to:
+            open_blocks.pop()
+        open_tags.subtract(tag for tag, *_ in stack[down_to:])
         del stack[down_to:]
 
     while match := _TAG.search(page, at):
-        if match.start() > at and not (stack and stack[-1][2]):
+        if match.start() > at and not (stack and stack[-1][3]):
             parts.append(html.unescape(page[at:match.start()]))
         at = match.end()
         end, tag, names = match.group(1, 2, 3) if match[2] else match.group(4, 5, 6)
@@ -89,10 +116,8 @@ def parse(page: str) -> tuple[list[Block], dict[str, int]]:
             continue
         tag = tag.lower()
         if end:
-            for i in range(len(stack) - 1, -1, -1):
-                if stack[i][0] == tag:
-                    close(i)
-                    break
+            if open_tags[tag] > 0:
+                close(next(i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == tag))
             continue
         if tag in RAW:
             stop = re.compile(rf"</{tag}[^>]*>", re.I).search(page, at)
@@ -100,66 +125,73 @@ def parse(page: str) -> tuple[list[Block], dict[str, int]]:
             continue
         if tag == "br":
             parts.append(" ")
-        ends = SELF_CLOSING.get(tag)
-        if ends:
-            for i in range(len(stack) - 1, -1, -1):
-                if stack[i][0] in ends:
-                    close(i)
-                elif stack[i][0] in BLOCK:
-                    break
+        while open_blocks and stack[open_blocks[-1]][0] in SELF_CLOSING.get(tag, ()):
+            close(open_blocks[-1])
         if tag in BLOCK:
             flush()
-        named = [(k.lower(), v.strip("\"'").lower()) for k, v in _NAMES.findall(names or "")]
-        _, path, aside, article = stack[-1] if stack else ("", "", False, False)
-        if len(stack) < _DEEPEST:
-            path = f"{path}/{tag}" + "".join(f".{v}" for k, v in named if k == "class")
-        if tag not in ("html", "body", *ARTICLE):
-            aside |= tag in ASIDE or tag == "header" and not article or any(w in ASIDE_NAMES for _, v in named for w in re.split(r"[^a-z]+", v))
+        named = [(k.lower(), v.strip("\"'")) for k, v in _NAMES.findall(names or "")]
+        _, path, held, aside, article, holder = stack[-1] if stack else ("", 0, 0, False, False, -1)
+        path = _key(str(path), tag, *(v for k, v in named if k == "class"))
         paths[path] += 1
-        if tag not in VOID and not (names or "").endswith("/"):
-            stack.append((tag, path, aside, article or tag in ARTICLE))
-    if at < len(page) and not (stack and stack[-1][2]):
+        if tag not in ("html", "body", *ARTICLE):
+            aside |= tag in ASIDE or tag == "header" and not article or tag in HOLDERS and any(_marks_aside(v) for _, v in named)
+        if tag in VOID or (names or "").endswith("/"):
+            continue
+        if tag in HOLDERS:
+            held = path
+            if article:
+                around.append(holder)
+                holder = len(around) - 1
+        if tag in BLOCK:
+            open_blocks.append(len(stack))
+        open_tags[tag] += 1
+        stack.append((tag, path, held, aside, article or tag in ARTICLE, holder))
+    if at < len(page) and not (stack and stack[-1][3]):
         parts.append(html.unescape(page[at:]))
     flush()
-    return blocks, paths
+    return Page(blocks, paths, around)
 
 
 def _key(*parts: str) -> int:
     return xxhash.xxh3_64_intdigest("\0".join(parts)) >> 2
 
 
+def text_token(block: Block) -> int:
+    """A text is known by its holder too, but not by its own element, whose class may tell the current page."""
+    return _key(str(block.path), block.text)
+
+
+_TOKENS = {"host": pa.string(), "token": pa.int64(), "vector": pa.int64(), "longest": pa.list_(pa.int64()), "pages": pa.int64(), "chars": pa.int64(), "article_chars": pa.int64()}
+
+
 def _count_tokens(batches: Iterator[pa.RecordBatch], least_pages: int) -> Iterator[pa.RecordBatch]:
-    """Sum each token's vector over the pages of a partition; texts inside an article element are free text.
+    """Sum each token's vector over the pages of a partition, and for each host (token null) its pages and characters.
 
-    ``longest`` has the longest blocks of a token's pages, as hashes, or ``least_pages`` of them.
+    ``longest`` has the longest blocks of an element's pages, as hashes, or ``least_pages`` of them; it is null for texts.
     """
-    found: dict[tuple[str, int], list] = {}
+    found: dict[tuple[str, int | None], list] = {}
 
     def rows() -> pa.RecordBatch:
-        columns = list(zip(*((host, token, *v) for (host, token), v in found.items()))) or [()] * 7
-        types = [pa.string(), pa.int64(), pa.string(), pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64())]
-        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["host", "token", "path", "vector", "pages", "chars", "longest"])
+        columns = list(zip(*((host, token, *v) for (host, token), v in found.items()))) or [()] * len(_TOKENS)
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, _TOKENS.values())], list(_TOKENS))
 
     for batch in batches:
-        for host, url, page in zip(batch["host"].to_pylist(), batch["url"].to_pylist(), utf8(batch["html"])):
-            page = page.decode()
-            blocks, paths = parse(page)
-            own, chars = _key(url or "", page), defaultdict(int)
-            longest = _key(max((b.text for b in blocks), key=lambda t: (len(t), t), default=""))
-            for b in blocks:
-                path = b.path
-                while path:
-                    chars[path] += len(b.text)
-                    path = path.rpartition("/")[0]
-            tokens = [(_key(path), path, n, chars.get(path, 0)) for path, n in paths.items()]
-            tokens += [(_key(b.path, b.text), None, 1, 0) for b in set(blocks) if not b.article]
-            for token, path, n, size in tokens:
-                sums = found.setdefault((host, token), [path, 0, 0, 0, []])
-                sums[1] = (sums[1] + _key(str(own)) * n) % 2**62
-                sums[2] += 1
-                sums[3] += size
-                if len(sums[4]) < least_pages and longest not in sums[4]:
-                    sums[4].append(longest)
+        for host, url, html_ in zip(batch["host"].to_pylist(), batch["url"].to_pylist(), utf8(batch["html"])):
+            text = html_.decode()
+            page, own = parse(text), _key("page", url or "", text)
+            longest = _key(max((b.text for b in page.blocks), key=lambda t: (len(t), t), default=""))
+            for token, n in page.paths.items():
+                sums = found.setdefault((host, token), [0, [], 0, 0, 0])
+                sums[0] = (sums[0] + own * n) % 2**62
+                if len(sums[1]) < least_pages and longest not in sums[1]:
+                    sums[1].append(longest)
+            for token, n in Counter(map(text_token, page.blocks)).items():
+                sums = found.setdefault((host, token), [0, None, 0, 0, 0])
+                sums[0] = (sums[0] + own * n) % 2**62
+            whole = found.setdefault((host, None), [0, None, 0, 0, 0])
+            whole[2] += 1
+            whole[3] += sum(len(b.text) for b in page.blocks)
+            whole[4] += sum(len(b.text) for b in page.blocks if b.article)
         if len(found) > 100_000:
             yield rows()
             found.clear()
@@ -172,36 +204,40 @@ class Deduction:
 
     #: Pages with different main text that share a class.
     least_pages: int = 3
-    #: Share of the host's free text that the slot of the article holds.
-    main_share: float = 0.9
+    #: Share of a host's text from which on its article elements hold the main text.
+    article_share: float = 0.5
 
 
 def templates(pages: DataFrame, rules: Deduction = Deduction()) -> DataFrame:
-    """Per ``host``, the path of the ``slot`` that holds most of the free text, and the ``fixed`` text tokens of its template."""
-    tokens = (pages.mapInArrow(partial(_count_tokens, least_pages=rules.least_pages), "host string, token long, path string, vector long, pages long, chars long, longest array<long>")
-              .groupBy("host", "token").agg(F.max("path").alias("path"), F.pmod(F.sum(F.col("vector").cast("decimal(38,0)")), F.lit(2**62)).cast("long").alias("vector"), F.sum("pages").alias("pages"), F.sum("chars").alias("chars"),
-                                             F.size(F.array_distinct(F.flatten(F.collect_set("longest")))).alias("different")))
-    tokens = materialise(tokens, "page-tokens")
-    valid = tokens.where(F.col("path").isNotNull() & (F.col("different") >= rules.least_pages)).select("host", "vector").distinct()
-    fixed = tokens.where("path is null").join(valid, ["host", "vector"]).groupBy("host").agg(F.collect_list("token").alias("fixed"))
-    whole = tokens.where("path is not null").groupBy("host").agg(F.max("chars").alias("all_chars"), F.max("pages").alias("all_pages"))
-    depth = F.size(F.split("path", "/"))
-    slot = (tokens.where(F.col("path").rlike(r"/(body|div|section|article|main|td)[^/]*$")).join(whole, "host")
-            .where((F.col("pages") == F.col("all_pages")) & (F.col("chars") >= rules.main_share * F.col("all_chars")))
-            .groupBy("host").agg(F.max_by("path", F.struct(depth, "path")).alias("slot")))
-    # An article element around the slot holds its heading too.
-    outer = F.regexp_extract("slot", r"^(.*?/(?:article|main)[^/]*)(?:/|$)", 1)
-    return whole.select("host").join(slot.select("host", F.when(outer != "", outer).otherwise(F.col("slot")).alias("slot")), "host", "left").join(fixed, "host", "left")
-
-
-def main_text(page: str, slot: str | None, fixed: frozenset[int]) -> str:
-    """The page's main blocks, one a line: those in article elements if its slot has any, else all that are not in the template."""
-    blocks, _ = parse(page)
-    inside = [b for b in blocks if slot and (b.path == slot or b.path.startswith(f"{slot}/"))] or blocks
-    if any(b.article for b in inside):
-        return "\n".join(b.text for b in blocks if b.article)
-    free = [b for b in blocks if b.article or _key(b.path, b.text) not in fixed]
-    return "\n".join(b.text for b in free or inside)
+    """Per ``host``, its number of ``pages``, whether its ``articles`` hold the main text, and the ``fixed`` text tokens of its template."""
+    vector = F.pmod(F.sum(F.col("vector").cast("decimal(38,0)")), F.lit(2**62)).cast("long")
+    different = F.size(F.array_distinct(F.flatten(F.collect_set("longest"))))
+    counted = pages.mapInArrow(partial(_count_tokens, least_pages=rules.least_pages), "host string, token long, vector long, longest array<long>, pages long, chars long, article_chars long")
+    tokens = materialise(counted.groupBy("host", "token").agg(
+        vector.alias("vector"), different.alias("different"), *[F.sum(c).alias(c) for c in ("pages", "chars", "article_chars")]), "page-tokens")
+    valid = tokens.where(F.col("token").isNotNull() & (F.col("different") >= rules.least_pages)).select("host", "vector").distinct()
+    fixed = tokens.where("token is not null and different = 0").join(valid, ["host", "vector"]).groupBy("host").agg(F.collect_list("token").alias("fixed"))
+    articles = F.col("article_chars") >= rules.article_share * F.col("chars")
+    return tokens.where("token is null").select("host", "pages", articles.alias("articles")).join(fixed, "host", "left")
+
+
+def main_text(html_: str, articles: bool, fixed: frozenset[int]) -> str:
+    """The main blocks of a page, one a line, by the template of its host; all text if none would be left."""
+    page = parse(html_)
+    blocks = [b for b in page.blocks if articles and b.article] or page.blocks
+    free = [text_token(b) not in fixed for b in blocks]
+    in_use = {-1}  # holders with some free text
+    for block, is_free in zip(blocks, free):
+        holder = block.holder
+        while is_free and holder not in in_use:
+            in_use.add(holder)
+            holder = page.around[holder]
+    kept = [b for b, is_free in zip(blocks, free) if is_free or b.article and b.holder in in_use]
+    return "\n".join(b.text for b in kept or blocks)
+
+
+#: Text tokens of templates that may be broadcast (16 MB), and the hosts.
+MOST_TOKENS, MOST_HOSTS = 2_000_000, 200_000
 
 
 def extract_main_text(pages: DataFrame, rules: Deduction = Deduction()) -> DataFrame:
@@ -212,13 +248,26 @@ def extract_main_text(pages: DataFrame, rules: Deduction = Deduction()) -> DataF
     """
     hosted = pages.select("page_id", "url", "html", F.coalesce(F.lower(F.regexp_extract("url", r"://([^/?#]*)", 1)), F.lit("")).alias("host"))
     found = materialise(templates(hosted.select("host", "url", "html"), rules), "page-templates")
+    size = found.agg(F.count(F.lit(1)).alias("hosts"), F.sum("pages").alias("pages"), F.sum(F.greatest(F.size("fixed"), F.lit(0))).alias("tokens")).first()
+    if size["hosts"] <= MOST_HOSTS and (size["tokens"] or 0) <= MOST_TOKENS:
+        joined = hosted.join(F.broadcast(found), "host")
+    else:
+        # Fewer than 10,000 hosts can each have over a 10,000th of all pages.
+        joined = join_uneven(hosted, found, ["host"], found.where(F.col("pages") > size["pages"] // 10_000).select("host"))
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sets: dict[str, frozenset[int]] = {}
         for batch in batches:
-            texts = [main_text(p.decode(), slot, frozenset(fixed or ())) for p, slot, fixed in zip(utf8(batch["html"]), batch["slot"].to_pylist(), batch["fixed"].to_pylist())]
+            texts = []
+            for page, host, articles, fixed in zip(utf8(batch["html"]), batch["host"].to_pylist(), batch["articles"].to_pylist(), batch["fixed"]):
+                if host not in sets:
+                    if len(sets) > 1_000:
+                        sets.clear()
+                    sets[host] = frozenset(fixed.as_py() or ())
+                texts.append(main_text(page.decode(), articles, sets[host]))
             yield pa.RecordBatch.from_arrays([batch["page_id"], batch["url"], pa.array(texts, pa.string()), pa.array(list(map(len, texts)), pa.int64())], ["page_id", "url", "text", "n_chars"])
 
-    return (hosted.join(broadcast_if_small(found, 2_000), "host", "left").select("page_id", "url", "html", "slot", "fixed")
+    return (joined.select("page_id", "url", "html", "host", "articles", "fixed")
             .mapInArrow(extract, f"page_id {pages.schema['page_id'].dataType.simpleString()}, url string, text string, n_chars long"))
 
 

@@ -1,6 +1,11 @@
 """Main text of made-up pages of several layouts."""
 
-from skyloom.llm.html_text import extract_main_text, main_text, parse
+import time
+from collections import defaultdict
+
+import pytest
+
+from skyloom.llm.html_text import Deduction, extract_main_text, main_text, parse, templates, text_token
 
 ARTICLE = """<!DOCTYPE html><html><head><title>T &amp; U</title><style>p{}</style><script>var t="</p>";</script></head><body class="has-sidebar">
 <header><h1>Site</h1></header><nav><ul><li><a href=/>Home</a></ul></nav><!-- ad --><div class="ad">Buy</div><div id='cookie-notice'>We use cookies</div>
@@ -43,5 +48,44 @@ def test_copies_of_a_page_keep_their_text(spark):
     
 
 def test_open_quotes_and_brackets():
-    assert main_text("<p title='x>a < b</p><p>1 <2 & 3</p>", None, frozenset()) == "a < b\n1 <2 & 3"
-    assert [b.text for b in parse("<div>a<span>b</span> c<div>d</div>e</div></div>f")[0]] == ["ab c", "d", "e", "f"]
+    assert main_text("<p title='x>a < b</p><p>1 <2 & 3</p>", False, frozenset()) == "a < b\n1 <2 & 3"
+    assert [b.text for b in parse("<div>a<span>b</span> c<div>d</div>e</div></div>f").blocks] == ["ab c", "d", "e", "f"]
+
+
+MENU = """<body><main><ul class="left-rail"><li class=%s>Home<li class=%s>News<li>About</ul><h1>Title %d</h1><h2 id="related-work">Related work</h2><p>Story %d, told here.</p>
+<div id="related-posts">More: %d</div><h2 id="social-impact">Summary</h2><p>End %d.</p><div><div>Made with care</div></div></main></body>"""
+
+
+def test_the_template_decides_inside_articles(spark):
+    pages = [(i, f"http://g.example/{i}", MENU % ("on" if i % 2 else "off", "off" if i % 2 else "on", i, i, i, i)) for i in range(8)]
+    table = spark.createDataFrame(pages, "page_id long, url string, html string")
+    own = "Title {0}\nRelated work\nStory {0}, told here.\nSummary\nEnd {0}."
+    assert {r.page_id: r.text for r in extract_main_text(table).collect()} == {i: own.format(i) for i in range(8)}
+    without = extract_main_text(table, Deduction(least_pages=100)).collect()
+    assert {r.page_id: r.text for r in without} == {i: "Home\nNews\nAbout\n" + own.format(i) + "\nMade with care" for i in range(8)}
+
+
+def test_templates_equal_those_from_whole_vectors(spark):
+    pages = [(f"http://{h}/{i}", (MENU if i % 3 else PLAIN.replace("%d", "%s")) % ((i,) * (6 if i % 3 else 3))) for h in ("h.example", "i.example") for i in range(9)]
+    pages += [("http://j.example/1", "<p>alone</p>"), ("http://h.example/x", ARTICLE % 1), ("http://h.example/y", PLAIN % (1, 1, 1))]
+    vectors, kinds, longest = defaultdict(lambda: defaultdict(int)), {}, {}
+    for n, (url, text) in enumerate(pages):
+        page, host = parse(text), url.split("/")[2]
+        longest[n] = max(b.text for b in page.blocks if len(b.text) == max(len(c.text) for c in page.blocks))
+        for path, times in page.paths.items():
+            vectors[host, path][n] += times
+            kinds[host, path] = "element"
+        for b in page.blocks:
+            vectors[host, text_token(b)][n] += 1
+            kinds[host, text_token(b)] = "text"
+    valid = {(key[0], frozenset(v.items())) for key, v in vectors.items() if kinds[key] == "element" and len({longest[n] for n in v}) >= 3}
+    want = {key for key, v in vectors.items() if kinds[key] == "text" and (key[0], frozenset(v.items())) in valid}
+    table = spark.createDataFrame([(u.split("/")[2], u, h) for u, h in pages], "host string, url string, html string")
+    assert {(r.host, t) for r in templates(table).collect() for t in r.fixed or ()} == want and len(want) > 5
+
+
+@pytest.mark.parametrize("page", ["<div>" * 50_000 + "</p>" * 50_000 + "deep", "<i>" * 50_000 + "</b>" * 50_000, "<li><div>" + "<b>" * 50_000 + "<li>x" * 50_000, "<p>" + "<div><p>" * 50_000])
+def test_time_grows_with_the_page_only(page):
+    start = time.process_time()
+    parse(page)
+    assert time.process_time() - start < 10
