@@ -2,14 +2,17 @@
 
 Bilinear weights are computed once per point (four corner cells with weights)
 and joined to the values on (grid_id, cell_id), so one weight table serves every
-run and step. Smoothing co-locates each field's cells with one shuffle and sums the
-kernel's contributions per target inside each task, exact at the borders.
+run and step. Smoothing brings each field's cells together with one shuffle and adds
+shifted copies of the field as an array.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from .staging import MAX_BROADCAST_ROWS, broadcast_if_small, materialise
 
@@ -101,19 +104,26 @@ def resample(values: DataFrame, grid: DataFrame, spacing: float, value_keys: lis
     return frame.join(sums, ["grid_id", "i", "j"] + value_keys, "left")
 
 
+def _stencil(cells: pa.Table) -> pa.Table:
+    """Kernel sums over one field's cells; the border is its own neighbour, absent cells and NULL count as 0."""
+    y, x = cells["y"].to_numpy(), cells["x"].to_numpy()
+    plane = np.zeros((cells["ymax"][0].as_py() + 1, cells["xmax"][0].as_py() + 1))
+    plane[y, x] = cells["_v"].to_numpy()
+    wide = np.pad(plane, 1, mode="edge")
+    height, width = plane.shape
+    sums = sum(w * wide[1 + dy:1 + dy + height, 1 + dx:1 + dx + width] for (dy, dx), w in KERNEL.items())
+    return cells.drop_columns(["y", "x", "ymax", "xmax", "_v"]).append_column("smoothed", pa.array(sums[y, x]))
+
+
 def smooth(values: DataFrame, grid: DataFrame, keys: list[str], value: str = "value",
            clustered: bool = False) -> DataFrame:
     """3 x 3 kernel smoothing with clamped borders; NULL or absent neighbours count as 0.
 
     ``values`` has keys + grid_id, cell_id, ``value`` (one row per cell of a
-    field); a cell's row and column come from ``grid``. The rows are
-    hash-partitioned once by field, so each field's cells share a task; each
-    cell then sends its weighted value to the (at most nine) targets whose
-    clamped neighbourhood holds it, and the sums per target are taken inside
-    the task. The data crosses the network once, at its own size, and the
-    result is exact whichever cells are absent. With ``clustered`` the caller
-    guarantees the rows already arrive hash-partitioned by keys + grid_id (a
-    store built with that clustering), and no shuffle is added.
+    field); a cell's row and column come from ``grid``. Each field's cells meet in
+    one task, as one array that is shifted and added; its size is the grid's. With
+    ``clustered`` the caller guarantees the rows already arrive hash-partitioned
+    by keys + grid_id (a store built with that clustering), so that no shuffle is added.
     Returns keys + grid_id, cell_id, smoothed, one row per input row.
     """
     shape = broadcast_if_small(materialise(
@@ -122,30 +132,9 @@ def smooth(values: DataFrame, grid: DataFrame, keys: list[str], value: str = "va
     places = grid.select("grid_id", "cell_id", F.col("y").cast("int").alias("y"), F.col("x").cast("int").alias("x"))
     few = places.limit(MAX_BROADCAST_ROWS + 1).count() <= MAX_BROADCAST_ROWS
     src = (values.select(*keys, "grid_id", "cell_id", F.coalesce(F.col(value).cast("double"), F.lit(0.0)).alias("_v"))
-           .join(shape, "grid_id").join(F.broadcast(places) if few else places, ["grid_id", "cell_id"]))
+           .join(shape, "grid_id").join(F.broadcast(places) if few else places, ["grid_id", "cell_id"])
+           .select(*keys, "grid_id", "cell_id", "y", "x", "ymax", "xmax", "_v"))
     if not (clustered and few):  # a join without broadcast deals the rows out anew
         src = src.repartition(*keys, "grid_id")
-    offs = F.array(*[F.struct(F.lit(dy).alias("dy"), F.lit(dx).alias("dx"), F.lit(w).alias("w"))
-                     for (dy, dx), w in KERNEL.items()])
-    e = src.withColumn("_o", F.explode(offs))
-    e = e.withColumn("_ty", F.explode(_targets(F.col("y"), F.col("_o.dy"), F.col("ymax"))))
-    e = e.withColumn("_tx", F.explode(_targets(F.col("x"), F.col("_o.dx"), F.col("xmax"))))
-    is_self = ((F.col("_o.dy") == 0) & (F.col("_o.dx") == 0) & (F.col("_ty") == F.col("y"))
-               & (F.col("_tx") == F.col("x")))
-    agg = (e.groupBy(*keys, "grid_id", "_ty", "_tx")
-           .agg(F.sum(F.col("_o.w") * F.col("_v")).alias("smoothed"),
-                F.max(F.when(is_self, F.col("cell_id"))).alias("cell_id")))
-    return agg.filter(F.col("cell_id").isNotNull()).select(*keys, "grid_id", "cell_id", "smoothed")
-
-
-def _targets(s, d, smax):
-    """Target indices t in [0, smax] whose clamped neighbour t + d is the source index s."""
-    interior = s - d
-    lo = F.when(s == 0, F.lit(0)).when(s == smax, smax - d).otherwise(interior)
-    hi = F.when(s == smax, smax).when(s == 0, -d).otherwise(interior)
-    # a one-cell axis: every offset clamps to the only cell
-    lo = F.when(smax == 0, F.lit(0)).otherwise(lo)
-    hi = F.when(smax == 0, F.lit(0)).otherwise(hi)
-    lo = F.greatest(lo, F.lit(0))
-    hi = F.least(hi, smax)
-    return F.when(hi >= lo, F.sequence(lo, hi))
+    schema = T.StructType([*(src.schema[c] for c in [*keys, "grid_id", "cell_id"]), T.StructField("smoothed", T.DoubleType())])
+    return src.groupBy(*keys, "grid_id").applyInArrow(_stencil, schema)

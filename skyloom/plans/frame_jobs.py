@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ..functions import colour, physics
 from ..operators import frames as FR
 from ..operators import interp as I
+from ..operators import rasters as RA
 from ..session import scratch_dir
 from ..sources.files import write_named_files
 from ..sources.tables import read_table
@@ -103,6 +104,18 @@ def export_wind_frames(spark: SparkSession, folder: str) -> DataFrame:
     return table.select(*FR.WIND_KEY, "frame_index", "width", "height", "u_lo", "u_hi", "v_lo", "v_hi", "pixels")
 
 
+def export_geotiff(spark: SparkSession, folder: str) -> DataFrame:
+    """Temperature and precipitation as Cloud-Optimized GeoTIFF files, read back with their overviews."""
+    out = scratch_dir(spark, "geotiff")
+    of = lambda variable, level_type, level, step_type: ((F.col("variable") == variable) & (F.col("level_type") == level_type)
+                                                         & (F.col("level") == level) & (F.col("step_type") == step_type))
+    fields = of("t2m", "heightAboveGround", 2.0, "instant") | of("tp", "surface", 0.0, "accum")
+    values = store(spark, folder, cluster_by=RA.RASTER_KEY).filter(fields & (F.col("bundle") == "core-v2"))
+    files = RA.write_rasters(values, read_table(spark, folder, "grid_cells"), out)
+    return RA.read_rasters(spark, out).join(files, "file").select(
+        *RA.RASTER_KEY, "overview", "width", "height", "west", "north", "pixel_lon", "pixel_lat", "pixels")
+
+
 def rain_overlay(spark: SparkSession, folder: str) -> DataFrame:
     """Precipitation frames decoded, smoothed by the 3 x 3 kernel, coloured and faded at the edges."""
     table, _ = build_scalar_frames(spark, folder, "tp")
