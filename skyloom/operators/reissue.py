@@ -37,7 +37,7 @@ def _side(cond: Column | None, name: str) -> list[Column]:
     return [F.max_by("value", ver).alias(f"{name}_value"), F.max(ver).alias(f"{name}_ver")]
 
 
-def _semi_on(df: DataFrame, keys: DataFrame, cols: list[str]) -> DataFrame:
+def semi_on(df: DataFrame, keys: DataFrame, cols: list[str]) -> DataFrame:
     """``df`` rows whose ``cols`` match a row of ``keys``, NULL matching NULL."""
     k = keys.select(*[F.col(c).alias(f"_k_{c}") for c in cols])
     cond = reduce(lambda a, b: a & b, [df[c].eqNullSafe(k[f"_k_{c}"]) for c in cols])
@@ -53,7 +53,7 @@ def compare_sides(candidates: DataFrame, rtol: float = RTOL, atol: float = ATOL)
     """
     b_rows = materialise(candidates.filter(F.col("reissue")), "reissued")
     b_fields = broadcast_if_small(materialise(b_rows.select(*FIELD).distinct(), "reissued-fields"))
-    scoped = _semi_on(candidates.filter(~F.col("reissue")), b_fields, FIELD).unionByName(b_rows)
+    scoped = semi_on(candidates.filter(~F.col("reissue")), b_fields, FIELD).unionByName(b_rows)
     sides = scoped.groupBy(*STORE_KEY).agg(*_side(~F.col("reissue"), "a"), *_side(F.col("reissue"), "b"))
     a = F.col("a_value")
     b = F.col("b_value")

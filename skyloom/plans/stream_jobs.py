@@ -1,10 +1,9 @@
-"""The incremental ingest query: the landing listing is replayed as a feed of arrivals.
+"""Incremental ingest of a landing listing as a stream of arrivals.
 
-The given tables hold the whole listing at once. To give the stream something
-to consume, the listing rows are cut into arrivals by modification time and
-written as one Parquet file per arrival into a feed folder; the first half of
-the arrivals is ingested, the stream stops, the rest land, and the stream is
-restarted from its checkpoint. The result is the store the stream built.
+The listing table is a snapshot of all files. It is dealt into arrivals by
+modification time, one file of listing rows each, so that every batch holds what
+landed together. Half of them are ingested, the stream stops, the rest arrive,
+and it goes on from its checkpoint.
 """
 
 from __future__ import annotations
@@ -12,17 +11,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyloom.plans.common import STORE_CTES_SQL, with_ctes
-from skyloom.session import scratch_dir
-from skyloom.sources.tables import read_table
-from skyloom.streaming.ingest import IncrementalIngest, listing_stream
+from ..session import scratch_dir
+from ..sources.tables import read_table
+from ..streaming.ingest import IncrementalIngest, listing_stream
+from .common import STORE_CTES_SQL, with_ctes
 
-ARRIVALS = 6
+ARRIVALS = 4
 
 
-def land_arrivals(spark: SparkSession, sf_dir: str, feed: str, arrivals: range) -> None:
+def land_arrivals(spark: SparkSession, folder: str, feed: str, arrivals: range) -> None:
     """Write the listing rows of the given arrivals into ``feed``, one file per arrival."""
-    files = read_table(spark, sf_dir, "forecast_files")
+    files = read_table(spark, folder, "forecast_files")
     t = F.unix_micros(F.col("modification_time").cast("timestamp"))
     lo, hi = files.agg(F.min(t), F.max(t)).first()
     slot = F.least(F.floor((t - F.lit(lo)) * ARRIVALS / F.lit(hi - lo + 1)), F.lit(ARRIVALS - 1))
@@ -32,15 +31,16 @@ def land_arrivals(spark: SparkSession, sf_dir: str, feed: str, arrivals: range)
          .write.mode("append").parquet(feed))
 
 
-def incremental_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
+def incremental_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """The field store as a stream builds it, each landed file ingested once across a restart."""
     run = scratch_dir(spark, "incremental")
     feed, checkpoint = f"{run}/feed", f"{run}/checkpoint"
-    ingest = IncrementalIngest(f"{run}/tables", lambda: read_table(spark, sf_dir, "grib_messages"),
-                               lambda: read_table(spark, sf_dir, "field_values"))
+    ingest = IncrementalIngest(f"{run}/tables", lambda: read_table(spark, folder, "grib_messages"),
+                               lambda: read_table(spark, folder, "field_values"))
     half = ARRIVALS // 2
-    land_arrivals(spark, sf_dir, feed, range(0, half))
+    land_arrivals(spark, folder, feed, range(0, half))
     ingest.start(listing_stream(spark, feed), checkpoint).awaitTermination()
-    land_arrivals(spark, sf_dir, feed, range(half, ARRIVALS))
+    land_arrivals(spark, folder, feed, range(half, ARRIVALS))
     ingest.start(listing_stream(spark, feed), checkpoint).awaitTermination()
     return ingest.store(spark)
 

@@ -54,9 +54,13 @@ def qualified(spark: SparkSession, path: str) -> str:
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(hadoop_path).toString()
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()).mkdirs(hadoop_path)
+
+
 def scratch_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique sub-folder of the scratch root for one job run."""
     path = f"{scratch_root(spark).rstrip('/')}/skyloom/{purpose}-{uuid.uuid4().hex[:12]}"
-    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()).mkdirs(hadoop_path)
+    make_folder(spark, path)
     return path

@@ -129,3 +129,34 @@ def test_late_index_and_a_file_listed_again(spark):
     batch = ingest_forecast_store(listing((a, t0, 64), (b, t0, 64)), messages(), values)
     assert rows(ingest.store(spark)) == rows(batch) and batch.count() == 4
     assert ingest.landing(spark).count() == 4
+
+
+def test_late_cells_replays_and_the_size_of_the_store(spark):
+    """Made-up files: cells of one land a batch later; a replayed merge repairs a lost partition."""
+    import datetime as dt
+
+    from skyloom.sources.tables import SCHEMAS
+
+    t0 = dt.datetime(2026, 3, 14, 0, 0)
+    paths = [f"in/hrmf.20260314.t00z.03km.core-v2.tile0000.f00{h}m00.grib2" for h in (1, 2, 3)]
+    index = spark.createDataFrame([(m, p, 1, 0, 64, "tp", "Total precipitation", "kg m-2", 0, 1, 8, "surface", 0.0, "accum", "0-1", "g", {}) for m, p in enumerate(paths)], SCHEMAS["grib_messages"])
+    cells = {m: [(m, t0, m + 1, "tp", "surface", 0.0, "g", c, float(m + c)) for c in range(2)] for m in range(3)}
+    landed = [*cells[0]]
+    ingest = IncrementalIngest(f"{scratch_dir(spark, 'test-late-cells')}/tables", lambda: index, lambda: spark.createDataFrame(landed, SCHEMAS["field_values"]))
+    arrive = lambda batch, *names: ingest.process(spark.createDataFrame([(p, t0, 64) for p in names], SCHEMAS["forecast_files"]), batch)
+    steps = lambda: sorted(r.step_hours for r in ingest.store(spark).collect())
+
+    arrive(0, paths[0], paths[1])
+    assert steps() == [1, 1]                      # the second file has no cells yet
+    landed += cells[1] + cells[2]
+    arrive(1, paths[2])
+    assert steps() == [1, 1, 2, 2, 3, 3]          # they have landed since
+    arrive(2, paths[0])
+    assert steps() == [1, 1, 2, 2, 3, 3] and ingest.landing(spark).count() == 6
+
+    # As if a merge had stopped after removing what it was to replace.
+    from skyloom.sources.store import write_store
+    write_store(ingest.landing(spark).filter("step_hours = 1"), ingest.store_path)
+    assert steps() == [1, 1]
+    arrive(1, paths[2])
+    assert steps() == [1, 1, 2, 2, 3, 3]
