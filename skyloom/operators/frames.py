@@ -22,6 +22,7 @@ from .grid import grid_metadata, staged_grid_shape
 
 FRAME_KEY = ["run_time", "grid_id", "variable", "step_hours"]
 WIND_KEY = ["run_time", "grid_id", "step_hours"]
+LEVEL = ["level_type", "level"]
 INDEX_BUNDLE = "core-v2"
 
 SCALAR_PACKED = T.StructType([
@@ -82,7 +83,7 @@ def _pack_scalar(pdf: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame([{
         "run_time": first["run_time"], "grid_id": first["grid_id"], "variable": first["variable"],
         "step_hours": int(first["step_hours"]), "width": width, "height": height,
-        "lo": lo, "hi": hi, "pixels": pixels.tobytes()}])
+        "lo": lo, "hi": hi, "pixels": pixels.tobytes(), **{c: first[c] for c in LEVEL if c in pdf}}])
 
 
 def _pack_wind(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -138,13 +139,15 @@ def _with_shape(values: DataFrame, grid: DataFrame) -> DataFrame:
 def scalar_frames(values: DataFrame, grid: DataFrame, positions: DataFrame) -> DataFrame:
     """One north-up 8-bit frame per (run, grid, variable, step) of ``values``.
 
-    ``values`` has run_time, grid_id, variable, step_hours, cell_id, value.
-    Returns the frame key, frame_index, width, height, lo, hi, pixels.
+    ``values`` has run_time, grid_id, variable, step_hours, cell_id, value. If it
+    has level_type and level too, each level gets a frame of its own.
+    Returns the frame key, any level, frame_index, width, height, lo, hi, pixels.
     """
-    packed = (_with_shape(values.select(*FRAME_KEY, "cell_id", "value"), grid)
-              .groupBy(*FRAME_KEY).applyInPandas(_pack_scalar, SCALAR_PACKED))
+    level = [c for c in LEVEL if c in values.columns]
+    cells = _with_shape(values.select(*FRAME_KEY, *level, "cell_id", "value"), grid)
+    packed = cells.groupBy(*FRAME_KEY, *level).applyInPandas(_pack_scalar, T.StructType(SCALAR_PACKED.fields + [cells.schema[c] for c in level]))
     return (packed.join(positions, ["run_time", "grid_id", "step_hours"], "left")
-            .select(*FRAME_KEY, "frame_index", "width", "height", "lo", "hi", "pixels"))
+            .select(*FRAME_KEY, *level, "frame_index", "width", "height", "lo", "hi", "pixels"))
 
 
 def wind_frames(values: DataFrame, grid: DataFrame) -> DataFrame:

@@ -26,28 +26,23 @@ from .map_jobs import _CORNERS, _FRAME
 WIND_LATTICE_DEG = 0.2
 
 
-def _single_level(s: DataFrame, variable: str) -> DataFrame:
-    """Store rows of ``variable`` at its one level (the lowest level type and level if it has several)."""
-    rows = s.filter(F.col("variable") == variable)
-    levels = rows.select("variable", "level_type", "level").distinct()
-    first = levels.groupBy("variable").agg(F.min(F.struct("level_type", "level")).alias("_l"))
-    return (rows.join(F.broadcast(first), "variable")  # a single row
-            .filter((F.col("level_type") == F.col("_l.level_type")) & (F.col("level") == F.col("_l.level")))
-            .drop("_l"))
-
-
 def build_scalar_frames(spark: SparkSession, folder: str, variable: str = "tp") -> tuple[DataFrame, str]:
-    """Export one variable's frames: table, images and manifests. Returns the frames table and its folder."""
+    """Export one variable's frames: table, images and manifests. Returns the frames table and its folder.
+
+    A variable with several levels is exported at the lowest level type and level,
+    which is read off the finished frames, so the cells are scanned once.
+    """
     out = scratch_dir(spark, f"frames-{variable}")
     grid = read_table(spark, folder, "grid_cells")
     positions = FR.frame_positions(read_table(spark, folder, "forecast_files"),
                                    read_table(spark, folder, "grib_messages"))
-    values = _single_level(store(spark, folder, cluster_by=FR.FRAME_KEY), variable).select(
-        *FR.FRAME_KEY, "cell_id", "value")
+    values = store(spark, folder, cluster_by=FR.FRAME_KEY).filter(F.col("variable") == variable)
     frames = (FR.scalar_frames(values, grid, positions)
               .withColumn("file", FR.frame_file_name(F.col("variable"), "pgm")))
     frames.write.mode("overwrite").parquet(f"{out}/frames")
-    table = spark.read.parquet(f"{out}/frames")
+    every = spark.read.parquet(f"{out}/frames")
+    level = every.agg(F.min(F.struct(*FR.LEVEL)).alias("lowest")).first()["lowest"] or (None, None)
+    table = every.filter(F.col("level_type").eqNullSafe(level[0]) & F.col("level").eqNullSafe(level[1])).drop(*FR.LEVEL)
     write_named_files(table.select("file", FR.image_bytes("width", "height", "pixels", 1).alias("image")),
                       f"{out}/images", "file", "image")
     manifest = FR.scalar_manifest(table, grid)

@@ -12,15 +12,19 @@ from ..sources.tables import read_table
 from .common import STORE_CTES_SQL, store, with_ctes
 
 
+def save_forecast_store(spark: SparkSession, folder: str, path: str) -> None:
+    """Write the field store to ``path/store`` and the rejected files with their reasons to ``path/quarantine``."""
+    write_store(store(spark, folder), f"{path}/store")
+    ingest_quarantine(spark, folder).write.mode("overwrite").parquet(f"{path}/quarantine")
+
+
 def ingest_forecast_store(spark: SparkSession, folder: str) -> DataFrame:
-    """Write the field store and the list of rejected files, and return the store's rows.
+    """Write the field store and the list of rejected files to a fresh folder, and return the store's rows.
 
-    The store holds one row per field key, grid and cell, in ``store`` below a
-    fresh scratch folder; rejected files and their reasons are in ``quarantine``.
+    The store holds one row per field key, grid and cell.
     """
     path = scratch_dir(spark, "forecast-store")
-    write_store(store(spark, folder), f"{path}/store")
-    ingest_quarantine(spark, folder).write.parquet(f"{path}/quarantine")
+    save_forecast_store(spark, folder, path)
     return read_store(spark, f"{path}/store").select(*STORE_COLUMNS)
 
 

@@ -42,13 +42,18 @@ def site_extract(spark: SparkSession, folder: str) -> DataFrame:
     return P.site_point_extract(site_store(spark, folder, cells), cells)
 
 
-def site_point_extract(spark: SparkSession, folder: str) -> DataFrame:
-    """:func:`site_extract` written as CSV with a header; the rows that were written."""
+def save_site_extract(spark: SparkSession, folder: str, path: str) -> DataFrame:
+    """Write :func:`site_extract` to ``path`` as CSV with a header; return the rows that were written."""
     rows = materialise(site_extract(spark, folder), "site-extract")
-    write_csv(rows, scratch_dir(spark, "site-extract-csv"))
+    write_csv(rows, path)
     return rows
 
 
+def site_point_extract(spark: SparkSession, folder: str) -> DataFrame:
+    """Every bundle, variable and level at each site's nearest cell, also written as CSV with a header."""
+    return save_site_extract(spark, folder, scratch_dir(spark, "site-extract-csv"))
+
+
 def site_step_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """Per site and run, the forecast hours without a value for a series that the run carries elsewhere."""
     cells = site_cells(spark, folder)
