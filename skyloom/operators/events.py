@@ -20,10 +20,11 @@ WET_MM = 0.05
 BUNDLE = "core-v2"
 
 
-def connected(ys: np.ndarray, xs: np.ndarray) -> np.ndarray:
+def connected(ys: np.ndarray, xs: np.ndarray, kinds: np.ndarray | None = None, corners: bool = True) -> np.ndarray:
     """For cells of one grid, the position of the first cell of each one's area.
 
-    Cells touch if their rows and columns each differ by at most 1. Each round, every
+    Cells touch if they share a side or, with ``corners``, a corner; with ``kinds``
+    only cells of one kind do. Each round, every
     area takes the smaller label of two that touch, and chains of labels are shortened.
     """
     width = int(xs.max(initial=0)) + 2  # an empty column keeps row ends apart
@@ -31,9 +32,11 @@ def connected(ys: np.ndarray, xs: np.ndarray) -> np.ndarray:
     order = np.argsort(at, kind="stable")
     known = at[order]
     links = []
-    for step in (1, width - 1, width, width + 1):
+    for step in (1, width, width - 1, width + 1) if corners else (1, width):
         found = np.minimum(np.searchsorted(known, at + step), len(at) - 1)
         touching = known[found] == at + step
+        if kinds is not None:
+            touching &= kinds[order[found]] == kinds
         links.append(np.stack([np.flatnonzero(touching), order[found[touching]]]))
     a, b = np.concatenate(links, axis=1) if len(at) else np.zeros((2, 0), int)
     label = np.arange(len(at))

@@ -7,10 +7,14 @@ from pyspark.sql import functions as F
 
 from ..functions import colour
 from ..functions.timefn import valid_time
+from ..operators import areas as AR
+from ..operators import gaps as G
 from ..operators import interp as I
 from ..operators import nearest as N
 from ..operators.cube import FIELD
 from ..operators.staging import materialise
+from ..session import scratch_dir
+from ..sources.store import read_store, write_store
 from ..sources.tables import read_table
 from .common import STORE_CTES_SQL, store, with_ctes
 
@@ -91,6 +95,23 @@ def resample_lattice(spark: SparkSession, folder: str, variable: str = "tp", lev
     return r.select("grid_id", "i", "j", "lat", "lon", "run_time", "step_hours", "value")
 
 
+def rain_areas(spark: SparkSession, folder: str) -> DataFrame:
+    """Precipitation as map polygons of one class each, also written as one GeoJSON file per run, grid and step."""
+    areas = materialise(AR.rain_areas(store(spark, folder, cluster_by=AR.FIELD), _t(spark, folder, "grid_cells")), "rain-areas")
+    AR.write_feature_collections(areas, scratch_dir(spark, "rain-geojson"))
+    return areas.drop("colour")
+
+
+def interpolate_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """The missing cells of every field, filled from their surroundings; a filled copy of the store is written beside it."""
+    path = scratch_dir(spark, "filled-store")
+    write_store(store(spark, folder), f"{path}/store")
+    rows = read_store(spark, f"{path}/store")
+    gaps = materialise(G.interpolate_gaps(rows, _t(spark, folder, "grid_cells")), "filled-gaps")
+    write_store(G.with_gaps_filled(rows, gaps), f"{path}/filled")
+    return gaps
+
+
 def smooth_field(spark: SparkSession, folder: str) -> DataFrame:
     """Every field smoothed by the 3 x 3 kernel with clamped borders."""
     keys = [k for k in FIELD if k != "grid_id"]

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ..functions.physics import distance_km
 from ..operators import points as P
+from ..operators import site_forecasts as SF
 from ..operators.staging import materialise
 from ..session import scratch_dir
 from ..sources.store import write_csv
@@ -54,6 +55,17 @@ def site_point_extract(spark: SparkSession, folder: str) -> DataFrame:
     return save_site_extract(spark, folder, scratch_dir(spark, "site-extract-csv"))
 
 
+def site_rain_periods(spark: SparkSession, folder: str) -> DataFrame:
+    """Start, end and amount of every wet period at each site in the newest forecast."""
+    cells = site_cells(spark, folder)
+    return SF.site_rain_periods(site_store(spark, folder, cells), cells)
+
+
+def site_forecast_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Which 2 m temperature was forecast for each site and valid time, as known at any past moment."""
+    return SF.site_forecast_history(store_candidates(spark, folder), site_cells(spark, folder))
+
+
 def site_step_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """Per site and run, the forecast hours without a value for a series that the run carries elsewhere."""
     cells = site_cells(spark, folder)
@@ -129,6 +141,22 @@ SELECT site_id, bundle, run_time, step_hours, valid_time, value FROM series
 
 STORED_SITE_SERIES_SQL = with_ctes(STORE_CTES_SQL, SITE_CELLS_CTES_SQL, _SERIES_CTES, body="SELECT * FROM series")
 
+SITE_RAIN_PERIODS_SQL = with_ctes(STORE_CTES_SQL, SITE_CELLS_CTES_SQL, body="""
+, tp AS (SELECT sc.site_id, s.run_time, s.step_hours, CAST(s.value AS DOUBLE) AS total
+         FROM store s JOIN site_cells sc ON sc.grid_id = s.grid_id AND sc.cell_id = s.cell_id
+         WHERE s.variable = 'tp' AND s.bundle = 'core-v2' AND s.level_type = 'surface' AND s.level = 0 AND s.step_type = 'accum'),
+amounts AS (SELECT a.site_id, a.run_time, a.run_time + a.step_hours * INTERVAL 1 HOUR AS valid_time,
+                   a.total - CASE WHEN a.step_hours = 1 THEN 0 ELSE b.total END AS amount
+            FROM tp a LEFT JOIN tp b ON b.site_id = a.site_id AND b.run_time = a.run_time AND b.step_hours = a.step_hours - 1
+            WHERE a.step_hours > 0),
+newest AS (SELECT site_id, valid_time, amount FROM amounts WHERE amount IS NOT NULL
+           QUALIFY row_number() OVER (PARTITION BY site_id, valid_time ORDER BY run_time DESC) = 1),
+wet AS (SELECT *, valid_time - row_number() OVER (PARTITION BY site_id ORDER BY valid_time) * INTERVAL 1 HOUR AS period
+        FROM newest WHERE amount > 0.05)
+SELECT site_id, min(valid_time) - INTERVAL 1 HOUR AS starts_at, max(valid_time) AS ends_at, sum(amount) AS total_mm, max(amount) AS peak_mm
+FROM wet GROUP BY site_id, period
+""")
+
 SITE_STEP_GAPS_SQL = with_ctes(STORE_CTES_SQL, SITE_CELLS_CTES_SQL, body="""
 , held AS (SELECT * FROM store WHERE value IS NOT NULL),
 carried AS (SELECT DISTINCT run_time, bundle, variable, level_type, level, step_type FROM held),
