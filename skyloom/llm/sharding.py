@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators.staging import materialise
-from ..session import scratch_dir
+from ..session import make_folder, scratch_dir
 
 SLOTS = 8192
 #: Bytes that a record takes besides its text.
@@ -60,6 +60,14 @@ class SlotMap:
         rows = [(self.shards, slot, int(shard)) for slot, shard in enumerate(self.shard_of)]
         spark.createDataFrame(rows, "shards int, virtual_slot int, shard int").coalesce(1).write.parquet(f"{folder}/version={self.version}")
 
+    @classmethod
+    def latest(cls, spark: SparkSession, folder: str, shards: int) -> SlotMap:
+        """The newest map kept in ``folder``, or the initial one if there is none."""
+        make_folder(spark, folder)
+        versions = spark.read.schema("shards int, virtual_slot int, shard int, version int").parquet(folder)
+        version = versions.agg(F.max("version")).first()[0]
+        return cls.initial(shards) if version is None else cls.load(spark, folder, version)
+
     @classmethod
     def load(cls, spark: SparkSession, folder: str, version: int) -> SlotMap:
         rows = spark.read.parquet(f"{folder}/version={version}").orderBy("virtual_slot").collect()
@@ -104,15 +112,23 @@ def assign(records: DataFrame, slot_map: SlotMap) -> tuple[DataFrame, SlotMap]:
 
 
 def write_shards(docs: DataFrame, slot_map: SlotMap, path: str) -> None:
-    """Write ``docs`` as one folder per shard; a shard's virtual slots are dealt to several tasks."""
+    """Write ``docs`` as one folder per shard; a shard's virtual slots are dealt to several tasks.
+
+    The shard takes the place of a column ``shard`` that ``docs`` may have.
+    """
     places = docs.sparkSession.createDataFrame(list(enumerate(slot_map.shard_of.tolist())), "virtual_slot int, shard int")
-    slotted = docs.withColumn("virtual_slot", _slot(F.coalesce("text", F.lit("")), len(slot_map.shard_of)))
+    slotted = docs.drop("shard").withColumn("virtual_slot", _slot(F.coalesce("text", F.lit("")), len(slot_map.shard_of)))
     slotted.join(F.broadcast(places), "virtual_slot").repartition("virtual_slot").drop("virtual_slot").write.partitionBy("shard").parquet(path)
 
 
-def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """All documents in 24 shards of near-equal bytes, with each one's place in its shard."""
+def sharded_documents(spark: SparkSession, folder: str, maps: str | None = None) -> DataFrame:
+    """All documents in 24 shards of near-equal bytes, with each one's place in its shard.
+
+    The newest map kept in ``maps`` is rebalanced and saved as its next version,
+    so that few slots move from run to run. Without ``maps`` a fresh folder is started.
+    """
+    maps = maps or scratch_dir(spark, "slot-maps")
     records = materialise(with_slots(spark.read.parquet(f"{folder}/documents.parquet")), "sized-records")
-    placed, new = assign(records, SlotMap.initial(24))
-    new.save(spark, scratch_dir(spark, "slot-map"))
+    placed, new = assign(records, SlotMap.latest(spark, maps, 24))
+    new.save(spark, maps)
     return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"), "virtual_slot", F.lit(new.version).alias("map_version"))

@@ -14,6 +14,8 @@ Only counts per host and template are shuffled, summed before they move.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,12 +25,15 @@ from ..operators.staging import broadcast_if_small, materialise
 #: Host, path and verdict of each rule.
 RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow")]
 
+#: Columns that a judged URL gets.
+JUDGED = ["host", "path", "rule", "verdict", "template", "purity"]
+
 
 @dataclass(frozen=True)
 class PathTree:
     """How the tree of a host is built and judged."""
 
-    #: Levels with a segment of their own; deeper segments share one wildcard.
+    #: Levels that always have a segment of their own. Deeper ones do only where labelled URLs below them disagree.
     depth: int = 5
     #: Branches merge when the difference of their shares of good URLs is within so many standard errors.
     merge_errors: float = 1.96
@@ -62,8 +67,18 @@ def _templates(counts: DataFrame, tree: PathTree) -> DataFrame:
 
     ``counts`` has ``host``, ``shape`` (an array of segments) and the ``good`` and ``bad`` labelled URLs.
     """
-    nodes = counts.select("*", F.col("shape").alias("template"))
-    for level in range(tree.depth):
+    nodes, done = counts.select("*", F.col("shape").alias("template")), []
+    for level in count():
+        if level >= tree.depth:
+            above = F.slice("template", 1, level)
+            mixed = nodes.groupBy("host", above.alias("above")).agg(F.sum("good").alias("all_good"), F.sum("bad").alias("all_bad")).where("all_good > 0 and all_bad > 0")
+            nodes = materialise(nodes.withColumn("above", above).join(mixed.select("host", "above", F.lit(True).alias("mixed")), ["host", "above"], "left"), "path-tree")
+            rest = F.when(F.size("template") > level, F.concat("above", F.array(F.lit("**")))).otherwise(F.col("template"))
+            done.append(nodes.where("mixed is null").select("host", "shape", "good", "bad", rest.alias("template")))
+            nodes = nodes.where("mixed").select("host", "shape", "good", "bad", "template")
+            if nodes.where(F.size("template") > level).isEmpty():
+                done.append(nodes)
+                break
         parent, segment = F.slice("template", 1, level), F.get("template", F.lit(level))
         with_branch = nodes.select("*", parent.alias("parent"), segment.alias("segment"))
         branches = materialise(with_branch.where("segment is not null").groupBy("host", "parent", "segment").agg(F.sum("good").alias("good"), F.sum("bad").alias("bad")), "branches")
@@ -77,6 +92,7 @@ def _templates(counts: DataFrame, tree: PathTree) -> DataFrame:
         renamed = branches.join(whole, ["host", "parent"]).select("host", "parent", "segment", merged.alias("merged")).where("merged <> segment")
         changed = F.concat("parent", F.array("merged"), F.slice("template", F.lit(level + 2), F.greatest(F.size("template") - level - 1, F.lit(0))))
         nodes = materialise(with_branch.join(renamed, ["host", "parent", "segment"], "left").select("host", "shape", "good", "bad", F.when(F.col("merged").isNull(), F.col("template")).otherwise(changed).alias("template")), "path-tree")
+    nodes = materialise(reduce(DataFrame.unionByName, done), "path-tree")
     good, bad = F.sum("good"), F.sum("bad")
     judged = nodes.groupBy("host", "template").agg(((good + tree.prior_good) / (good + bad + tree.prior_good + tree.prior_bad)).alias("purity"))
     return nodes.join(judged, ["host", "template"]).select("host", "shape", F.concat(F.lit("/"), F.array_join("template", "/")).alias("template"), "purity")
@@ -88,24 +104,25 @@ def judge_urls(urls: DataFrame, rules: DataFrame, tree: PathTree = PathTree()) -
     ``rules`` has ``host``, ``path`` and ``verdict`` (``allow`` or ``block``). A
     rule fits its host and all hosts below it when the path starts with the
     rule's; of several the longest decides. ``urls`` may hold a boolean column
-    ``good`` that labels a URL. A null URL has an empty host and path.
+    ``good`` that labels a URL; columns named like those of the result are replaced.
+    A null URL has an empty host and path.
     """
     given = F.col("good") if "good" in urls.columns else F.lit(None).cast("boolean")
-    parsed = urls.select(*[c for c in urls.columns if c != "good"], host_of("url").alias("host"), path_of("url").alias("path"), given.alias("good"))
+    kept = [c for c in urls.columns if c not in ("good", *JUDGED)]
+    parsed = urls.select(*kept, host_of("url").alias("host"), path_of("url").alias("path"), given.alias("good"))
     segments = F.filter(F.split("path", "/"), lambda s: s != "")
     shapes = F.transform(segments, lambda s: F.regexp_replace(s, "[0-9]+", "*"))
-    shape = F.when(F.size(shapes) > tree.depth, F.concat(F.slice(shapes, 1, tree.depth - 1), F.array(F.lit("**")))).otherwise(shapes)
     hosts = materialise(_rules_of_hosts(parsed.select("host").distinct(), rules), "host-rules")
     fitting = F.filter("rules", lambda r: F.startswith(F.col("path"), r.getField("path")))
     ruled = materialise(
-        parsed.withColumn("shape", shape).join(broadcast_if_small(hosts), "host", "left")
+        parsed.withColumn("shape", shapes).join(broadcast_if_small(hosts), "host", "left")
         .withColumn("best", F.array_max(fitting)).select("*", F.col("best.rule").alias("rule"), F.col("best.verdict").alias("ruling")).drop("rules", "best"), "ruled-urls")
     label = F.coalesce(F.col("good"), F.col("ruling") == "allow")
     counts = ruled.groupBy("host", "shape").agg(F.count_if(label).alias("good"), F.count_if(~label).alias("bad"))
     templates = materialise(_templates(counts, tree), "path-templates")
     verdict = F.coalesce("ruling", F.when(F.col("purity") < tree.least_purity, "block").otherwise("allow"))
     return (ruled.join(broadcast_if_small(templates), ["host", "shape"], "left").withColumn("verdict", verdict)
-            .select(*[c for c in urls.columns if c != "good"], "host", "path", "rule", "verdict", "template", "purity"))
+            .select(*kept, *JUDGED))
 
 
 def judged_pages(spark: SparkSession, folder: str) -> DataFrame:

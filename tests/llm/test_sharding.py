@@ -5,7 +5,7 @@ from collections import defaultdict
 
 import numpy as np
 
-from skyloom.llm.sharding import SlotMap, assign, with_slots, write_shards
+from skyloom.llm.sharding import SlotMap, assign, sharded_documents, with_slots, write_shards
 
 
 def frame(spark, n):
@@ -45,3 +45,17 @@ def test_maps_and_shards_are_written(spark, tmp_path):
     write_shards(docs, new, str(tmp_path / "shards"))
     assert spark.read.parquet(str(tmp_path / "shards")).count() == len(rows)
     assert assign(with_slots(docs.limit(0), 64), new)[0].collect() == []
+
+
+def test_a_later_run_edits_the_stored_map(spark, tmp_path):
+    _, docs = frame(spark, 3000)
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    maps = str(tmp_path / "maps")
+    first = {(r.doc_id, r.text_crc32): r.shard for r in sharded_documents(spark, str(tmp_path), maps).collect()}
+    docs.unionByName(docs.where("doc_id % 50 = 1").selectExpr("doc_id + 100000 as doc_id", "text", "shard_before")).write.mode("overwrite").parquet(str(tmp_path / "documents.parquet"))
+    second = sharded_documents(spark, str(tmp_path), maps).collect()
+    assert {r.map_version for r in second} == {2}
+    moved = [r for r in second if first.get((r.doc_id, r.text_crc32), r.shard) != r.shard]
+    assert len(moved) < 0.2 * len(second)
+    write_shards(docs.withColumnRenamed("shard_before", "shard"), SlotMap.latest(spark, maps, 24), str(tmp_path / "shards"))
+    assert spark.read.parquet(str(tmp_path / "shards")).count() == docs.count()

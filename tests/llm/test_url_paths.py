@@ -45,3 +45,10 @@ def test_verdicts_do_not_depend_on_the_number_of_branches(spark):
         rows += [(f"http://{n}.number.example/{i}", False, "block") for i in range(9)] + [(f"http://{n}.number.example/{w}", None, "allow") for w in words]
     found = judge_urls(spark.createDataFrame(rows, "url string, good boolean, expected string"), spark.createDataFrame(RULES, "host string, path string, verdict string"))
     assert [r for r in found.collect() if r.verdict != r.expected] == []
+
+
+def test_branches_far_down_are_judged_by_themselves(spark):
+    deep = "/a/b/c/d/e/f/g/"
+    rows = [(f"http://h.example{deep}{part}/x{i}", good if i % 3 else None, expected, "clash") for part, good, expected in (("spam", False, "block"), ("news", True, "allow")) for i in range(30)]
+    found = judge_urls(spark.createDataFrame(rows, "url string, good boolean, expected string, host string"), spark.createDataFrame([], "host string, path string, verdict string"))
+    assert [r for r in found.collect() if r.verdict != r.expected or r.host != "h.example"] == []
