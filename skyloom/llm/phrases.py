@@ -85,11 +85,14 @@ class _Runs:
 
 def _grouped(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[_Runs, list[str]]]:
     for batch in batches:
-        names = batch["lang"].dictionary_encode()
-        codes = names.indices.to_numpy()
-        parts = [(part, code) for text, code in zip(utf8(batch["text"]), codes) for part in _cut(text)]
-        for some in groups([p for p, _ in parts], GROUP_BYTES):
-            yield _Runs([p for p, _ in parts[some]], np.array([c for _, c in parts[some]]), names.dictionary.to_pylist()), names.dictionary.to_pylist()
+        # A few rows at a time are copied out of the batch, which can be far larger than a group.
+        for start in range(0, batch.num_rows, 500):
+            rows = batch.slice(start, 500)
+            names = rows["lang"].dictionary_encode()
+            parts = [(part, code) for text, code in zip(utf8(rows["text"]), names.indices.to_numpy()) for part in _cut(text)]
+            known = names.dictionary.to_pylist()
+            for some in groups([p for p, _ in parts], GROUP_BYTES):
+                yield _Runs([p for p, _ in parts[some]], np.array([c for _, c in parts[some]]), known), known
 
 
 class Frequent:
