@@ -1,7 +1,8 @@
-"""Precipitation display colours as Column expressions."""
+"""Precipitation display colours as Column expressions, and of whole pictures as arrays."""
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -72,3 +73,13 @@ def edge_alpha(v, lo: float = EDGE_LO, hi: float = EDGE_HI) -> Column:
     x = _col(v).cast("double")
     t = F.least(F.greatest((x - F.lit(lo)) / F.lit(hi - lo), F.lit(0.0)), F.lit(1.0))
     return F.when(x.isNotNull(), t * t * (F.lit(3.0) - F.lit(2.0) * t))
+
+
+def picture(values: np.ndarray) -> np.ndarray:
+    """Eight-bit red, green, blue and opacity of each value, by :func:`color_ramp` and :func:`edge_alpha`; NaN is transparent."""
+    stops = np.array(RAMP_STOPS)
+    known = np.nan_to_num(values.astype(np.float64))
+    r, g, b, a = (np.interp(known, stops[:, 0], stops[:, k]) for k in (1, 2, 3, 4))
+    t = np.clip((known - EDGE_LO) / (EDGE_HI - EDGE_LO), 0, 1)
+    rgba = np.stack([r, g, b, 255 * a * t * t * (3 - 2 * t)], axis=-1)
+    return np.where(np.isnan(values)[..., None], 0, np.rint(rgba)).astype(np.uint8)

@@ -82,7 +82,7 @@ def _escalate(points: DataFrame, key: str, first_size: float, best_at) -> DataFr
     return reduce(lambda a, b: a.unionByName(b), found)
 
 
-def _axis_table(grid: DataFrame) -> DataFrame:
+def axis_table(grid: DataFrame) -> DataFrame:
     """One row per grid: its latitude rows ``ys`` and longitude columns ``xs`` as (v, idx) by value, and whether it is ``regular``.
 
     Each cell gives its row and its column in one pass (partial aggregation before the shuffle).
@@ -193,7 +193,7 @@ def nearest_cell(points: DataFrame, grid: DataFrame, key: str = "site_id") -> Da
     Returns ``key, grid_id, cell_id, d2``.
     """
     pts = points.filter(_has_position()).select(key, "lat", "lon")
-    axes = _axis_table(grid)
+    axes = axis_table(grid)
     kinds = {r["regular"]: r["count"] for r in axes.groupBy("regular").count().collect()}
     if False not in kinds:
         return _nearest_regular(pts, grid, axes, key, kinds.get(True, 0))

@@ -15,6 +15,8 @@ from ..functions import colour, physics
 from ..operators import frames as FR
 from ..operators import interp as I
 from ..operators import rasters as RA
+from ..operators import tiles as TI
+from ..operators.staging import materialise
 from ..session import scratch_dir
 from ..sources.files import write_named_files
 from ..sources.tables import read_table
@@ -111,6 +113,15 @@ def export_geotiff(spark: SparkSession, folder: str) -> DataFrame:
         *RA.RASTER_KEY, "overview", "width", "height", "west", "north", "pixel_lon", "pixel_lat", "pixels")
 
 
+def map_tiles(spark: SparkSession, folder: str, zooms: tuple[int, int] = (4, 7)) -> DataFrame:
+    """Precipitation as web map tiles over all grids, each also written as an image filed by run, step, zoom, x and y."""
+    rain = ((F.col("bundle") == "core-v2") & (F.col("variable") == "tp") & (F.col("level_type") == "surface")
+            & (F.col("level") == 0.0) & (F.col("step_type") == "accum"))
+    tiles = materialise(TI.map_tiles(store(spark, folder).filter(rain), read_table(spark, folder, "grid_cells"), zooms), "map-tiles")
+    TI.write_tiles(tiles, scratch_dir(spark, "tile-images"))
+    return tiles
+
+
 def rain_overlay(spark: SparkSession, folder: str) -> DataFrame:
     """Precipitation frames decoded, smoothed by the 3 x 3 kernel, coloured and faded at the edges."""
     table, _ = build_scalar_frames(spark, folder, "tp")
