@@ -4,8 +4,9 @@ A template declares the marks around a turn, the roles whose text is learned and
 the order of roles that a conversation may have. A small state machine walks the
 turns, tells where the order breaks, and emits segments: marks and texts one
 after another. Control strings inside a text are escaped by a backslash after
-their first character, so the output can be read back exactly. Turns stream
-through in order; a task holds one turn at a time, however long a conversation is.
+their first character, so the output can be read back exactly. Texts are escaped and
+read back where they are stored, a turn by itself. Only then do the turns of a
+conversation meet, to stream past the state machine one at a time.
 """
 
 from __future__ import annotations
@@ -56,85 +57,113 @@ class Template:
         return role, self.unescape(text)
 
 
-_SEGMENTS = "turn long, part int, text string, learned boolean, in_order boolean"
+class _Order:
+    """The state machine over the roles of one conversation."""
+
+    def __init__(self, template: Template):
+        self.template, self.state, self.valid, self.turns = template, "", True, 0
+
+    def add(self, role: str) -> None:
+        self.valid = self.valid and role in self.template.order.get(self.state, ())
+        self.state, self.turns = role, self.turns + 1
 
 
 def _columns(rows: list[tuple], like: pa.DataType, names: list[str], types: list[pa.DataType]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(list(zip(*rows)) or [()] * len(names), [like, *types])], names)
 
 
+def _id_type(turns: DataFrame) -> str:
+    return turns.schema["conv_id"].dataType.simpleString()
+
+
+def _formatted(turns: DataFrame, template: Template) -> DataFrame:
+    """Each turn by itself: ``conv_id``, ``turn``, ``role``, and ``head``, ``body`` and ``learned`` of its segments."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            segments = [template.segments(role, text) for role, text in zip(batch["role"].to_pylist(), batch["text"].to_pylist())]
+            yield pa.RecordBatch.from_arrays(
+                [batch["conv_id"], batch["turn"], batch["role"], pa.array([s[0][0] for s in segments], pa.string()), pa.array([s[1][0] for s in segments], pa.string()), pa.array([s[1][1] for s in segments], pa.bool_())],
+                ["conv_id", "turn", "role", "head", "body", "learned"])
+
+    clean = turns.select("conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
+    return clean.mapInArrow(run, f"conv_id {_id_type(turns)}, turn {turns.schema['turn'].dataType.simpleString()}, role string, head string, body string, learned boolean")
+
+
 def format_conversations(turns: DataFrame, template: Template = Template()) -> DataFrame:
     """The segments of all conversations: ``conv_id``, ``turn`` (from 0), ``part`` and ``text``.
 
     ``turns`` has ``conv_id``, ``turn``, ``role`` and ``text``. Turns of equal
-    number follow by role and text; a null role or text is empty. ``learned``
+    number follow by role and escaped text; a null role or text is empty. ``learned``
     marks text under the loss; ``in_order`` is false from the first turn that
     breaks the template's order. The result is sorted within its partitions.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        state, at, in_order, current = "", 0, True, object()
+        current, order = None, None
         for batch in batches:
             rows = []
-            for conv, role, text in zip(*(batch.column(c).to_pylist() for c in range(3))):
-                if conv != current:
-                    state, at, in_order, current = "", 0, True, conv
-                in_order = in_order and role in template.order.get(state, ())
-                rows += [(conv, at, k, part, learned, in_order) for k, (part, learned) in enumerate(template.segments(role, text))]
-                state, at = role, at + 1
+            for conv, role, head, body, learned in zip(*(batch.column(c).to_pylist() for c in range(5))):
+                if order is None or conv != current:
+                    current, order = conv, _Order(template)
+                order.add(role)
+                rows += [(conv, order.turns - 1, k, text, flag, order.valid) for k, (text, flag) in enumerate([(head, False), (body, learned), (template.close, False)])]
             yield _columns(rows, batch.column(0).type, ["conv_id", "turn", "part", "text", "learned", "in_order"], [pa.int64(), pa.int32(), pa.string(), pa.bool_(), pa.bool_()])
 
-    clean = turns.select("conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
-    return (clean.repartition("conv_id").sortWithinPartitions("conv_id", "turn", "role", "text").select("conv_id", "role", "text")
-            .mapInArrow(run, f"conv_id {turns.schema['conv_id'].dataType.simpleString()}, {_SEGMENTS}"))
+    return (_formatted(turns, template).repartition("conv_id").sortWithinPartitions("conv_id", "turn", "role", "body").select("conv_id", "role", "head", "body", "learned")
+            .mapInArrow(run, f"conv_id {_id_type(turns)}, turn long, part int, text string, learned boolean, in_order boolean"))
 
 
 class _Digest:
-    """What is read back of one conversation."""
+    """The running digests of one conversation."""
 
-    def __init__(self):
-        self.turns, self.learned = hashlib.sha256(), hashlib.sha256()
-        self.n_turns = self.loss_chars = self.formatted_chars = 0
-        self.valid, self.open = True, ""
+    def __init__(self, template: Template):
+        self.all, self.learned, self.order = hashlib.sha256(), hashlib.sha256(), _Order(template)
+        self.loss_chars = self.formatted_chars = 0
 
-    def add(self, text: str, learned: bool, in_order: bool, template: Template) -> None:
-        self.formatted_chars += len(text)
-        self.valid &= in_order
-        self.open += text
+    def add(self, role: str, text: str, learned: bool, chars: int) -> None:
+        self.order.add(role)
+        self.all.update(f"{role}\n{text}\n".encode())
+        self.formatted_chars += chars
         if learned:
-            plain = template.unescape(text)
-            self.loss_chars += len(plain)
-            self.learned.update(plain.encode())
-        if text == template.close:
-            role, plain = template.read(self.open)
-            self.turns.update(f"{role}\n{plain}\n".encode())
-            self.n_turns, self.open = self.n_turns + 1, ""
+            self.loss_chars += len(text)
+            self.learned.update(text.encode())
 
     def row(self, conv) -> tuple:
-        return conv, self.n_turns, self.turns.hexdigest(), self.loss_chars, self.learned.hexdigest(), self.formatted_chars, self.valid
+        return conv, self.order.turns, self.all.hexdigest(), self.loss_chars, self.learned.hexdigest(), self.formatted_chars, self.order.valid
 
 
 def conversation_digests(turns: DataFrame, template: Template = Template()) -> DataFrame:
-    """A row per conversation, read back from its formatted text.
+    """A row per conversation, read back from its formatted turns.
 
     ``turns_sha256`` covers role and text of every turn, each followed by a line
     feed; ``loss_sha256`` all learned text; ``valid`` tells whether the turns keep
-    the template's order.
+    the template's order. Turns of equal number follow by role and text. A digest needs
+    its text in order, so all turns of a conversation stream through one task, which does no more than hash them.
     """
     names = ["conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars", "valid"]
     types = [pa.int64(), pa.string(), pa.int64(), pa.string(), pa.int64(), pa.bool_()]
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, digest, like = None, None, None
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            formatted = [f"{head}{body}{template.close}" for head, body in zip(batch["head"].to_pylist(), batch["body"].to_pylist())]
+            found = [template.read(t) for t in formatted]
+            yield pa.RecordBatch.from_arrays(
+                [batch["conv_id"], batch["turn"], pa.array([r for r, _ in found], pa.string()), pa.array([t for _, t in found], pa.string()), batch["learned"], pa.array(map(len, formatted), pa.int64())],
+                ["conv_id", "turn", "role", "text", "learned", "chars"])
+
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, running, like = None, None, None
         for batch in batches:
             rows, like = [], batch.column(0).type
-            for conv, text, learned, in_order in zip(*(batch.column(c).to_pylist() for c in range(4))):
-                if digest is None or conv != current:
-                    rows += [digest.row(current)] if digest else []
-                    current, digest = conv, _Digest()
-                digest.add(text, learned, in_order, template)
+            for conv, *turn in zip(*(batch.column(c).to_pylist() for c in range(5))):
+                if running is None or conv != current:
+                    rows += [running.row(current)] if running else []
+                    current, running = conv, _Digest(template)
+                running.add(*turn)
             yield _columns(rows, like, names, types)
-        if digest:
-            yield _columns([digest.row(current)], like, names, types)
+        if running:
+            yield _columns([running.row(current)], like, names, types)
 
-    segments = format_conversations(turns, template).select("conv_id", "text", "learned", "in_order")
-    return segments.mapInArrow(run, f"conv_id {turns.schema['conv_id'].dataType.simpleString()}, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long, valid boolean")
+    formatted = _formatted(turns, template)
+    back = formatted.mapInArrow(read, f"conv_id {_id_type(turns)}, turn {formatted.schema['turn'].dataType.simpleString()}, role string, text string, learned boolean, chars long")
+    return (back.repartition("conv_id").sortWithinPartitions("conv_id", "turn", "role", "text").select("conv_id", "role", "text", "learned", "chars")
+            .mapInArrow(digest, f"conv_id {_id_type(turns)}, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long, valid boolean"))
