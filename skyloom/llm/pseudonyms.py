@@ -84,20 +84,26 @@ class Pseudonyms:
     """Replaces values by a permutation that ``key`` fixes, or back with ``inverse``."""
 
     def __init__(self, key: bytes, inverse: bool = False):
-        self.key, self.order = hashlib.sha256(key).digest(), range(ROUNDS - 1, -1, -1) if inverse else range(ROUNDS)
-        self.inverse = inverse
+        self.key, self.step = hashlib.sha256(key).digest(), -1 if inverse else 1
 
     def permute(self, value: int, size: int, kind: str) -> int:
-        """Another number below ``size``; the numbers of a kind and size are permuted among themselves."""
+        """Another number below ``size``; the numbers of a kind and size are permuted among themselves.
+
+        The network puts the numbers in a secret order, and each becomes the next one in it, so
+        that even in a small format no number stays as it is.
+        """
         if size < 2:
             return value
+        return self._network((self._network(value, size, kind) + self.step) % size, size, kind, back=True)
+
+    def _network(self, value: int, size: int, kind: str, back: bool = False) -> int:
         half = ((size - 1).bit_length() + 1) // 2
         mask, tweak = (1 << half) - 1, f"{kind}:{size}:".encode()
         while True:  # the network permutes a few more numbers than there are; those beyond go round again
             left, right = value >> half, value & mask
-            for i in self.order:
+            for i in range(ROUNDS - 1, -1, -1) if back else range(ROUNDS):
                 turn = lambda x: int.from_bytes(hashlib.blake2b(tweak + b"%d:%d" % (i, x), key=self.key).digest(), "big") & mask
-                left, right = (right ^ turn(left), left) if self.inverse else (right, left ^ turn(right))
+                left, right = (right ^ turn(left), left) if back else (right, left ^ turn(right))
             value = left << half | right
             if value < size:
                 return value

@@ -57,6 +57,12 @@ def test_permutation_is_a_bijection():
     for size in (1, 2, 10, 97, 1000):
         new = [names.permute(i, size, "x") for i in range(size)]
         assert sorted(new) == list(range(size)) and [back.permute(i, size, "x") for i in new] == list(range(size))
+        assert size == 1 or all(a != b for a, b in enumerate(new))
+
+
+def test_short_values_never_stay():
+    names = Pseudonyms(b"k")
+    assert all(not names.replace(f"{c}@example.org")[0].startswith(c) for c in "abcdefghijklmnopqrstuvwxyz0123456789")
 
 
 def test_tables(spark):
