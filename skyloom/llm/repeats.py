@@ -40,7 +40,7 @@ class Repeats:
     length: int = 200
     keep_first: bool = False
     #: Different segments of one minimizer that a task puts in suffix order.
-    per_task: int = 5000
+    per_task: int = 1000
 
 
 def _segments(texts: list[bytes], length: int) -> tuple[np.ndarray, ...]:
@@ -76,33 +76,59 @@ def _segments(texts: list[bytes], length: int) -> tuple[np.ndarray, ...]:
     return text_of, begin - starts[text_of], windows, least[begin].view(np.int64), joined.hashes(begin, begin + windows + length - 1).view(np.int64), recurs
 
 
-def suffix_classes(data: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
-    """The rank of the string of ``length`` bytes at each start, in suffix order; equal strings share a rank.
+def _last_smaller(values: np.ndarray) -> np.ndarray:
+    """For each value the index of the last smaller one before it, or -1.
 
-    Ranks of 8 bytes are doubled until they cover the length. Every string must lie within ``data``.
+    ``least[k]`` holds the minimum of the 2^k values up to each index, so that a search skips larger values by halves.
+    """
+    least = [values]
+    while 2 ** len(least) <= len(values):
+        last, span = least[-1], 2 ** (len(least) - 1)
+        least.append(np.concatenate([last[:span], np.minimum(last[span:], last[:-span])]))
+    at = np.arange(-1, len(values) - 1)
+    for k in range(len(least) - 1, -1, -1):
+        at = np.where((at >= 0) & (least[k][at] > values), np.maximum(at - 2**k, -1), at)
+    return at
+
+
+def longest_previous_factors(data: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """How far, up to ``length`` bytes, the string at each start matches one that starts earlier, and the index of that start.
+
+    ``starts`` rise, and ``length`` bytes from each lie within ``data``. The strings are put
+    in suffix order, equal ones by position, by ranks of 8 bytes that are doubled until they
+    cover the length. The longest earlier match stands at the previous or next smaller
+    position in that order. The same ranks, taken from long to short, measure a match.
     """
     padded = np.concatenate([data, np.zeros(8, np.uint8)])
-    words = np.lib.stride_tricks.sliding_window_view(padded, 8)[:len(data)]
-    ranks, span = np.unique(np.ascontiguousarray(words).view(">u8")[:, 0].astype(np.uint64), return_inverse=True)[1], 8
+    ranks = {n: np.ascontiguousarray(np.lib.stride_tricks.sliding_window_view(padded, n)[:len(data)]).view(f">u{n}")[:, 0] for n in (1, 2, 4, 8)}
+    ranks[8], span = np.unique(ranks[8].astype(np.uint64), return_inverse=True)[1], 8
     while 2 * span < length:
-        after = np.zeros_like(ranks)
-        after[:-span] = ranks[span:]
-        ranks, span = np.unique(ranks * len(data) + after, return_inverse=True)[1], 2 * span
-    return np.unique(ranks[starts] * len(data) + ranks[starts + length - span], return_inverse=True)[1]
-
-
-def _with_copies(ranks: np.ndarray, keep_first: bool) -> np.ndarray:
-    """Which strings have a previous factor of full length or, unless the first is kept, a later copy.
-
-    In suffix order equal strings stand together by position, so the previous
-    smaller position of a string is the one just before it.
-    """
-    order = np.argsort(ranks, kind="stable")
-    equal = ranks[order][1:] == ranks[order][:-1]
-    out = np.zeros(len(ranks), bool)
-    out[order[1:]] = equal
+        after = np.zeros_like(ranks[span])
+        after[:-span] = ranks[span][span:]
+        ranks[2 * span], span = np.unique(ranks[span] * len(data) + after, return_inverse=True)[1], 2 * span
+    order = np.argsort(ranks[span][starts] * len(data) + ranks[span][starts + length - span], kind="stable").astype(np.int32)
+    longest, source = np.zeros(len(starts), np.int64), np.full(len(starts), -1)
+    for towards in (order, order[::-1]):
+        near = _last_smaller(towards)
+        own, other = towards[near >= 0], towards[near[near >= 0]]
+        match = np.zeros(len(own), np.int64)
+        # One byte more, since the spans alone add up to one less than twice the longest.
+        for n in (1, *sorted(ranks, reverse=True)):
+            # Beyond the end of the data a match has its full length already.
+            a, b = (np.minimum(starts[i] + match, len(data) - 1) for i in (own, other))
+            match += n * (ranks[n][a] == ranks[n][b])
+        match = np.minimum(match, length)
+        longer = match > longest[own]
+        longest[own[longer]], source[own[longer]] = match[longer], other[longer]
+    return longest, source
+
+
+def _with_copies(data: np.ndarray, starts: np.ndarray, length: int, keep_first: bool) -> np.ndarray:
+    """Which strings have a previous factor of full length or, unless the first is kept, are one."""
+    longest, source = longest_previous_factors(data, starts, length)
+    out = longest == length
     if not keep_first:
-        out[order[:-1]] |= equal
+        out[source[out]] = True
     return out
 
 
@@ -136,8 +162,7 @@ def _in_suffix_order(params: Repeats, limit: int = 1_000_000):
         windows = sizes - params.length + 1
         base = np.cumsum(sizes) - sizes
         starts = np.arange(windows.sum()) + np.repeat(base - np.cumsum(windows) + windows, windows)
-        ranks = suffix_classes(np.frombuffer(b"".join(parts), np.uint8), starts, params.length)
-        return _found(table, windows, _with_copies(ranks, params.keep_first))
+        return _found(table, windows, _with_copies(np.frombuffer(b"".join(parts), np.uint8), starts, params.length, params.keep_first))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
@@ -211,8 +236,8 @@ def repeated_windows(docs: DataFrame, params: Repeats = Repeats()) -> DataFrame:
                .select("minimizer", "segment", "bytes").mapInArrow(_in_suffix_order(params), _FOUND))
     windows = text.where(F.col("kinds") > params.per_task).drop("kinds").mapInArrow(_window_hashes(params.length), "minimizer long, segment long, doc_id long, key long, start int, low int, window long")
     own = F.struct("doc_id", "key", (F.col("start") + F.col("low")).alias("at"))
-    copied = windows.groupBy("window").agg(F.count(F.lit(1)).alias("n"), F.min(own).alias("earliest")).where("n > 1")
-    spread = windows.join(copied, "window").where((own != F.col("earliest")) | F.lit(not params.keep_first)).select("minimizer", "segment", "low", F.col("low").alias("high"))
+    copied = windows.groupBy("minimizer", "window").agg(F.count(F.lit(1)).alias("n"), F.min(own).alias("earliest")).where("n > 1")
+    spread = windows.join(copied, ["minimizer", "window"]).where((own != F.col("earliest")) | F.lit(not params.keep_first)).select("minimizer", "segment", "low", F.col("low").alias("high"))
     whole = distinct.where("n > 1").select("minimizer", "segment", F.lit(0).alias("low"), (F.col("windows") - 1).alias("high"), F.lit(False).alias("first"))
     # With ``keep_first``, what suffix order tells of a segment holds for its first copy; later copies go as a whole.
     found = ordered.unionByName(spread).withColumn("first", F.lit(True)).unionByName(whole)

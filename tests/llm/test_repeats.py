@@ -3,9 +3,10 @@
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 
-from skyloom.llm.repeats import Repeats, remove_repeats
+from skyloom.llm.repeats import Repeats, longest_previous_factors, remove_repeats
 
 
 def plain(docs, length, keep_first):
@@ -42,6 +43,19 @@ def test_matches_a_search_of_every_position(spark, params):
     assert sorted((r.doc_id, r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in remove_repeats(table, params).collect()) == plain(docs, 200, params.keep_first)
 
 
+@pytest.mark.parametrize("length", [33, 64, 75])
+def test_factors_match_a_comparison_with_every_earlier_start(length):
+    rng = random.Random(length)
+    part = lambda n: bytes(rng.choices(b"ab", k=n))
+    shared = part(90)
+    data = part(80) + shared + b"a" * 100 + shared[:70] + part(40) + shared + b"ba" * 50
+    starts = [i for i in range(len(data) - length + 1) if i % 7]
+    match = lambda i, j: next((k for k in range(length) if data[i + k] != data[j + k]), length)
+    longest, source = longest_previous_factors(np.frombuffer(data, np.uint8), np.array(starts), length)
+    assert longest.tolist() == [max((match(i, j) for j in starts[:k]), default=0) for k, i in enumerate(starts)]
+    assert all(n == 0 or j < k and match(starts[k], starts[j]) == n for k, (n, j) in enumerate(zip(longest, source)))
+
+
 def test_repeated_rows_and_no_rows(spark):
     table = spark.createDataFrame([(1, "x" * 150 + "y" * 150)] * 2, "doc_id long, text string")
     assert [r.n_removed for r in remove_repeats(table).collect()] == [300, 300]
