@@ -14,28 +14,31 @@ from skyloom.operators.staging import materialise
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that meet the count rules and read like the labelled good ones."""
+    """Documents that meet the count rules and read like the labelled good ones. Null, empty and very short texts go."""
     labels = spark.read.parquet(f"{folder}/labels.parquet")
     return quality.keep_good(docs, quality.fit_ratio(docs, quality.trusted_documents(labels)))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near-duplicates: that with the smallest id."""
+    """One document of each group of near-duplicates: that with the smallest id.
+
+    Rows that share an id are versions of one document and stay or go together; a text without words has no near-duplicates.
+    """
     return neardup.keep_first(docs)
 
 
 def drop_benchmark_items(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that hold no benchmark item."""
+    """Documents that hold no benchmark item. A null or empty text holds none, and a null or empty item is in no document."""
     return contamination.drop_contaminated(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """All documents, with pseudonyms for personal data."""
+    """All documents, with pseudonyms for personal data; a null text stays null, and repeated rows stay equal."""
     return pseudonyms.pseudonymise(docs, pseudonyms.secret_key(spark))
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Each document's token ids, their number and the text decoded from them."""
+    """Each document's token ids, their number and the text decoded from them; a null text is empty."""
     return bpe.encode_and_decode(docs, bpe.read_ranks())
 
 
