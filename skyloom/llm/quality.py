@@ -8,11 +8,14 @@ and the count rules hold. The same corpus and labels always give the same
 verdicts.
 
 The trusted multinomial is fitted on at most ``max_trusted`` labelled documents,
-chosen by a hash of their ids; the corpus multinomial counts every document.
+chosen by a hash of their ids; the corpus multinomial counts every document. The
+number of buckets grows with the square root of the corpus, as the n-grams of a
+larger one are more but not as many times more.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -21,9 +24,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators.staging import materialise
 from .text import Joined, groups, mix, utf8, word_runs
 
-BUCKET_BITS = 16
+#: The fewest and most buckets, as powers of two; the most take 64 MB of weights in each worker.
+LEAST_BITS, MOST_BITS = 16, 24
 SYMBOLS = b"#*$%&|<>"
 _IS_SYMBOL = np.isin(np.arange(256), list(SYMBOLS))
 _COUNTED = "bucket long, corpus long, trusted long"
@@ -43,27 +48,38 @@ class QualityRules:
     #: N-grams added to both sides of a bucket's ratio, so that rare ones say little.
     pseudo_count: float = 10.0
     max_trusted: int = 20_000
+    #: Buckets for each unit of the square root of the corpus's bytes.
+    buckets_per_root: float = 40.0
 
 
-def _buckets(joined: Joined) -> tuple[np.ndarray, np.ndarray]:
+def bucket_bits(docs: DataFrame, rules: QualityRules = QualityRules()) -> int:
+    """How many leading bits of an n-gram's hash name its bucket, for a corpus of this size."""
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    return min(max(math.ceil(math.log2(max(rules.buckets_per_root * math.sqrt(size), 1))), LEAST_BITS), MOST_BITS)
+
+
+def _buckets(joined: Joined, bits: int) -> tuple[np.ndarray, np.ndarray]:
     """The bucket of every word and word pair, and the position of its text."""
     found = [word_runs(joined, n) for n in (1, 2)]
-    return np.concatenate([h for h, _ in found]) >> np.uint64(64 - BUCKET_BITS), np.concatenate([t for _, t in found])
+    return (np.concatenate([h for h, _ in found]) >> np.uint64(64 - bits)).astype(np.int64), np.concatenate([t for _, t in found])
 
 
-def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sum a partition's n-grams by bucket: one row per bucket it has, whatever its size."""
-    size = 1 << BUCKET_BITS
-    corpus, trusted = np.zeros(size, np.int64), np.zeros(size, np.int64)
-    for batch in batches:
-        texts, good = utf8(batch.column(0)), batch.column(1).to_numpy(zero_copy_only=False)
-        for part in groups(texts):
-            bucket, text_of = _buckets(Joined(texts[part]))
-            bucket = bucket.astype(np.int64)
-            corpus += np.bincount(bucket, minlength=size)
-            trusted += np.bincount(bucket[good[part][text_of]], minlength=size)
-    some = np.flatnonzero(corpus)
-    yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(corpus[some]), pa.array(trusted[some])], ["bucket", "corpus", "trusted"])
+def _count_ngrams(bits: int):
+    """Sums a partition's n-grams by bucket: one row per bucket it has, whatever its size."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        corpus, trusted = np.zeros(1 << bits, np.int64), np.zeros(1 << bits, np.int64)
+        for batch in batches:
+            texts, good = utf8(batch.column(0)), batch.column(1).to_numpy(zero_copy_only=False)
+            for part in groups(texts):
+                bucket, text_of = _buckets(Joined(texts[part]), bits)
+                np.add.at(corpus, bucket, 1)
+                np.add.at(trusted, bucket[good[part][text_of]], 1)
+        some = np.flatnonzero(corpus)
+        for at in range(0, len(some), 1 << LEAST_BITS):
+            rows = some[at:at + (1 << LEAST_BITS)]
+            yield pa.RecordBatch.from_arrays([pa.array(rows), pa.array(corpus[rows]), pa.array(trusted[rows])], ["bucket", "corpus", "trusted"])
+
+    return count
 
 
 def fit_ratio(docs: DataFrame, trusted: DataFrame, rules: QualityRules = QualityRules()) -> np.ndarray:
@@ -71,22 +87,23 @@ def fit_ratio(docs: DataFrame, trusted: DataFrame, rules: QualityRules = Quality
 
     ``docs`` has ``doc_id`` and ``text``, ``trusted`` the ``doc_id`` of documents
     labelled good. Without any trusted n-gram every weight is 0, so only the count
-    rules decide. The result has one number per bucket, whatever the corpus size.
+    rules decide. The result has one number per bucket, at most 2^24 of them.
     """
-    size = 1 << BUCKET_BITS
+    bits = bucket_bits(docs, rules)
     sample = (trusted.select(F.col("doc_id").alias("trusted_id")).where("trusted_id is not null").distinct()
               .orderBy(F.xxhash64("trusted_id"), "trusted_id").limit(rules.max_trusted))
     marked = (docs.select("doc_id", "text").join(F.broadcast(sample), F.col("doc_id") == F.col("trusted_id"), "left")
               .select("text", F.col("trusted_id").isNotNull().alias("good")))
-    rows = marked.mapInArrow(_count_ngrams, _COUNTED).groupBy("bucket").agg(F.sum("corpus").alias("corpus"), F.sum("trusted").alias("trusted")).toArrow()
-    corpus, good = np.zeros(size), np.zeros(size)
-    at = rows["bucket"].to_numpy()
-    corpus[at], good[at] = rows["corpus"].to_numpy(), rows["trusted"].to_numpy()
-    if not good.any():
-        return np.zeros(size, np.float32)
-    share, extra = (corpus + 1) / (corpus.sum() + size), rules.smoothing * good.sum()
-    expected = share * (good.sum() + extra)
-    return np.log((good + extra * share + rules.pseudo_count) / (expected + rules.pseudo_count)).astype(np.float32)
+    counts = materialise(marked.mapInArrow(_count_ngrams(bits), _COUNTED).groupBy("bucket").agg(F.sum("corpus").alias("corpus"), F.sum("trusted").alias("trusted")), "ngram-counts")
+    n_corpus, n_trusted = counts.agg(F.sum("corpus"), F.sum("trusted")).first()
+    weights = np.zeros(1 << bits, np.float32)
+    if n_trusted:
+        extra = rules.smoothing * n_trusted
+        share = (F.col("corpus") + 1) / (n_corpus + (1 << bits))
+        ratio = F.log((F.col("trusted") + extra * share + rules.pseudo_count) / (share * (n_trusted + extra) + rules.pseudo_count))
+        rows = counts.select(F.col("bucket").cast("int"), ratio.cast("float").alias("weight")).toArrow()
+        weights[rows["bucket"].to_numpy()] = rows["weight"].to_numpy()
+    return weights
 
 
 def measure(texts: list[bytes], weights: np.ndarray, rules: QualityRules) -> dict[str, np.ndarray]:
@@ -116,7 +133,7 @@ def measure(texts: list[bytes], weights: np.ndarray, rules: QualityRules) -> dic
     np.add.at(cover, again + rules.window, -1)
     n_repeat_words = np.bincount(word_text[np.cumsum(cover[:-1]) > 0], minlength=n)
 
-    bucket, text_of = _buckets(joined)
+    bucket, text_of = _buckets(joined, len(weights).bit_length() - 1)
     score = np.bincount(text_of, weights=weights[bucket], minlength=n) / np.maximum(np.bincount(text_of, minlength=n), 1)
     base_failed = (n_words < rules.min_words) | (100 * n_repeat_words > rules.max_repeat_percent * n_words)
     return {

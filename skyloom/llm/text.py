@@ -20,10 +20,14 @@ GROUP_BYTES = 500_000
 
 SPACES = b" \t\n\x0b\x0c\r"
 _IS_SPACE = np.isin(np.arange(256), list(SPACES))
-#: A random 64-bit value for each byte, and the same with A-Z treated as a-z.
-_VALUE = np.random.default_rng(20240229).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_LOWER_VALUE = _VALUE[[b + 32 if 65 <= b <= 90 else b for b in range(256)]]
-_BASE = 0x9E3779B97F4A7C15
+_LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], np.uint8)
+_ODD = np.uint64(0x9E3779B97F4A7C15)
+#: Byte ranges are hashed as polynomials modulo a prime at two random points.
+_PRIME = 2**31 - 1
+_POINTS = [int(x) for x in np.random.default_rng(20240229).integers(2**30, _PRIME, 2)]
+#: Up to this many bytes, sums of a polynomial's terms stay below 2^64 without being reduced.
+_UNREDUCED = 1 << 24
+
 
 
 def groups(texts: list[bytes], limit: int = GROUP_BYTES) -> Iterator[slice]:
@@ -58,6 +62,22 @@ def powers(base: int, size: int) -> np.ndarray:
     return np.multiply.accumulate(out)
 
 
+def _modulo(x: np.ndarray) -> np.ndarray:
+    """``x`` modulo the prime; numpy divides by a constant much faster than it takes remainders."""
+    return x - x // np.uint64(_PRIME) * np.uint64(_PRIME)
+
+
+@lru_cache(maxsize=8)
+def _prime_powers(base: int, size: int) -> np.ndarray:
+    """The first ``size`` powers of ``base`` modulo the prime; ``size`` is a power of two."""
+    out = np.ones(size, np.uint64)
+    done = 1
+    while done < size:
+        out[done:2 * done] = _modulo(out[:done] * np.uint64(pow(base, done, _PRIME)))
+        done *= 2
+    return out
+
+
 class Joined:
     """Some texts as one byte array, each followed by a line feed."""
 
@@ -67,14 +87,18 @@ class Joined:
         self.ends = np.cumsum(self.lengths + 1)
         self.starts = self.ends - self.lengths - 1
         self.space = _IS_SPACE[self.bytes]
+        values = (_LOWER[self.bytes] if lower else self.bytes).astype(np.uint64) + np.uint64(1)
         n = 1 << max(16, len(self.bytes).bit_length())
-        self._inverse = powers(pow(_BASE, -1, 2**64), n)
-        self._sums = np.zeros(len(self.bytes) + 1, np.uint64)
-        np.cumsum((_LOWER_VALUE if lower else _VALUE)[self.bytes] * powers(_BASE, n)[: len(self.bytes)], out=self._sums[1:])
+        self._inverse = [_prime_powers(pow(x, -1, _PRIME), n) for x in _POINTS]
+        self._sums = []
+        for x in _POINTS:
+            terms = values * _prime_powers(x, n)[:len(values)]
+            self._sums.append(np.concatenate([np.zeros(1, np.uint64), np.cumsum(terms if len(terms) <= _UNREDUCED else _modulo(terms))]))
 
     def hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """A hash of each byte range: of its bytes and its length."""
-        return mix((self._sums[ends] - self._sums[starts]) * self._inverse[starts] + (ends - starts).astype(np.uint64))
+        high, low = (_modulo(_modulo(sums[ends] - sums[starts]) * inverse[starts]) for sums, inverse in zip(self._sums, self._inverse))
+        return mix((high << np.uint64(31) | low) + (ends - starts).astype(np.uint64) * _ODD)
 
     def words(self) -> tuple[np.ndarray, np.ndarray]:
         """Start and end of every word."""
@@ -112,5 +136,5 @@ def word_runs(joined: Joined, size: int) -> tuple[np.ndarray, np.ndarray]:
     out = np.zeros(len(at), np.uint64)
     for k in range(size):
         inside = at + k < stop
-        out = out * np.uint64(_BASE) + np.where(inside, own[np.minimum(at + k, len(own) - 1)], np.uint64(k))
+        out = out * _ODD + np.where(inside, own[np.minimum(at + k, len(own) - 1)], np.uint64(k))
     return mix(out), text_of[at]

@@ -30,13 +30,41 @@ def frame(spark, texts):
 def test_counts_match_a_plain_count(spark):
     rng = random.Random(5)
     texts = TEXTS + [" ".join(rng.choices(["a", "b", "c\n", "dé", "#"], k=rng.randint(1, 60))) for _ in range(200)]
-    rows = quality.score_documents(frame(spark, texts), np.zeros(1 << quality.BUCKET_BITS, np.float32)).collect()
+    rows = quality.score_documents(frame(spark, texts), np.zeros(1 << quality.LEAST_BITS, np.float32)).collect()
     assert len(rows) == len(texts)
     for r in rows:
         assert (r.n_words, r.word_chars, r.n_symbols, r.n_dup_lines, r.n_repeat_words, r.base_failed) == plain(texts[r.doc_id]), texts[r.doc_id]
         assert r.kept == (not r.base_failed)
 
 
+def test_lines_of_one_pattern_with_letters_swapped_differ(spark):
+    # Made up for the test: this sequence and its mirror image agree in every polynomial hash modulo a power of two.
+    ab = "".join("ab"[i.bit_count() % 2] for i in range(4096))
+    row = quality.score_documents(frame(spark, [f"{ab}\n{ab.translate({97: 98, 98: 97})}\n{ab}"]), np.zeros(1 << quality.LEAST_BITS, np.float32)).first()
+    assert row.n_dup_lines == 1
+
+
+def test_ratio_matches_a_plain_count(spark):
+    docs = frame(spark, ["red apple pie", "green apple", None, "red red"])
+    rules = quality.QualityRules(smoothing=0.5, pseudo_count=2.0)
+    weights = quality.fit_ratio(docs, docs.where("doc_id = 0").select("doc_id"), rules)
+    # How often each word and pair occurs in all texts and in the trusted one.
+    times = {"red": (3, 1), "apple": (2, 1), "pie": (1, 1), "green": (1, 0), "red apple": (1, 1), "apple pie": (1, 1), "green apple": (1, 0), "red red": (1, 0)}
+    total, good = sum(c for c, _ in times.values()), sum(g for _, g in times.values())
+    expected = []
+    for c, g in times.values():
+        share = (c + 1) / (total + len(weights))
+        expected.append(np.log((g + 0.5 * good * share + 2) / (share * 1.5 * good + 2)))
+    np.testing.assert_allclose(sorted(weights[weights != 0]), sorted(expected), rtol=1e-5)
+
+
+def test_buckets_grow_with_the_corpus(spark):
+    docs = frame(spark, ["x" * 1_000_000]).select("text")
+    more = docs.crossJoin(spark.range(100)).select("text")
+    assert quality.bucket_bits(docs) == 16 and quality.bucket_bits(more) == 19
+    assert quality.bucket_bits(docs.limit(0)) == 16
+
+
 def test_junk_goes_and_clean_text_stays(spark):
     rng = random.Random(7)
     vocabulary = ["w%d" % i for i in range(40)]
