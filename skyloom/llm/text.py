@@ -67,10 +67,10 @@ def _modulo(x: np.ndarray) -> np.ndarray:
     return x - x // np.uint64(_PRIME) * np.uint64(_PRIME)
 
 
-@lru_cache(maxsize=8)
+@lru_cache(maxsize=4)
 def _prime_powers(base: int, size: int) -> np.ndarray:
-    """The first ``size`` powers of ``base`` modulo the prime; ``size`` is a power of two."""
-    out = np.ones(size, np.uint64)
+    """The first ``size`` powers of ``base`` modulo the prime, four bytes each; ``size`` is a power of two."""
+    out = np.ones(size, np.uint32)
     done = 1
     while done < size:
         out[done:2 * done] = _modulo(out[:done] * np.uint64(pow(base, done, _PRIME)))
@@ -88,7 +88,7 @@ class Joined:
         self.starts = self.ends - self.lengths - 1
         self.space = _IS_SPACE[self.bytes]
         values = (_LOWER[self.bytes] if lower else self.bytes).astype(np.uint64) + np.uint64(1)
-        n = 1 << max(16, len(self.bytes).bit_length())
+        n = 1 << max(GROUP_BYTES.bit_length(), len(self.bytes).bit_length())
         self._inverse = [_prime_powers(pow(x, -1, _PRIME), n) for x in _POINTS]
         self._sums = []
         for x in _POINTS:
