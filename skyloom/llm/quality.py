@@ -49,7 +49,7 @@ class QualityRules:
     pseudo_count: float = 10.0
     max_trusted: int = 20_000
     #: Buckets for each unit of the square root of the corpus's bytes.
-    buckets_per_root: float = 40.0
+    buckets_per_root: float = 10.0
 
 
 def bucket_bits(docs: DataFrame, rules: QualityRules = QualityRules()) -> int:

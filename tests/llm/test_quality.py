@@ -61,7 +61,7 @@ def test_ratio_matches_a_plain_count(spark):
 def test_buckets_grow_with_the_corpus(spark):
     docs = frame(spark, ["x" * 1_000_000]).select("text")
     more = docs.crossJoin(spark.range(100)).select("text")
-    assert quality.bucket_bits(docs) == 16 and quality.bucket_bits(more) == 19
+    assert quality.bucket_bits(docs) == 16 and quality.bucket_bits(more) == 17
     assert quality.bucket_bits(docs.limit(0)) == 16
 
 
