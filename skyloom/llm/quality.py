@@ -10,7 +10,9 @@ verdicts.
 The trusted multinomial is fitted on at most ``max_trusted`` labelled documents,
 chosen by a hash of their ids; the corpus multinomial counts every document. The
 number of buckets grows with the square root of the corpus, as the n-grams of a
-larger one are more but not as many times more.
+larger one are more but not as many times more. So does the number of tasks that
+count, since each of them gives a count for nearly every bucket: all counts
+together then grow in proportion to the corpus.
 """
 
 from __future__ import annotations
@@ -50,11 +52,20 @@ class QualityRules:
     max_trusted: int = 20_000
     #: Buckets for each unit of the square root of the corpus's bytes.
     buckets_per_root: float = 10.0
+    #: Bytes of text that a counting task takes for each bucket, at least.
+    text_per_bucket: int = 128
+
+
+def text_bytes(docs: DataFrame) -> int:
+    return docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
 
 
 def bucket_bits(docs: DataFrame, rules: QualityRules = QualityRules()) -> int:
     """How many leading bits of an n-gram's hash name its bucket, for a corpus of this size."""
-    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    return _bits(text_bytes(docs), rules)
+
+
+def _bits(size: int, rules: QualityRules) -> int:
     return min(max(math.ceil(math.log2(max(rules.buckets_per_root * math.sqrt(size), 1))), LEAST_BITS), MOST_BITS)
 
 
@@ -82,6 +93,13 @@ def _count_ngrams(bits: int):
     return count
 
 
+def ngram_counts(marked: DataFrame, size: int, rules: QualityRules = QualityRules()) -> DataFrame:
+    """N-grams by bucket, as each task counts them, in texts of ``size`` bytes (``text``, and ``good`` if trusted)."""
+    bits = _bits(size, rules)
+    tasks = max(size // (rules.text_per_bucket << bits), 1)
+    return marked.select("text", "good").coalesce(tasks).mapInArrow(_count_ngrams(bits), _COUNTED)
+
+
 def fit_ratio(docs: DataFrame, trusted: DataFrame, rules: QualityRules = QualityRules()) -> np.ndarray:
     """The log ratio of each bucket: its weight in trusted text against the corpus.
 
@@ -89,12 +107,13 @@ def fit_ratio(docs: DataFrame, trusted: DataFrame, rules: QualityRules = Quality
     labelled good. Without any trusted n-gram every weight is 0, so only the count
     rules decide. The result has one number per bucket, at most 2^24 of them.
     """
-    bits = bucket_bits(docs, rules)
+    size = text_bytes(docs)
+    bits = _bits(size, rules)
     sample = (trusted.select(F.col("doc_id").alias("trusted_id")).where("trusted_id is not null").distinct()
               .orderBy(F.xxhash64("trusted_id"), "trusted_id").limit(rules.max_trusted))
     marked = (docs.select("doc_id", "text").join(F.broadcast(sample), F.col("doc_id") == F.col("trusted_id"), "left")
               .select("text", F.col("trusted_id").isNotNull().alias("good")))
-    counts = materialise(marked.mapInArrow(_count_ngrams(bits), _COUNTED).groupBy("bucket").agg(F.sum("corpus").alias("corpus"), F.sum("trusted").alias("trusted")), "ngram-counts")
+    counts = materialise(ngram_counts(marked, size, rules).groupBy("bucket").agg(F.sum("corpus").alias("corpus"), F.sum("trusted").alias("trusted")), "ngram-counts")
     n_corpus, n_trusted = counts.agg(F.sum("corpus"), F.sum("trusted")).first()
     weights = np.zeros(1 << bits, np.float32)
     if n_trusted:

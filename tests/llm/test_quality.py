@@ -5,6 +5,7 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from skyloom.llm import quality
 
@@ -65,6 +66,16 @@ def test_buckets_grow_with_the_corpus(spark):
     assert quality.bucket_bits(docs.limit(0)) == 16
 
 
+def test_counts_grow_no_faster_than_the_corpus(spark):
+    # Made up for the test: 32 partitions of random words, each with an n-gram in most buckets.
+    words = F.transform(F.sequence(F.lit(1), F.lit(5000)), lambda k: F.hex(F.xxhash64("id", k)))
+    docs = spark.range(0, 1280, 1, 32).select(F.array_join(words, " ").alias("text"), F.lit(False).alias("good"))
+    size = quality.text_bytes(docs)
+    rows, ngrams = quality.ngram_counts(docs, size).agg(F.count("bucket"), F.sum("corpus")).first()
+    assert ngrams == 1280 * (5000 + 4999)
+    assert rows <= size / 128
+
+
 def test_junk_goes_and_clean_text_stays(spark):
     rng = random.Random(7)
     vocabulary = ["w%d" % i for i in range(40)]
