@@ -43,19 +43,23 @@ PROVENANCE_SCHEMA = T.StructType(STORE_SCHEMA.fields + [
 TEXT_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 
-def write_store(rows: DataFrame, path: str) -> None:
+# What a task that writes the store holds whole.
+WRITE_KEY = [*PARTITION_COLUMNS, "step_hours", "grid_id"]
+
+
+def write_store(rows: DataFrame, path: str, dealt: bool = False) -> None:
     """Write store rows partitioned by run, bundle and variable, replacing only the partitions written.
 
     Rows are spread over tasks by partition, step and grid, so a task holds at
     most whole field planes (one grid's cells per level) however many tiles a
     variable has, and a large variable is written by many tasks; inside a
     file rows run by grid and cell for good compression and row-group
-    statistics.
+    statistics. Rows already ``dealt`` to tasks by ranges of ``WRITE_KEY`` are not shuffled again.
     """
     cols = STORE_COLUMNS + [c for c in PROVENANCE if c in rows.columns]
-    (rows.select(*cols)
-     .repartition(*PARTITION_COLUMNS, "step_hours", "grid_id")
-     .sortWithinPartitions(*PARTITION_COLUMNS, "step_hours", "grid_id", "cell_id")
+    rows = rows.select(*cols)
+    ((rows if dealt else rows.repartition(*WRITE_KEY))
+     .sortWithinPartitions(*WRITE_KEY, "cell_id")
      .write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(*PARTITION_COLUMNS)
@@ -74,20 +78,23 @@ def read_store(spark: SparkSession, path: str, bundles=(), variables=(),
     return df.select(*[f.name for f in schema.fields])
 
 
+# What a task that writes the cell-major copy takes ranges of.
+CELL_ORDER = ["variable", "grid_id", "cell_id"]
 CONSOLIDATED_ORDER = ["grid_id", "variable", "cell_id", "run_time", "step_hours"]
 
 
-def consolidate(rows: DataFrame, path: str, partitions: int | None = None) -> None:
+def consolidate(rows: DataFrame, path: str, partitions: int | None = None, dealt: bool = False) -> None:
     """Write a cell-major copy: one folder per variable, files ordered by grid, cell, run and step.
 
     Range partitioning gives each task a contiguous run of cells, so each file
     (and each row group) covers a narrow cell range and a point lookup by
-    ``cell_id`` skips almost everything on min/max statistics.
+    ``cell_id`` skips almost everything on min/max statistics. Rows already
+    ``dealt`` to tasks by ranges of ``CELL_ORDER`` are not shuffled again.
     """
     n = partitions or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    (rows.select(*STORE_COLUMNS)
-     .repartitionByRange(n, "variable", "grid_id", "cell_id")
-     .sortWithinPartitions("variable", "grid_id", "cell_id", "run_time", "step_hours")
+    rows = rows.select(*STORE_COLUMNS)
+    ((rows if dealt else rows.repartitionByRange(n, *CELL_ORDER))
+     .sortWithinPartitions(*CELL_ORDER, "run_time", "step_hours")
      .write.mode("overwrite")
      .partitionBy("variable")
      .parquet(path))

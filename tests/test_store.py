@@ -6,9 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from skyloom.operators import reissue as R
-from skyloom.operators.ingest import STORE_COLUMNS, resolve_latest
+from skyloom.operators import staging
+from skyloom.operators.ingest import STORE_COLUMNS, ingest_forecast_store, resolve_latest
 from skyloom.session import scratch_dir
 from skyloom.sources import store as S
+from skyloom.sources.tables import SCHEMAS
 
 CAND_SCHEMA = ("run_time timestamp_ntz, bundle string, variable string, level_type string, level double, "
                "step_type string, step_hours int, grid_id string, cell_id long, value float, "
@@ -127,3 +129,32 @@ def test_consolidated_copy_is_cell_major(spark):
         by_file.setdefault(r["f"], []).append((r["grid_id"], r["variable"], r["cell_id"], r["run_time"], r["step_hours"]))
     for seq in by_file.values():
         assert seq == sorted(seq)
+
+
+@pytest.mark.parametrize("in_order", [False, True])
+def test_tasks_follow_the_number_of_cells(spark, monkeypatch, in_order):
+    """Made-up files: the second landed later with smaller message ids, so its values win where both have the field."""
+    paths = [f"in/hrmf.20260314.t00z.03km.core-v2.tile0000.f{k}.grib2" for k in (1, 2)]
+    files = spark.createDataFrame([(paths[0], T1, 64), (paths[1], T2, 64)], SCHEMAS["forecast_files"])
+    of_file = {5: 0, 6: 0, 1: 1}
+    messages = spark.createDataFrame([(m, paths[f], 1, 0, 64, "tp", "Total precipitation", "kg m-2", 0, 1, 8, "surface", 0.0, "accum", "0-1", "g", {})
+                                      for m, f in of_file.items()], SCHEMAS["grib_messages"])
+    step = {5: 1, 6: 2, 1: 1}
+    values = spark.createDataFrame([(m, RUN, step[m], "tp", "surface", 0.0, "g", c, float(m)) for m in of_file for c in range(400)], SCHEMAS["field_values"])
+    monkeypatch.setattr(staging, "ROWS_PER_TASK", 100)
+    store = ingest_forecast_store(files, messages, values, keep_provenance=True, cluster_by=["step_hours", "cell_id"], in_order=in_order)
+    assert store.rdd.getNumPartitions() == 12
+    assert {(r.step_hours, r.value, r.message_id, r.source_modified) for r in store.collect()} == {(1, 1.0, 1, T2), (2, 6.0, 6, T1)}
+    assert store.count() == 800
+
+
+def test_rows_already_dealt_are_written_as_they_are(spark):
+    data = [cand("tp", s, c, float(c)) for s in (1, 2) for c in range(8)]
+    dealt = spark.createDataFrame(data, CAND_SCHEMA).repartitionByRange(4, "cell_id")
+    for write, read in ((S.write_store, S.read_store), (S.consolidate, S.read_consolidated)):
+        path = scratch_dir(spark, "test-dealt")
+        write(dealt, path, dealt=True)
+        back = read(spark, path)
+        assert rows(back) == sorted(tuple(r[:10]) for r in data)
+        cells = back.groupBy(F.input_file_name()).agg(F.count_distinct("cell_id").alias("n")).collect()
+        assert [r.n for r in cells] == [2] * 4
