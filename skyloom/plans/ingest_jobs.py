@@ -7,14 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from ..operators import audit as A
 from ..operators.ingest import STORE_COLUMNS, quarantine
 from ..session import scratch_dir
-from ..sources.store import read_store, write_store
+from ..sources.store import read_store
 from ..sources.tables import read_table
-from .common import STORE_CTES_SQL, store, with_ctes
+from .common import STORE_CTES_SQL, save_store, store, with_ctes
 
 
 def save_forecast_store(spark: SparkSession, folder: str, path: str) -> None:
     """Write the field store to ``path/store`` and the rejected files with their reasons to ``path/quarantine``."""
-    write_store(store(spark, folder), f"{path}/store")
+    save_store(spark, folder, f"{path}/store")
     ingest_quarantine(spark, folder).write.mode("overwrite").parquet(f"{path}/quarantine")
 
 
