@@ -165,9 +165,12 @@ def head_tail(series: DataFrame, key: str = "site_id", order=("valid_time", "run
 MAX_LITERAL_CELLS = 10_000
 
 
-def save_series_store(rows: DataFrame, path: str) -> None:
-    """Save store rows for site series: a cell-major copy, and a small table of the fields it holds."""
-    consolidate(rows, f"{path}/cells")
+def save_series_store(rows: DataFrame, path: str, dealt: bool = False) -> None:
+    """Save store rows for site series: a cell-major copy, and a small table of the fields it holds.
+
+    ``dealt`` tells that the rows come in ranges of ``CELL_ORDER``.
+    """
+    consolidate(rows, f"{path}/cells", dealt=dealt)
     cells = read_consolidated(rows.sparkSession, f"{path}/cells")
     (cells.select("variable", "level_type", "level", "grid_id", *SERIES_KEY).distinct()
      .coalesce(1).write.mode("overwrite").parquet(f"{path}/fields"))

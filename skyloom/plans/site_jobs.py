@@ -10,7 +10,7 @@ from ..operators import points as P
 from ..operators import site_forecasts as SF
 from ..operators.staging import materialise
 from ..session import scratch_dir
-from ..sources.store import write_csv
+from ..sources.store import CELL_ORDER, write_csv
 from ..sources.tables import read_table
 from .common import SITE_CELLS_CTES_SQL, STORE_CTES_SQL, site_cells, site_store, store, store_candidates, with_ctes
 
@@ -33,7 +33,7 @@ def stored_site_series(spark: SparkSession, folder: str, variable: str = "tp", l
                        level: float = 0.0) -> DataFrame:
     """Save the consolidated store, then answer the series of one variable at every site from the saved copy."""
     path = scratch_dir(spark, "series-store")
-    P.save_series_store(store(spark, folder), path)
+    P.save_series_store(store(spark, folder, cluster_by=CELL_ORDER, in_order=True), path, dealt=True)
     return P.stored_site_series(spark, path, site_cells(spark, folder), variable, level_type, level)
 
 
