@@ -13,8 +13,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..sources.store import WRITE_KEY
 from .grid import staged_grid_shape
 from .ingest import FIELD_KEY
+from .staging import tasks_for
 
 FIELD = [*FIELD_KEY, "grid_id"]
 CATEGORIES = ["crain", "cfrzr", "cicep", "csnow"]
@@ -76,10 +78,14 @@ def interpolate_gaps(store: DataFrame, grid: DataFrame) -> DataFrame:
     """
     cells = store.filter(~F.col("variable").isin(CATEGORIES)).select(*FIELD, "cell_id", F.col("value").cast("double").alias("value")).join(staged_grid_shape(grid), "grid_id")
     schema = T.StructType([*(cells.schema[c] for c in FIELD), T.StructField("cell_id", T.LongType()), T.StructField("value", T.DoubleType())])
+    cells = cells.repartition(tasks_for(store), *[c for c in FIELD if c != "level"])
     return cells.groupBy(*FIELD).applyInArrow(_fill_field, schema)
 
 
 def with_gaps_filled(store: DataFrame, gaps: DataFrame) -> DataFrame:
-    """The store with a value in every cell of ``gaps``; NULL stays only where nothing could be filled."""
-    rows = store.unionByName(gaps.withColumn("value", F.col("value").cast("float")))
+    """The store with a value in every cell of ``gaps``; NULL stays only where nothing could be filled.
+
+    The rows come dealt to tasks as ``write_store`` needs them.
+    """
+    rows = store.unionByName(gaps.withColumn("value", F.col("value").cast("float"))).repartitionByRange(tasks_for(store), *WRITE_KEY)
     return rows.groupBy(*FIELD, "cell_id").agg(F.max("value").alias("value"))

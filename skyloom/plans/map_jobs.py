@@ -16,7 +16,7 @@ from ..operators.staging import materialise
 from ..session import scratch_dir
 from ..sources.store import read_store, write_store
 from ..sources.tables import read_table
-from .common import STORE_CTES_SQL, store, with_ctes
+from .common import STORE_CTES_SQL, save_store, store, with_ctes
 
 DEFAULT_RUN = "2026-03-14 00:00:00"
 DEFAULT_STEP = 6
@@ -105,10 +105,10 @@ def rain_areas(spark: SparkSession, folder: str) -> DataFrame:
 def interpolate_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """The missing cells of every field, filled from their surroundings; a filled copy of the store is written beside it."""
     path = scratch_dir(spark, "filled-store")
-    write_store(store(spark, folder), f"{path}/store")
+    save_store(spark, folder, f"{path}/store")
     rows = read_store(spark, f"{path}/store")
     gaps = materialise(G.interpolate_gaps(rows, _t(spark, folder, "grid_cells")), "filled-gaps")
-    write_store(G.with_gaps_filled(rows, gaps), f"{path}/filled")
+    write_store(G.with_gaps_filled(rows, gaps), f"{path}/filled", dealt=True)
     return gaps
 
 
