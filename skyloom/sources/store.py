@@ -47,9 +47,11 @@ TEXT_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
 WRITE_KEY = [*PARTITION_COLUMNS, "step_hours", "grid_id"]
 
 
-def write_store(rows: DataFrame, path: str, dealt: bool = False) -> None:
+def write_store(rows: DataFrame, path: str, dealt: bool = False, append: bool = False) -> None:
     """Write store rows partitioned by run, bundle and variable, replacing only the partitions written.
 
+    With ``append`` the rows are added to their partitions instead.
+
     Rows are spread over tasks by partition, step and grid, so a task holds at
     most whole field planes (one grid's cells per level) however many tiles a
     variable has, and a large variable is written by many tasks; inside a
@@ -60,7 +62,7 @@ def write_store(rows: DataFrame, path: str, dealt: bool = False) -> None:
     rows = rows.select(*cols)
     ((rows if dealt else rows.repartition(*WRITE_KEY))
      .sortWithinPartitions(*WRITE_KEY, "cell_id")
-     .write.mode("overwrite")
+     .write.mode("append" if append else "overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(*PARTITION_COLUMNS)
      .parquet(path))
@@ -121,14 +123,15 @@ def write_parquet(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
-def write_split(df: DataFrame, path: str, by: list[str]) -> None:
+def write_split(df: DataFrame, path: str, by: list[str], dealt: bool = False) -> None:
     """One output folder per distinct value of ``by``.
 
     Rows are spread over tasks by the folder key plus run, step and grid, so a
-    large folder is written by many tasks rather than one.
+    large folder is written by many tasks rather than one. Rows already ``dealt``
+    to tasks in the order of the folders are not shuffled again.
     """
     spread = list(dict.fromkeys([*by, "run_time", "step_hours", "grid_id"]))
-    (df.repartition(*spread)
+    ((df if dealt else df.repartition(*spread))
      .write.mode("overwrite").partitionBy(*by).parquet(path))
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from skyloom.operators import reissue as R
 from skyloom.operators import staging
-from skyloom.operators.ingest import STORE_COLUMNS, ingest_forecast_store, resolve_latest
+from skyloom.operators.ingest import PROVENANCE, STORE_COLUMNS, ingest_forecast_store, resolve_latest, whole_store
 from skyloom.session import scratch_dir
 from skyloom.sources import store as S
 from skyloom.sources.tables import SCHEMAS
@@ -158,3 +158,24 @@ def test_rows_already_dealt_are_written_as_they_are(spark):
         assert rows(back) == sorted(tuple(r[:10]) for r in data)
         cells = back.groupBy(F.input_file_name()).agg(F.count_distinct("cell_id").alias("n")).collect()
         assert [r.n for r in cells] == [2] * 4
+
+
+@pytest.mark.parametrize("in_order_of", [None, S.WRITE_KEY])
+def test_whole_store_shuffles_numbers_only(spark, monkeypatch, in_order_of):
+    """Made-up files: the second landed later with a smaller message id; its cells win where both have the field."""
+    paths = [f"in/hrmf.20260314.t00z.03km.core-v2.tile0000.f{k}.grib2" for k in (1, 2)]
+    files = spark.createDataFrame([(paths[0], T1, 64), (paths[1], T2, 64)], SCHEMAS["forecast_files"])
+    messages = spark.createDataFrame([(m, paths[m < 5], 1, 0, 64, "tp", "Total precipitation", "kg m-2", 0, 1, 8, "surface", 0.0, "accum", "0-1", "g", {})
+                                      for m in (1, 5, 6)], SCHEMAS["grib_messages"])
+    step = {5: 1, 6: 2, 1: 1}
+    cells = [(m, RUN, s, "tp", "surface", 0.0, "g", c, float(m)) for m, s in step.items() for c in range(4)]
+    monkeypatch.setattr(staging, "ROWS_PER_TASK", 4)
+    for more, numbered in ([], True), ([(6, RUN, 3, "tp", "surface", 0.0, "g", 0, None)], False):  # one message with cells of two steps
+        values = spark.createDataFrame(cells + more, SCHEMAS["field_values"])
+        got = whole_store(files, messages, values, keep_provenance=True, in_order_of=in_order_of)
+        assert got.select(*STORE_COLUMNS, *PROVENANCE).exceptAll(ingest_forecast_store(files, messages, values, keep_provenance=True)).isEmpty()
+        assert got.count() == 8 + len(more) and ("field" in got.columns) == numbered
+        if numbered:
+            plan = spark._jvm.PythonSQLUtils.explainString(got.groupBy("field").count()._jdf.queryExecution(), "simple")
+            shuffles = [line for line in plan.splitlines() if "Exchange" in line and "Broadcast" not in line]
+            assert len(shuffles) == 1 and "partitioning(field" in shuffles[0]
