@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from .ingest import field_number
 from .staging import MAX_BROADCAST_ROWS, broadcast_if_small, materialise
 
 # 3 x 3 smoothing kernel: centre 1/4, edge neighbours 1/8, corners 1/16.
@@ -112,7 +113,7 @@ def _stencil(cells: pa.Table) -> pa.Table:
     wide = np.pad(plane, 1, mode="edge")
     height, width = plane.shape
     sums = sum(w * wide[1 + dy:1 + dy + height, 1 + dx:1 + dx + width] for (dy, dx), w in KERNEL.items())
-    return cells.drop_columns(["y", "x", "ymax", "xmax", "_v"]).append_column("smoothed", pa.array(sums[y, x]))
+    return cells.drop_columns([c for c in ("field", "y", "x", "ymax", "xmax", "_v") if c in cells.column_names]).append_column("smoothed", pa.array(sums[y, x]))
 
 
 def smooth(values: DataFrame, grid: DataFrame, keys: list[str], value: str = "value",
@@ -122,8 +123,8 @@ def smooth(values: DataFrame, grid: DataFrame, keys: list[str], value: str = "va
     ``values`` has keys + grid_id, cell_id, ``value`` (one row per cell of a
     field); a cell's row and column come from ``grid``. Each field's cells meet in
     one task, as one array that is shifted and added; its size is the grid's. With
-    ``clustered`` the caller guarantees the rows already arrive hash-partitioned
-    by keys + grid_id (a store built with that clustering), so that no shuffle is added.
+    ``clustered`` the caller guarantees that each field is in one task already and keys + grid_id
+    are its key (a whole store with the number of each ``field``), so that no shuffle is added.
     Returns keys + grid_id, cell_id, smoothed, one row per input row.
     """
     shape = broadcast_if_small(materialise(
@@ -131,10 +132,11 @@ def smooth(values: DataFrame, grid: DataFrame, keys: list[str], value: str = "va
         "grid-extent"))
     places = grid.select("grid_id", "cell_id", F.col("y").cast("int").alias("y"), F.col("x").cast("int").alias("x"))
     few = places.limit(MAX_BROADCAST_ROWS + 1).count() <= MAX_BROADCAST_ROWS
-    src = (values.select(*keys, "grid_id", "cell_id", F.coalesce(F.col(value).cast("double"), F.lit(0.0)).alias("_v"))
+    number = field_number(values) if clustered else []
+    src = (values.select(*number, *keys, "grid_id", "cell_id", F.coalesce(F.col(value).cast("double"), F.lit(0.0)).alias("_v"))
            .join(shape, "grid_id").join(F.broadcast(places) if few else places, ["grid_id", "cell_id"])
-           .select(*keys, "grid_id", "cell_id", "y", "x", "ymax", "xmax", "_v"))
+           .select(*number, *keys, "grid_id", "cell_id", "y", "x", "ymax", "xmax", "_v"))
     if not (clustered and few):  # a join without broadcast deals the rows out anew
         src = src.repartition(*keys, "grid_id")
     schema = T.StructType([*(src.schema[c] for c in [*keys, "grid_id", "cell_id"]), T.StructField("smoothed", T.DoubleType())])
-    return src.groupBy(*keys, "grid_id").applyInArrow(_stencil, schema)
+    return src.groupBy(*(number or [*keys, "grid_id"])).applyInArrow(_stencil, schema)

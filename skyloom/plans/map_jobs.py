@@ -16,7 +16,7 @@ from ..operators.staging import materialise
 from ..session import scratch_dir
 from ..sources.store import read_store, write_store
 from ..sources.tables import read_table
-from .common import STORE_CTES_SQL, save_store, store, with_ctes
+from .common import STORE_CTES_SQL, save_store, store, whole_store, with_ctes
 
 DEFAULT_RUN = "2026-03-14 00:00:00"
 DEFAULT_STEP = 6
@@ -115,8 +115,7 @@ def interpolate_gaps(spark: SparkSession, folder: str) -> DataFrame:
 def smooth_field(spark: SparkSession, folder: str) -> DataFrame:
     """Every field smoothed by the 3 x 3 kernel with clamped borders."""
     keys = [k for k in FIELD if k != "grid_id"]
-    s = store(spark, folder, cluster_by=keys + ["grid_id"])
-    return (I.smooth(s, _t(spark, folder, "grid_cells"), keys, clustered=True)
+    return (I.smooth(whole_store(spark, folder), _t(spark, folder, "grid_cells"), keys, clustered=True)
             .select(*keys, "grid_id", "cell_id", "smoothed"))
 
 
