@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from ..functions.physics import distance_km, kelvin_to_celsius, wind_speed
 from ..functions.timefn import valid_time
 from ..sources.store import consolidate, read_consolidated
+from .ingest import field_number
 from .staging import broadcast_if_small, materialise
 
 WIND_BUNDLE = "core-v2"
@@ -208,8 +209,8 @@ def site_step_gaps(store: DataFrame, site_rows: DataFrame, site_cells: DataFrame
 
     The store is reduced to one row per run, series, hour and grid before it meets the sites.
     """
-    held = materialise(store.groupBy("run_time", *FIELD_SERIES, "step_hours", "grid_id")
-                       .agg(F.bool_or(F.col("value").isNotNull()).alias("has")), "held-fields")
+    held = materialise(store.groupBy(*field_number(store), "run_time", *FIELD_SERIES, "step_hours", "grid_id")
+                       .agg(F.bool_or(F.col("value").isNotNull()).alias("has")).drop("field"), "held-fields")
     hours = held.groupBy("run_time").agg(F.collect_set("step_hours").alias("hours"))
     # Per run and series: each grid with the hours at which it has a value.
     grids = (held.filter("has").groupBy("run_time", *FIELD_SERIES, "grid_id").agg(F.collect_set("step_hours").alias("steps"))

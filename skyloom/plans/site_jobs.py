@@ -12,7 +12,7 @@ from ..operators.staging import materialise
 from ..session import scratch_dir
 from ..sources.store import CELL_ORDER, write_csv
 from ..sources.tables import read_table
-from .common import SITE_CELLS_CTES_SQL, STORE_CTES_SQL, site_cells, site_store, store, store_candidates, with_ctes
+from .common import SITE_CELLS_CTES_SQL, STORE_CTES_SQL, site_cells, site_store, store, store_candidates, whole_store, with_ctes
 
 
 def nearest_cell(spark: SparkSession, folder: str) -> DataFrame:
@@ -69,8 +69,7 @@ def site_forecast_history(spark: SparkSession, folder: str) -> DataFrame:
 def site_step_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """Per site and run, the forecast hours without a value for a series that the run carries elsewhere."""
     cells = site_cells(spark, folder)
-    field = ["run_time", "bundle", "variable", "level_type", "step_type", "step_hours", "grid_id"]
-    return P.site_step_gaps(store(spark, folder, cluster_by=field), site_store(spark, folder, cells), cells)
+    return P.site_step_gaps(whole_store(spark, folder), site_store(spark, folder, cells), cells)
 
 
 def site_wind_profile(spark: SparkSession, folder: str) -> DataFrame:
