@@ -14,8 +14,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..sources.store import PARTITION_COLUMNS, read_store, write_store
-from .staging import MAX_BROADCAST_ROWS, broadcast_if_small, materialise
+from ..sources.store import PARTITION_COLUMNS, WRITE_KEY, read_store, write_store
+from .staging import MAX_BROADCAST_ROWS, broadcast_if_small, materialise, tasks_for
 from .ingest import FIELD_KEY, PROVENANCE, STORE_COLUMNS, STORE_KEY, version, version_parts
 
 REISSUE_FOLDER = "hrmf.fix"
@@ -37,11 +37,11 @@ def _side(cond: Column | None, name: str) -> list[Column]:
     return [F.max_by("value", ver).alias(f"{name}_value"), F.max(ver).alias(f"{name}_ver")]
 
 
-def semi_on(df: DataFrame, keys: DataFrame, cols: list[str]) -> DataFrame:
-    """``df`` rows whose ``cols`` match a row of ``keys``, NULL matching NULL."""
+def semi_on(df: DataFrame, keys: DataFrame, cols: list[str], how: str = "left_semi") -> DataFrame:
+    """``df`` rows whose ``cols`` match a row of ``keys`` (none with ``left_anti``), NULL matching NULL."""
     k = keys.select(*[F.col(c).alias(f"_k_{c}") for c in cols])
     cond = reduce(lambda a, b: a & b, [df[c].eqNullSafe(k[f"_k_{c}"]) for c in cols])
-    return df.join(k, cond, "left_semi")
+    return df.join(k, cond, how)
 
 
 def compare_sides(candidates: DataFrame, rtol: float = RTOL, atol: float = ATOL) -> DataFrame:
@@ -98,25 +98,25 @@ def merge_into_store(spark: SparkSession, store_path: str, updates: DataFrame, w
     """Upsert candidate rows into the store at ``store_path``; return the keys whose value changed.
 
     ``updates`` are candidate store rows with provenance. Only the (run, bundle,
-    variable) partitions they touch are read and rewritten. The touched
-    partitions are a small written table; when a row count shows them few,
-    their values prune the store's folders at the scan and the exact semi-join
-    is a broadcast, so the store is never shuffled for it. Per
+    variable) partitions they touch are read and rewritten. Of these, only fields that
+    ``updates`` hold are shuffled; the others are copied as they are read. Per
     key the latest-modified message wins, then the larger message_id, exactly
-    as a full rebuild would choose. The merged partitions are first written to
-    ``work_path`` (cutting the lineage to the store being replaced), then
-    overwrite their store folders.
+    as a full rebuild would choose. The merged fields are first written to
+    ``work_path``; the touched folders are replaced once all of their rows are written.
 
     Returns store key, old_value, new_value for keys that are new or whose value
     changed (NULL and a number differ; two NULLs do not).
     """
     updates = materialise(updates.select(*STORE_COLUMNS, *PROVENANCE), "updates")
-    touched = materialise(updates.select(*PARTITION_COLUMNS).distinct(), "touched")
-    existing = rows_of_partitions(spark, store_path, touched)
+    fields = broadcast_if_small(materialise(updates.select(*FIELD).distinct(), "updated-fields"))
+    existing = rows_of_partitions(spark, store_path, materialise(fields.select(*PARTITION_COLUMNS).distinct(), "touched"))
     cols = STORE_COLUMNS + PROVENANCE
-    both = (existing.select(*cols, F.lit(True).alias("_old"))
+    old = semi_on(existing, fields, FIELD)
+    both = (old.select(*cols, F.lit(True).alias("_old"))
             .unionByName(updates.select(*cols, F.lit(False).alias("_old"))))
-    merged = both.groupBy(*STORE_KEY).agg(*_side(F.col("_old"), "old"), *_side(None, "new"))
+    # Of the fields that arrive again the store holds about as many cells.
+    dealt = both.repartitionByRange(2 * tasks_for(updates), *WRITE_KEY)
+    merged = dealt.groupBy(*STORE_KEY).agg(*_side(F.col("_old"), "old"), *_side(None, "new"))
     mod, msg = version_parts("new_ver")
     (merged.select(*STORE_KEY,
                    F.col("old_ver").isNotNull().alias("had_old"),
@@ -126,6 +126,7 @@ def merge_into_store(spark: SparkSession, store_path: str, updates: DataFrame, w
                    msg.alias("message_id"))
      .write.mode("overwrite").parquet(work_path))
     done = spark.read.parquet(work_path)
-    write_store(done, store_path)
+    others = semi_on(existing, fields, FIELD, "left_anti")
+    write_store(others.select(*cols).unionByName(done.select(*cols)), store_path, dealt=True)
     changed = ~F.col("had_old") | ~F.col("old_value").eqNullSafe(F.col("value"))
     return done.filter(changed).select(*STORE_KEY, "old_value", F.col("value").alias("new_value"))
