@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ..sources.store import PARTITION_COLUMNS, WRITE_KEY, read_store, write_store
 from .staging import MAX_BROADCAST_ROWS, broadcast_if_small, materialise, tasks_for
-from .ingest import FIELD_KEY, PROVENANCE, STORE_COLUMNS, STORE_KEY, version, version_parts
+from .ingest import FIELD_KEY, PROVENANCE, STORE_COLUMNS, STORE_KEY, latest_rows, version, version_parts
 
 REISSUE_FOLDER = "hrmf.fix"
 FIELD = FIELD_KEY + ["grid_id"]
@@ -130,3 +130,18 @@ def merge_into_store(spark: SparkSession, store_path: str, updates: DataFrame, w
     write_store(others.select(*cols).unionByName(done.select(*cols)), store_path, dealt=True)
     changed = ~F.col("had_old") | ~F.col("old_value").eqNullSafe(F.col("value"))
     return done.filter(changed).select(*STORE_KEY, "old_value", F.col("value").alias("new_value"))
+
+
+def add_to_store(spark: SparkSession, store_path: str, rows: DataFrame, work_path: str) -> None:
+    """Upsert candidate rows that mostly belong to fields the store does not hold yet.
+
+    New fields are added as further files of their partitions, so nothing that the store holds
+    is read or rewritten for them. The rest is merged. ``rows`` is a written table, since it is read more than once.
+    """
+    fields = materialise(rows.select(*FIELD).distinct(), "added-fields")
+    existing = rows_of_partitions(spark, store_path, materialise(fields.select(*PARTITION_COLUMNS).distinct(), "touched"))
+    held = broadcast_if_small(materialise(semi_on(fields, existing.select(*FIELD).distinct(), FIELD), "held-fields"))
+    if not held.isEmpty():
+        merge_into_store(spark, store_path, semi_on(rows, held, FIELD), work_path)
+        rows = semi_on(rows, held, FIELD, "left_anti")
+    write_store(latest_rows(rows, WRITE_KEY), store_path, dealt=True, append=True)

@@ -11,8 +11,8 @@ listing notifications. Each micro-batch:
    records every handled path with its reject reason (NULL when good),
 3. appends the decoded, named and cleaned rows of the good files, with their
    provenance, to a landing table,
-4. merges these rows into the partitioned store, where the latest-modified file
-   wins, then the larger message id, as in the batch ingest.
+4. adds these rows to the partitioned store: new fields as further files, the others merged,
+   where the latest-modified file wins, then the larger message id, as in the batch ingest.
 
 Handled files and landing rows are written into a folder named by the batch id and
 overwritten as a whole, so a batch replayed after a failure rewrites the same
@@ -24,8 +24,8 @@ Index and decoded cells are read anew for each batch, since they grow while the
 stream runs. A file's index rows land together, and so do the cells of a message.
 A good file some of whose messages have no cells yet is taken again once they have.
 
-Only partitions that a batch touches are read and rewritten, and reading the
-store costs the same however many batches built it.
+Only partitions with fields that arrive again are rewritten. A batch leaves a few files in
+each partition it adds to.
 """
 
 from __future__ import annotations
@@ -39,7 +39,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ..operators.ingest import (PROVENANCE, REASON_NO_MESSAGES, STORE_COLUMNS, candidate_rows, file_status,
                                 landed_files)
-from ..operators.reissue import merge_into_store, semi_on
+from ..operators.reissue import add_to_store, semi_on
 from ..operators.staging import broadcast_if_small, materialise
 from ..session import make_folder, scratch_dir
 from ..sources.store import PARTITION_COLUMNS, PROVENANCE_SCHEMA, read_store
@@ -157,7 +157,7 @@ class IncrementalIngest:
             touched = broadcast_if_small(materialise(rows.select(*PARTITION_COLUMNS).distinct(), "touched"))
             rows = semi_on(self.landing(spark), touched, PARTITION_COLUMNS)
         if not rows.isEmpty():
-            merge_into_store(spark, self.store_path, rows, scratch_dir(spark, "merge"))
+            add_to_store(spark, self.store_path, rows, scratch_dir(spark, "merge"))
 
     def start(self, listings: DataFrame, checkpoint: str, available_now: bool = True) -> StreamingQuery:
         writer = listings.writeStream.foreachBatch(self.process).option("checkpointLocation", checkpoint)

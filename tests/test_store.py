@@ -179,3 +179,15 @@ def test_whole_store_shuffles_numbers_only(spark, monkeypatch, in_order_of):
             plan = spark._jvm.PythonSQLUtils.explainString(got.groupBy("field").count()._jdf.queryExecution(), "simple")
             shuffles = [line for line in plan.splitlines() if "Exchange" in line and "Broadcast" not in line]
             assert len(shuffles) == 1 and "partitioning(field" in shuffles[0]
+
+
+def test_new_fields_leave_the_files_of_a_partition_alone(spark):
+    path = scratch_dir(spark, "test-add")
+    first, second, fix = [cand("tp", 1, c, float(c)) for c in range(3)], [cand("tp", 2, c, 5.0, message=2) for c in range(3)], [cand("tp", 2, 1, 9.0, T2, 3)]
+    files = []
+    for batch in first, second, fix + [cand("tp", 3, 0, 1.0, T2, 4)]:
+        R.add_to_store(spark, path, staging.materialise(spark.createDataFrame(batch, CAND_SCHEMA), "test-batch"), scratch_dir(spark, "test-add-work"))
+        files.append(set(S.read_store(spark, path).inputFiles()))
+    assert files[0] < files[1] and not files[1] & files[2]
+    rebuilt = resolve_latest(spark.createDataFrame(first + second + fix + [cand("tp", 3, 0, 1.0)], CAND_SCHEMA))
+    assert rows(S.read_store(spark, path)) == rows(rebuilt)
