@@ -115,7 +115,7 @@ def merge_into_store(spark: SparkSession, store_path: str, updates: DataFrame, w
     both = (old.select(*cols, F.lit(True).alias("_old"))
             .unionByName(updates.select(*cols, F.lit(False).alias("_old"))))
     # Of the fields that arrive again the store holds about as many cells.
-    dealt = both.repartitionByRange(2 * tasks_for(updates), *WRITE_KEY)
+    dealt = both.repartition(2 * tasks_for(updates), *WRITE_KEY)
     merged = dealt.groupBy(*STORE_KEY).agg(*_side(F.col("_old"), "old"), *_side(None, "new"))
     mod, msg = version_parts("new_ver")
     (merged.select(*STORE_KEY,
