@@ -10,15 +10,21 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.timefn import plus_hours, valid_time
+from .ingest import SERIES_KEY, named_series
 from .staging import broadcast_if_small, materialise
 
 #: One cell's series, whatever the run.
-CELL_SERIES = ["bundle", "variable", "level_type", "level", "step_type", "grid_id", "cell_id"]
+CELL_SERIES = [*SERIES_KEY, "cell_id"]
 #: What the shuffles of this module have in common; a store clustered by it is not shuffled again.
 CLUSTER = [c for c in CELL_SERIES if c != "level"]
 ACCUMULATED = "accum"
 
 
+def cell_series(store: DataFrame) -> list[str]:
+    """``CELL_SERIES``, or the number of the ``series`` and the cell where the store has that number."""
+    return ["series", "cell_id"] if "series" in store.columns else CELL_SERIES
+
+
 def latest_forecast(store: DataFrame) -> DataFrame:
     """One row per cell series and valid time, from the newest run that has a value there.
 
@@ -28,13 +34,13 @@ def latest_forecast(store: DataFrame) -> DataFrame:
     The newest run is the one with the fewest hours to the valid time. One number
     ranks a row by having a value and by those hours, which keeps this a hash aggregate.
     """
-    has_value = F.lit(2**40)
+    series, has_value = cell_series(store), F.lit(2**40)
     order = F.when(F.col("value").isNotNull(), has_value).otherwise(F.lit(0)) - F.col("step_hours")
-    best = (store.groupBy(*CELL_SERIES, valid_time().alias("valid_time"))
+    best = (store.groupBy(*series, valid_time().alias("valid_time"))
             .agg(F.max_by("value", order).alias("value"), F.max(order).alias("order")))
     hours = (F.when(F.col("order") > has_value / 2, has_value).otherwise(F.lit(0)) - F.col("order")).cast("int")
     return (best.withColumn("step_hours", hours)
-            .select(*CELL_SERIES, "valid_time", plus_hours("valid_time", -F.col("step_hours")).alias("run_time"), "step_hours", "value"))
+            .select(*series, "valid_time", plus_hours("valid_time", -F.col("step_hours")).alias("run_time"), "step_hours", "value"))
 
 
 def hourly_amounts(store: DataFrame) -> DataFrame:
@@ -43,7 +49,7 @@ def hourly_amounts(store: DataFrame) -> DataFrame:
     The total at hour 0 counts as 0. Hour 0 has no amount, nor has an hour where
     its own total or that of the hour before is absent or NULL.
     """
-    run = Window.partitionBy("run_time", *CELL_SERIES).orderBy("step_hours")
+    run = Window.partitionBy("run_time", *cell_series(store)).orderBy("step_hours")
     total, hour = F.col("value").cast("double"), F.col("step_hours")
     before = F.when(hour == 1, F.lit(0.0)).when((hour > 1) & (F.lag("step_hours").over(run) == hour - 1), F.lag(total).over(run))
     return store.withColumn("amount", F.when(F.col("step_type").eqNullSafe(ACCUMULATED), total - before).otherwise(total))
@@ -52,19 +58,22 @@ def hourly_amounts(store: DataFrame) -> DataFrame:
 def run_to_run_change(store: DataFrame, runs: DataFrame) -> DataFrame:
     """How far each run moved from the one before it, per field, grid and valid time.
 
-    ``runs`` holds the ``run_time`` values of the store. Totals are compared as
+    ``runs`` holds the ``run_time`` values of the store, and the names of its series if it has only their numbers. Totals are compared as
     hourly amounts. Only cells with a value in both runs count; ``cells`` is their
     number, ``bias`` the mean change, ``rmse`` the root of the mean square and ``max_change`` the largest size.
     """
+    series = cell_series(store)
     in_turn = Window.orderBy("run_time")  # a few runs a day
     before = broadcast_if_small(materialise(
         runs.select("run_time").distinct().select("run_time", F.lag("run_time").over(in_turn).alias("run_before")), "runs"))
     amounts = hourly_amounts(store).filter(F.col("amount").isNotNull()).withColumn("valid_time", valid_time())
-    same_time = Window.partitionBy(*CELL_SERIES, "valid_time").orderBy("run_time")
-    pairs = amounts.select("run_time", *CELL_SERIES, "valid_time", F.lag("run_time").over(same_time).alias("other_run"),
+    same_time = Window.partitionBy(*series, "valid_time").orderBy("run_time")
+    pairs = amounts.select("run_time", *series, "valid_time", F.lag("run_time").over(same_time).alias("other_run"),
                            (F.col("amount") - F.lag("amount").over(same_time)).alias("change"))
     change = F.col("change")
-    return (pairs.join(before, "run_time").filter(F.col("other_run") == F.col("run_before"))
-            .groupBy("run_time", *[c for c in CELL_SERIES if c not in ("grid_id", "cell_id")], "valid_time", "grid_id")
-            .agg(F.count(F.lit(1)).alias("cells"), F.avg(change).alias("bias"),
-                 F.sqrt(F.avg(change * change)).alias("rmse"), F.max(F.abs(change)).alias("max_change")))
+    changes = (pairs.join(before, "run_time").filter(F.col("other_run") == F.col("run_before"))
+               .groupBy("run_time", *[c for c in series if c != "cell_id"], "valid_time")
+               .agg(F.count(F.lit(1)).alias("cells"), F.avg(change).alias("bias"),
+                    F.sqrt(F.avg(change * change)).alias("rmse"), F.max(F.abs(change)).alias("max_change")))
+    return named_series(changes, runs).select("run_time", *[c for c in SERIES_KEY if c != "grid_id"], "valid_time", "grid_id",
+                                              "cells", "bias", "rmse", "max_change")

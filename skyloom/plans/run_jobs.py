@@ -6,19 +6,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import events as E
 from ..operators import runs as R
+from ..operators.ingest import named_series
 from ..operators.trajectories import wind_trajectories as wind_paths
 from ..sources.tables import read_table
-from .common import STORE_CTES_SQL, store, store_candidates, with_ctes
+from .common import STORE_CTES_SQL, series_store, store, store_candidates, with_ctes
 
 
 def latest_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """For each valid time, the newest run's value, older runs filling its gaps."""
-    return R.latest_forecast(store(spark, folder, cluster_by=R.CLUSTER))
+    rows, fields = series_store(spark, folder)
+    return named_series(R.latest_forecast(rows), fields)
 
 
 def run_to_run_change(spark: SparkSession, folder: str) -> DataFrame:
     """How far each run's forecast moved from the run before it, per field, grid and valid time."""
-    return R.run_to_run_change(store(spark, folder, cluster_by=R.CLUSTER), store_candidates(spark, folder))
+    return R.run_to_run_change(*series_store(spark, folder))
 
 
 def rain_events(spark: SparkSession, folder: str) -> DataFrame:

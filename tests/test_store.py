@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from skyloom.operators import reissue as R
 from skyloom.operators import staging
-from skyloom.operators.ingest import PROVENANCE, STORE_COLUMNS, ingest_forecast_store, resolve_latest, whole_store
+from skyloom.operators.ingest import PROVENANCE, STORE_COLUMNS, ingest_forecast_store, named_series, resolve_latest, series_store, whole_store
 from skyloom.session import scratch_dir
 from skyloom.sources import store as S
 from skyloom.sources.tables import SCHEMAS
@@ -181,6 +181,27 @@ def test_whole_store_shuffles_numbers_only(spark, monkeypatch, in_order_of):
             assert len(shuffles) == 1 and "partitioning(field" in shuffles[0]
 
 
+def test_series_store_shuffles_numbers_only(spark, monkeypatch):
+    """Made-up files: the second landed later with a smaller message id and holds hour 1 again; both hours are one series."""
+    paths = [f"in/hrmf.20260314.t00z.03km.core-v2.tile0000.f{k}.grib2" for k in (1, 2)]
+    files = spark.createDataFrame([(paths[0], T1, 64), (paths[1], T2, 64)], SCHEMAS["forecast_files"])
+    messages = spark.createDataFrame([(m, paths[m < 5], 1, 0, 64, "tp", "Total precipitation", "kg m-2", 0, 1, 8, None, level, "accum", "0-1", "g", {})
+                                      for m, level in ((1, 0.0), (5, -0.0), (6, 0.0), (7, 2.0))], SCHEMAS["grib_messages"])
+    fields = {5: (1, -0.0), 6: (2, 0.0), 1: (1, 0.0), 7: (1, 2.0)}
+    cells = [(m, RUN, step, "tp", None, level, "g", c, float(m)) for m, (step, level) in fields.items() for c in range(4)]
+    monkeypatch.setattr(staging, "ROWS_PER_TASK", 4)
+    for more, numbered in ([], True), ([(6, RUN, 3, "tp", None, 0.0, "g", 0, None)], False):  # one message with cells of two steps
+        values = spark.createDataFrame(cells + more, SCHEMAS["field_values"])
+        store, names = series_store(files, messages, values)
+        got = named_series(store.drop("step_type") if numbered else store, names)
+        assert got.select(*STORE_COLUMNS).exceptAll(ingest_forecast_store(files, messages, values)).isEmpty()
+        assert got.count() == 12 + len(more) and ("series" in store.columns) == numbered
+        if numbered:
+            plan = spark._jvm.PythonSQLUtils.explainString(store.groupBy("series", "cell_id").count()._jdf.queryExecution(), "simple")
+            shuffles = [line for line in plan.splitlines() if "Exchange" in line and "Broadcast" not in line and "cell_id" in line]
+            assert len(shuffles) == 1 and "partitioning(series" in shuffles[0]
+
+
 def test_new_fields_leave_the_files_of_a_partition_alone(spark):
     path = scratch_dir(spark, "test-add")
     first, second, fix = [cand("tp", 1, c, float(c)) for c in range(3)], [cand("tp", 2, c, 5.0, message=2) for c in range(3)], [cand("tp", 2, 1, 9.0, T2, 3)]
